@@ -39,8 +39,9 @@ def decode(messages: DataFrame) -> DataFrame:
     )
 
 
-def valid_rows(decoded: DataFrame, on_error: str = "divert") -> DataFrame:
-    """Rows of valid messages: the 13 columns plus partition, offset, message_time.
+def valid_rows(decoded: DataFrame, on_error: str = "divert", keep: tuple[str, ...] = ()) -> DataFrame:
+    """Rows of valid messages: the 13 columns plus partition, offset, message_time
+    (and the message columns named in ``keep``, such as key or value).
 
     ``on_error="fail"`` stops the job at the first bad message, as a strict
     consumer does; ``"divert"`` leaves bad messages to :func:`quarantine_rows`.
@@ -55,12 +56,12 @@ def valid_rows(decoded: DataFrame, on_error: str = "divert") -> DataFrame:
             F.lit(": "),
             F.col("reason"),
         )
-        keep = F.when(bad, F.raise_error(message).cast("boolean")).otherwise(~F.col("skipped"))
+        keep_row = F.when(bad, F.raise_error(message).cast("boolean")).otherwise(~F.col("skipped"))
     elif on_error == "divert":
-        keep = F.col("reason").isNull() & ~F.col("skipped")
+        keep_row = F.col("reason").isNull() & ~F.col("skipped")
     else:
         raise ValueError(f"on_error must be 'fail' or 'divert', not {on_error!r}")
-    return decoded.where(keep).select(*DECODED_COLUMNS)
+    return decoded.where(keep_row).select(*DECODED_COLUMNS, *keep)
 
 
 def quarantine_rows(decoded: DataFrame) -> DataFrame:
