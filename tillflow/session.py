@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import tempfile
 import uuid
 
 from pyspark.sql import SparkSession
@@ -26,13 +27,22 @@ def state_root(spark: SparkSession) -> str:
     """
     root = spark.conf.get("spark.checkpoint.dir", None)
     if not root:
-        root = spark.sparkContext._jsc.sc().getCheckpointDir()
-        root = root.get() if root.isDefined() else None
+        root = _context_checkpoint_dir(spark)
+    if not root and spark.sparkContext.master.startswith("local"):
+        # A single-machine session has no shared storage to name: its own
+        # disk is the whole cluster.
+        spark.sparkContext.setCheckpointDir(tempfile.mkdtemp(prefix="tillflow-state-"))
+        root = _context_checkpoint_dir(spark)
     if not root:
         raise RuntimeError("spark.checkpoint.dir is not set; the jobs need a shared folder for state")
     return root.rstrip("/")
 
 
+def _context_checkpoint_dir(spark: SparkSession) -> str | None:
+    current = spark.sparkContext._jsc.sc().getCheckpointDir()
+    return current.get() if current.isDefined() else None
+
+
 def run_folder(spark: SparkSession, name: str) -> str:
     """A fresh folder below the state root for one run of a job."""
     return f"{state_root(spark)}/{name}-{uuid.uuid4().hex[:12]}"
