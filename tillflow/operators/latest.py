@@ -5,6 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from tillflow.operators.decode import DECODED_MESSAGES_SQL, TRANSACTION_COLUMNS_SQL
 from tillflow.schema import COLUMNS
 
 # Arrival order of two messages: message time, then partition, then offset.
@@ -43,3 +44,9 @@ def merge_latest(current: DataFrame, updates: DataFrame) -> DataFrame:
     batches in any split, gives the same table.
     """
     return latest_versions(current.unionByName(updates))
+
+
+# Reference SQL (DuckDB): the latest version of each id, from the decoder's SQL.
+UPSERT_TRANSACTIONS_SQL = DECODED_MESSAGES_SQL + f"""
+SELECT {TRANSACTION_COLUMNS_SQL} FROM latest
+"""

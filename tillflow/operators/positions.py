@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from tillflow.operators.decode import decode, valid_rows
+from tillflow.operators.decode import TRANSACTION_COLUMNS_SQL, decode, decoded_messages_sql, valid_rows
 from tillflow.operators.latest import latest_versions
 from tillflow.schema import COLUMNS
 
@@ -146,3 +146,70 @@ def delivery_failure_rate(log: DataFrame) -> DataFrame:
         F.count("*").alias("attempts"), F.count("error").alias("failures")
     )
     return per_day.withColumn("failure_share", F.col("failures") / F.col("attempts"))
+
+
+# Reference SQL (DuckDB) of the position and delivery checks.
+_POSITIONS_SQL = """
+positions AS (SELECT DISTINCT "partition", "offset" FROM tx_messages),
+committed AS (
+  SELECT group_id, "partition", committed_offset FROM (
+    SELECT *, row_number() OVER (PARTITION BY group_id, "partition" ORDER BY commit_time DESC, committed_offset) AS rn
+    FROM offset_commits)
+  WHERE rn = 1
+)"""
+
+RESUME_POSITIONS_SQL = "WITH" + _POSITIONS_SQL + """,
+pairs AS (
+  SELECT g.group_id, p."partition"
+  FROM (SELECT DISTINCT group_id FROM offset_commits) g, (SELECT DISTINCT "partition" FROM positions) p
+)
+SELECT pr.group_id, pr."partition", c.committed_offset,
+  (SELECT count(*) FROM positions m WHERE m."partition" = pr."partition"
+     AND (c.committed_offset IS NULL OR m."offset" >= c.committed_offset)) AS pending,
+  (SELECT min(m."offset") FROM positions m WHERE m."partition" = pr."partition"
+     AND (c.committed_offset IS NULL OR m."offset" >= c.committed_offset)) AS next_offset
+FROM pairs pr LEFT JOIN committed c ON c.group_id = pr.group_id AND c."partition" = pr."partition"
+"""
+
+OFFSET_RESETS_SQL = """
+SELECT group_id, "partition", commit_time, committed_offset, previous_offset,
+  previous_offset - committed_offset AS rewind
+FROM (
+  SELECT *, lag(committed_offset) OVER (PARTITION BY group_id, "partition" ORDER BY commit_time, committed_offset)
+    AS previous_offset
+  FROM (SELECT DISTINCT * FROM offset_commits))
+WHERE committed_offset < previous_offset
+"""
+
+DELIVERY_RECONCILIATION_SQL = """
+WITH attempts AS (SELECT DISTINCT * FROM delivery_log),
+positions AS (SELECT DISTINCT "partition", "offset" FROM tx_messages),
+per_id AS (
+  SELECT a.transaction_id, count(*) AS attempts, count(a.error) AS failures,
+    count(*) FILTER (WHERE a."partition" IS NOT NULL AND a."offset" IS NOT NULL) AS reported,
+    count(p."offset") AS found
+  FROM attempts a LEFT JOIN positions p ON p."partition" = a."partition" AND p."offset" = a."offset"
+  GROUP BY 1
+)
+SELECT *, CASE WHEN reported = 0 THEN 'never_delivered' WHEN found < reported THEN 'missing' ELSE 'delivered' END AS status
+FROM per_id
+"""
+
+DELIVERY_FAILURE_RATE_SQL = """
+SELECT CAST(attempt_time AS DATE) AS attempt_date, count(*) AS attempts, count(error) AS failures,
+  count(error) / count(*) AS failure_share
+FROM (SELECT DISTINCT * FROM delivery_log) GROUP BY 1
+"""
+
+REPLAY_AFTER_RESTART_SQL = decoded_messages_sql(
+    """(SELECT m.* FROM tx_messages m LEFT JOIN (
+          SELECT "partition", committed_offset FROM (
+            SELECT *, row_number() OVER (PARTITION BY "partition" ORDER BY commit_time DESC, committed_offset) AS rn
+            FROM offset_commits WHERE group_id = 'sales-rollup')
+          WHERE rn = 1) c ON c."partition" = m."partition"
+        WHERE c.committed_offset IS NULL OR m."offset" >= c.committed_offset)"""
+) + f"""
+SELECT {TRANSACTION_COLUMNS_SQL} FROM txn_store WHERE transaction_id NOT IN (SELECT transaction_id FROM latest)
+UNION ALL
+SELECT {TRANSACTION_COLUMNS_SQL} FROM latest
+"""

@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 
 from tillflow.functions import codec
 from tillflow.functions.money import cents
-from tillflow.operators.decode import once_per_message
+from tillflow.operators.decode import DECODED_MESSAGES_SQL, WIRE_LIST_SQL, once_per_message
 from tillflow.operators.latest import ARRIVAL
 from tillflow.schema import COLUMNS, STRING_COLUMNS, WIRE_NAMES
 
@@ -195,3 +195,124 @@ def partition_skew(messages: DataFrame) -> DataFrame:
         "last_time",
         (F.col("messages") / F.sum("messages").over(Window.partitionBy())).alias("share"),
     )
+
+
+# Reference SQL (DuckDB) of the quality checks, over the decoder's SQL.
+DECODE_ERROR_SUMMARY_SQL = DECODED_MESSAGES_SQL + """
+SELECT CAST("timestamp" AS DATE) AS receive_date, reason, count(*) AS messages FROM quarantine GROUP BY 1, 2
+"""
+
+RESENT_COPIES_SQL = DECODED_MESSAGES_SQL + """
+SELECT transaction_id, "value", count(*) AS copies, min(message_time) AS first_time, max(message_time) AS last_time,
+  CAST(max(CAST(total_amount AS DECIMAL(20,2))) * (count(*) - 1) AS DOUBLE) AS extra_sales
+FROM valid GROUP BY 1, 2 HAVING count(*) >= 2
+"""
+
+TRANSACTION_VERSIONS_SQL = DECODED_MESSAGES_SQL + """
+SELECT transaction_id,
+  count(DISTINCT {'a': product_id, 'b': product_name, 'c': product_category, 'd': product_price,
+    'e': product_quantity, 'f': product_brand, 'g': currency, 'h': customer_id, 'i': transaction_date,
+    'j': payment_method, 'k': payment_status, 'l': total_amount}) AS versions,
+  count(*) AS messages,
+  first(payment_status ORDER BY message_time, "partition", "offset") AS first_status,
+  last(payment_status ORDER BY message_time, "partition", "offset") AS last_status
+FROM valid GROUP BY 1
+HAVING versions >= 2
+"""
+
+PAYMENT_STATUS_TRANSITIONS_SQL = DECODED_MESSAGES_SQL + """
+SELECT from_status, to_status, count(*) AS transitions
+FROM (
+  SELECT lag(payment_status) OVER w AS from_status, payment_status AS to_status,
+    row_number() OVER w AS n
+  FROM valid
+  WINDOW w AS (PARTITION BY transaction_id ORDER BY message_time, "partition", "offset"))
+WHERE n > 1 AND from_status IS DISTINCT FROM to_status
+GROUP BY 1, 2
+"""
+
+LATENESS_PROFILE_SQL = DECODED_MESSAGES_SQL + """
+, delays AS (
+  SELECT epoch_us(message_time) - epoch_us(transaction_date) AS us FROM valid WHERE transaction_date IS NOT NULL
+)
+SELECT band, count(*) AS messages, count(*) / (SELECT count(*) FROM delays) AS share,
+  CAST(trunc(max(us) / 1000000) AS BIGINT) AS max_delay_seconds
+FROM (
+  SELECT us, CASE
+    WHEN us < 0 THEN 'early'
+    WHEN us < 60000000 THEN 'under_1m'
+    WHEN us < 3600000000 THEN '1m_1h'
+    WHEN us < 86400000000 THEN '1h_1d'
+    WHEN us < 604800000000 THEN '1d_7d'
+    ELSE 'over_7d' END AS band
+  FROM delays)
+GROUP BY 1
+"""
+
+TOTAL_AMOUNT_MISMATCH_SQL = DECODED_MESSAGES_SQL + """
+SELECT "partition", "offset", transaction_id, total_amount, CAST(e AS DOUBLE) AS expected_total
+FROM (SELECT *, round(CAST(product_price AS DECIMAL(24,6)) * CAST(product_quantity AS DECIMAL(10,0)), 2) AS e
+      FROM valid)
+WHERE round(CAST(total_amount AS DECIMAL(24,6)), 2) <> e
+"""
+
+DERIVE_TOTAL_AMOUNT_SQL = """
+SELECT transaction_id,
+  CAST(round(CAST(product_price AS DECIMAL(24,6)) * CAST(product_quantity AS DECIMAL(10,0)), 2) AS DOUBLE) AS total_amount
+FROM txn_store
+"""
+
+OVERSIZED_VALUES_SQL = DECODED_MESSAGES_SQL + """
+SELECT "partition", "offset", column_name, CAST(length AS INTEGER) AS length
+FROM (
+  SELECT "partition", "offset", unnest([
+    {'column_name': 'transaction_id', 'length': length(transaction_id)},
+    {'column_name': 'product_id', 'length': length(product_id)},
+    {'column_name': 'product_name', 'length': length(product_name)},
+    {'column_name': 'product_category', 'length': length(product_category)},
+    {'column_name': 'product_brand', 'length': length(product_brand)},
+    {'column_name': 'currency', 'length': length(currency)},
+    {'column_name': 'customer_id', 'length': length(customer_id)},
+    {'column_name': 'payment_method', 'length': length(payment_method)},
+    {'column_name': 'payment_status', 'length': length(payment_status)}], recursive := true)
+  FROM valid)
+WHERE length > 255
+"""
+
+SCHEMA_DRIFT_SQL = DECODED_MESSAGES_SQL + """
+SELECT field_name, count(*) AS messages, min("timestamp") AS first_seen, max("timestamp") AS last_seen
+FROM (SELECT "timestamp", unnest(list_distinct(list_filter(f_keys, lambda k: NOT list_contains(""" + WIRE_LIST_SQL + """, k)))) AS field_name
+      FROM decoded WHERE j IS NOT NULL)
+GROUP BY 1
+"""
+
+TIMESTAMP_FORMAT_CENSUS_SQL = DECODED_MESSAGES_SQL + """
+SELECT form, count(*) AS messages
+FROM (
+  SELECT CASE
+    WHEN NOT f_has_time THEN 'missing'
+    WHEN f_transaction_date IS NULL THEN 'null'
+    WHEN regexp_full_match(f_transaction_date, '-?[0-9]{1,18}') AND n_time IS NOT NULL THEN 'epoch_millis'
+    WHEN n_time IS NULL OR regexp_full_match(f_transaction_date, '-?[0-9]{1,18}') THEN 'unparseable'
+    WHEN regexp_matches(f_transaction_date, '(\\+0000|\\+00:00)$') THEN 'iso_utc'
+    WHEN f_transaction_date LIKE '%Z' THEN 'iso_z'
+    ELSE 'iso_offset' END AS form
+  FROM decoded WHERE j IS NOT NULL)
+GROUP BY 1
+"""
+
+KEY_MISMATCH_SQL = DECODED_MESSAGES_SQL + """
+SELECT "partition", "offset", k AS "key", transaction_id, issue
+FROM (SELECT *, try(decode("key")) AS k,
+        CASE WHEN "key" IS NULL THEN 'null_key' WHEN try(decode("key")) IS DISTINCT FROM transaction_id THEN 'mismatch' END AS issue
+      FROM valid)
+WHERE issue IS NOT NULL
+"""
+
+PARTITION_SKEW_SQL = """
+WITH positions AS (SELECT DISTINCT "partition", "offset", "timestamp" FROM tx_messages)
+SELECT "partition", count(*) AS messages, min("offset") AS first_offset, max("offset") AS last_offset,
+  max("offset") - min("offset") + 1 - count(*) AS gaps, min("timestamp") AS first_time, max("timestamp") AS last_time,
+  count(*) / (SELECT count(*) FROM positions) AS share
+FROM positions GROUP BY 1
+"""

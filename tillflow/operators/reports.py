@@ -11,6 +11,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from tillflow.functions.money import money_sum, sum_cents
+from tillflow.operators.decode import DECODED_MESSAGES_SQL, TRANSACTION_COLUMNS_SQL
 from tillflow.schema import COLUMNS
 
 
@@ -180,3 +181,112 @@ def month_over_month(monthly: DataFrame) -> DataFrame:
 def preview_transactions(latest: DataFrame, n: int = 10) -> DataFrame:
     """The n stored transactions with the smallest ids."""
     return latest.select(*COLUMNS).orderBy("transaction_id").limit(n)
+
+
+# Reference SQL (DuckDB) of the reports, over the latest versions.
+_CENTS = "CAST(total_amount AS DECIMAL(20,2))"
+
+SALES_BY_CATEGORY_SQL = DECODED_MESSAGES_SQL + f"""
+SELECT product_category AS category, count(*) AS transactions, CAST(sum({_CENTS}) AS DOUBLE) AS total_sales
+FROM latest GROUP BY 1
+"""
+
+SALES_BY_CURRENCY_SQL = DECODED_MESSAGES_SQL + f"""
+SELECT currency, count(*) AS transactions, CAST(sum({_CENTS}) AS DOUBLE) AS total_sales FROM latest GROUP BY 1
+"""
+
+BRAND_SALES_SQL = DECODED_MESSAGES_SQL + f"""
+SELECT product_brand, count(*) AS transactions, CAST(sum(product_quantity) AS BIGINT) AS units,
+  CAST(sum({_CENTS}) AS DOUBLE) AS total_sales
+FROM latest GROUP BY 1
+"""
+
+PAYMENT_METHOD_DISTRIBUTION_SQL = DECODED_MESSAGES_SQL + """
+SELECT payment_method, count(*) AS transactions,
+  count(*) / (SELECT count(*) FROM latest) AS share
+FROM latest GROUP BY 1
+"""
+
+PAYMENT_FAILURE_RATE_SQL = DECODED_MESSAGES_SQL + """
+SELECT payment_method, currency, count(*) AS transactions,
+  count(*) FILTER (WHERE payment_status = 'failed') AS failed,
+  count(*) FILTER (WHERE payment_status = 'pending') AS pending,
+  count(*) FILTER (WHERE payment_status = 'failed') / count(*) AS failure_rate
+FROM latest GROUP BY 1, 2
+"""
+
+PRODUCT_PERFORMANCE_SQL = DECODED_MESSAGES_SQL + f"""
+SELECT product_id, CAST(year(transaction_date) AS INTEGER) AS year, CAST(month(transaction_date) AS INTEGER) AS month,
+  count(*) AS transactions, CAST(sum(product_quantity) AS BIGINT) AS units,
+  CAST(sum({_CENTS}) AS DOUBLE) AS revenue
+FROM latest WHERE payment_status = 'success' AND transaction_date IS NOT NULL
+GROUP BY 1, 2, 3
+"""
+
+DAILY_PAYMENT_STATUS_SQL = DECODED_MESSAGES_SQL + f"""
+SELECT CAST(transaction_date AS DATE) AS transaction_date, payment_status, count(*) AS transactions,
+  CAST(sum({_CENTS}) AS DOUBLE) AS total_sales
+FROM latest WHERE transaction_date IS NOT NULL GROUP BY 1, 2
+"""
+
+TRANSACTION_VOLUME_SQL = DECODED_MESSAGES_SQL + """
+SELECT date_trunc('day', transaction_date) AS window_start, count(*) AS transactions
+FROM latest WHERE transaction_date IS NOT NULL GROUP BY 1
+"""
+
+TOP_PRODUCTS_PER_CATEGORY_SQL = DECODED_MESSAGES_SQL + f"""
+SELECT category, CAST(rank AS INTEGER) AS rank, product_id, CAST(s AS DOUBLE) AS total_sales, transactions
+FROM (
+  SELECT product_category AS category, product_id, sum({_CENTS}) AS s, count(*) AS transactions,
+    row_number() OVER (PARTITION BY product_category ORDER BY sum({_CENTS}) DESC, product_id) AS rank
+  FROM latest WHERE product_id IS NOT NULL GROUP BY 1, 2)
+WHERE rank <= 5
+"""
+
+TOP_CUSTOMERS_SQL = DECODED_MESSAGES_SQL + f"""
+SELECT CAST(rank AS INTEGER) AS rank, customer_id, transactions, CAST(s AS DOUBLE) AS total_sales
+FROM (
+  SELECT customer_id, count(*) AS transactions, sum({_CENTS}) AS s,
+    row_number() OVER (ORDER BY sum({_CENTS}) DESC, customer_id) AS rank
+  FROM latest WHERE customer_id IS NOT NULL GROUP BY 1)
+WHERE rank <= 10
+"""
+
+CUSTOMER_SUMMARY_SQL = DECODED_MESSAGES_SQL + f"""
+SELECT customer_id, count(*) AS transactions, count(*) FILTER (WHERE payment_status = 'failed') AS failed,
+  CAST(sum({_CENTS}) AS DOUBLE) AS total_sales, min(transaction_date) AS first_purchase,
+  max(transaction_date) AS last_purchase, count(DISTINCT currency) AS currencies
+FROM latest WHERE customer_id IS NOT NULL GROUP BY 1
+"""
+
+NEW_CUSTOMERS_PER_MONTH_SQL = DECODED_MESSAGES_SQL + """
+, months AS (
+  SELECT DISTINCT customer_id, CAST(year(transaction_date) AS INTEGER) AS year,
+    CAST(month(transaction_date) AS INTEGER) AS month
+  FROM latest WHERE customer_id IS NOT NULL AND transaction_date IS NOT NULL
+),
+firsts AS (
+  SELECT customer_id, arg_min(year, year * 12 + month) AS year, arg_min(month, year * 12 + month) AS month
+  FROM months GROUP BY 1
+)
+SELECT m.year, m.month, count(*) AS active_customers,
+  (SELECT count(*) FROM firsts f WHERE f.year = m.year AND f.month = m.month) AS new_customers
+FROM months m GROUP BY 1, 2
+"""
+
+MONTH_OVER_MONTH_SQL = DECODED_MESSAGES_SQL + """
+, monthly AS (
+  SELECT CAST(year(coalesce(transaction_date, message_time)) AS INTEGER) AS year,
+    CAST(month(coalesce(transaction_date, message_time)) AS INTEGER) AS month,
+    CAST(sum(CAST(total_amount AS DECIMAL(20,2))) AS DOUBLE) AS total_sales
+  FROM valid GROUP BY 1, 2
+)
+SELECT c.year, c.month, c.total_sales, p.total_sales AS previous_sales,
+  CASE WHEN p.total_sales IS NOT NULL AND p.total_sales <> 0
+    THEN (c.total_sales - p.total_sales) / p.total_sales END AS change
+FROM monthly c LEFT JOIN monthly p ON p.year * 12 + p.month + 1 = c.year * 12 + c.month
+"""
+
+PREVIEW_TRANSACTIONS_SQL = DECODED_MESSAGES_SQL + f"""
+SELECT {TRANSACTION_COLUMNS_SQL} FROM latest ORDER BY transaction_id LIMIT 10
+"""

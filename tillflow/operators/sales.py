@@ -12,7 +12,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from tillflow.functions.money import cents, money_sum, sum_cents
-from tillflow.operators.decode import once_per_message
+from tillflow.operators.decode import DECODED_MESSAGES_SQL, once_per_message
 from tillflow.operators.prefix import MICROS, running_sum
 
 EVENT = "event"
@@ -174,3 +174,92 @@ def distinct_sales_per_day(latest: DataFrame) -> DataFrame:
         .groupBy("transaction_date")
         .agg(F.count("*").alias("transactions"), money_sum("total_amount").alias("total_sales"))
     )
+
+
+# Reference SQL (DuckDB) of the sales queries, over the decoder's SQL.
+_SALE_DAY = "CAST(coalesce(transaction_date, message_time) AS DATE)"
+_CENTS = "CAST(total_amount AS DECIMAL(20,2))"
+
+STAMP_PROCESSING_DATE_SQL = DECODED_MESSAGES_SQL + """
+SELECT "partition", "offset", message_time AS ingest_time, CAST(message_time AS DATE) AS ingest_date FROM valid
+"""
+
+PROJECT_CATEGORY_SALE_SQL = DECODED_MESSAGES_SQL + f"""
+SELECT "partition", "offset", {_SALE_DAY} AS transaction_date, product_category AS category,
+  total_amount AS total_sales
+FROM valid
+"""
+
+PROJECT_DAY_SALE_SQL = DECODED_MESSAGES_SQL + f"""
+SELECT "partition", "offset", {_SALE_DAY} AS transaction_date, total_amount AS total_sales FROM valid
+"""
+
+PROJECT_MONTH_SALE_SQL = DECODED_MESSAGES_SQL + """
+SELECT "partition", "offset",
+  CAST(month(coalesce(transaction_date, message_time)) AS INTEGER) AS month,
+  CAST(year(coalesce(transaction_date, message_time)) AS INTEGER) AS year,
+  total_amount AS total_sales
+FROM valid
+"""
+
+CATEGORY_TOTALS_SQL = DECODED_MESSAGES_SQL + f"""
+SELECT product_category AS category, CAST(sum({_CENTS}) AS DOUBLE) AS total_sales FROM valid GROUP BY 1
+"""
+
+SALES_PER_CATEGORY_DAILY_SQL = DECODED_MESSAGES_SQL + f"""
+SELECT {_SALE_DAY} AS transaction_date, product_category AS category,
+  CAST(sum({_CENTS}) AS DOUBLE) AS total_sales
+FROM valid GROUP BY 1, 2
+"""
+
+SALES_PER_CATEGORY_SQL = DECODED_MESSAGES_SQL + f"""
+SELECT transaction_date, category,
+  CAST(sum(s) OVER (PARTITION BY category ORDER BY transaction_date) AS DOUBLE) AS total_sales
+FROM (SELECT {_SALE_DAY} AS transaction_date, product_category AS category, sum({_CENTS}) AS s
+      FROM valid GROUP BY 1, 2) daily
+"""
+
+SALES_PER_CATEGORY_INGEST_CLOCK_SQL = DECODED_MESSAGES_SQL + f"""
+SELECT ingest_date, category,
+  CAST(sum(s) OVER (PARTITION BY category ORDER BY ingest_date) AS DOUBLE) AS total_sales
+FROM (SELECT CAST(message_time AS DATE) AS ingest_date, product_category AS category, sum({_CENTS}) AS s
+      FROM valid GROUP BY 1, 2) daily
+"""
+
+SALES_PER_DAY_SQL = DECODED_MESSAGES_SQL + f"""
+SELECT {_SALE_DAY} AS transaction_date, CAST(sum({_CENTS}) AS DOUBLE) AS total_sales FROM valid GROUP BY 1
+"""
+
+SALES_PER_DAY_INGEST_CLOCK_SQL = DECODED_MESSAGES_SQL + f"""
+SELECT CAST(message_time AS DATE) AS ingest_date, CAST(sum({_CENTS}) AS DOUBLE) AS total_sales
+FROM valid GROUP BY 1
+"""
+
+SALES_PER_MONTH_SQL = DECODED_MESSAGES_SQL + f"""
+SELECT CAST(month(coalesce(transaction_date, message_time)) AS INTEGER) AS month,
+  CAST(year(coalesce(transaction_date, message_time)) AS INTEGER) AS year,
+  CAST(sum({_CENTS}) AS DOUBLE) AS total_sales
+FROM valid GROUP BY 1, 2
+"""
+
+RUNNING_TOTALS_SQL = DECODED_MESSAGES_SQL + f"""
+SELECT "partition", "offset", product_category AS category,
+  CAST(sum({_CENTS}) OVER (PARTITION BY product_category ORDER BY message_time, "partition", "offset"
+    ROWS BETWEEN UNBOUNDED PRECEDING AND CURRENT ROW) AS DOUBLE) AS total_sales
+FROM valid
+"""
+
+LATE_DATA_TOTALS_SQL = DECODED_MESSAGES_SQL + f"""
+SELECT transaction_date,
+  CAST(sum(c) AS DOUBLE) AS total_sales,
+  CAST(coalesce(sum(c) FILTER (WHERE late), 0) AS DOUBLE) AS late_sales,
+  count(*) FILTER (WHERE late) AS late_messages
+FROM (SELECT {_SALE_DAY} AS transaction_date, {_CENTS} AS c,
+        CAST(message_time AS DATE) > {_SALE_DAY} AS late FROM valid) v
+GROUP BY 1
+"""
+
+DISTINCT_SALES_PER_DAY_SQL = DECODED_MESSAGES_SQL + f"""
+SELECT {_SALE_DAY} AS transaction_date, count(*) AS transactions, CAST(sum({_CENTS}) AS DOUBLE) AS total_sales
+FROM latest GROUP BY 1
+"""

@@ -9,6 +9,7 @@ from pyspark.sql import functions as F
 from tillflow.functions.money import cents
 from tillflow.operators import exports
 from tillflow.operators import sales as ops
+from tillflow.operators import sales as sales_sql
 from tillflow.operators.decode import decode, valid_rows
 from tillflow.plans import inputs
 from tillflow.session import run_folder
@@ -52,3 +53,20 @@ def publish_messages(spark: SparkSession, folder: str) -> DataFrame:
     topic.publish_files(exports.encode_messages(inputs.store(spark, folder)), out)
     written = spark.read.parquet(out)
     return written.select(F.col("key").cast("string").alias("key"), F.col("value").cast("string").alias("value"))
+
+
+# Reference SQL (DuckDB) of the backfill's report: rows and total per table.
+BACKFILL_SALES_TABLES_SQL = (
+    "WITH "
+    + "spc AS (" + sales_sql.SALES_PER_CATEGORY_SQL + "), "
+    + "spd AS (" + sales_sql.SALES_PER_DAY_SQL + "), "
+    + "spm AS (" + sales_sql.SALES_PER_MONTH_SQL + ") "
+    + """
+SELECT 'sales_per_category' AS table_name, count(*) AS rows,
+  CAST(coalesce(sum(CAST(total_sales AS DECIMAL(20,2))), 0) AS DOUBLE) AS total_sales FROM spc
+UNION ALL
+SELECT 'sales_per_day', count(*), CAST(coalesce(sum(CAST(total_sales AS DECIMAL(20,2))), 0) AS DOUBLE) FROM spd
+UNION ALL
+SELECT 'sales_per_month', count(*), CAST(coalesce(sum(CAST(total_sales AS DECIMAL(20,2))), 0) AS DOUBLE) FROM spm
+"""
+)

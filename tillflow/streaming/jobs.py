@@ -16,6 +16,7 @@ from pyspark.sql.streaming import StreamingQuery
 
 from tillflow.functions.money import sum_cents
 from tillflow.operators import decode as dec
+from tillflow.operators.decode import DECODED_MESSAGES_SQL, TRANSACTION_COLUMNS_SQL
 from tillflow.operators import exports
 from tillflow.operators.latest import ARRIVAL, latest_versions
 from tillflow.operators.sales import cumulate_by_category, sale_time
@@ -238,3 +239,23 @@ def create_tables(spark: SparkSession, root: str, store: DataFrame | None = None
     keyed_table.ensure_table(spark, paths["sales_per_month"], TABLES["sales_per_month"][0], TABLES["sales_per_month"][1])
     keyed_table.ensure_table(spark, paths["search_index"], INDEX_SCHEMA, ["id"])
     return paths
+
+
+# Reference SQL (DuckDB) of what the streaming outputs hold once drained.
+STREAM_SOURCE_SQL = """
+SELECT DISTINCT "partition", "offset", "timestamp", "value" FROM tx_messages
+"""
+
+LAND_TRANSACTIONS_SQL = DECODED_MESSAGES_SQL + f"""
+SELECT {TRANSACTION_COLUMNS_SQL}, "partition", "offset", message_time, message_time AS ingest_time FROM valid
+"""
+
+TRANSACTIONS_TABLE_JOB_SQL = DECODED_MESSAGES_SQL + f"""
+SELECT {TRANSACTION_COLUMNS_SQL} FROM txn_store WHERE transaction_id NOT IN (SELECT transaction_id FROM latest)
+UNION ALL
+SELECT {TRANSACTION_COLUMNS_SQL} FROM latest
+"""
+
+FAILED_TRANSACTIONS_SQL = DECODED_MESSAGES_SQL + f"""
+SELECT "partition", "offset", {TRANSACTION_COLUMNS_SQL} FROM valid WHERE payment_status = 'failed'
+"""
