@@ -21,20 +21,27 @@ def decode(messages: DataFrame) -> DataFrame:
     parse feeds both the valid rows and the quarantine.
     """
     text = codec.body_text(F.col("value"))
-    # The parse sits in a generator of one row per message: filters on its
-    # result cannot be pushed below it, so the body is parsed exactly once.
+    # The parse and then the outcome each sit in a generator of one row per
+    # message: filters on their results cannot be pushed below them, so each
+    # body is parsed, checked and typed exactly once.
     parsed = messages.select("*", F.explode(F.array(codec.parse_fields(text))).alias("_fields"))
     value, text, fields = F.col("value"), codec.body_text(F.col("value")), F.col("_fields")
-    return parsed.select(
+    outcome = F.struct(
+        codec.rejection_reason(value, text, fields).alias("reason"),
+        codec.is_null_literal(value, text, fields).alias("skipped"),
+        *codec.typed_fields(fields),
+    )
+    checked = parsed.select(
+        "key", "value", "partition", "offset", "timestamp", "_fields", F.explode(F.array(outcome)).alias("_out")
+    )
+    return checked.select(
         "key",
         "value",
         "partition",
         "offset",
         "timestamp",
         "_fields",
-        codec.rejection_reason(value, text, fields).alias("reason"),
-        codec.is_null_literal(value, text, fields).alias("skipped"),
-        *codec.typed_fields(fields),
+        "_out.*",
         F.col("timestamp").alias("message_time"),
     )
 

@@ -34,9 +34,18 @@ def read_topic(spark: SparkSession, path: str) -> DataFrame:
     ``path`` is a Parquet file or folder with the Kafka record columns. A
     landed log may hold a stretch twice; callers that count messages remove
     copies by (partition, offset), after narrowing the rows to what they need.
+
+    A landed topic split into fewer scan tasks than the session has cores
+    (a few large row groups) is spread by (partition, offset) first, so that
+    decoding uses every core; that partitioning also serves the later
+    removal of copies. Larger inputs are left as the scan splits them.
     """
     use_utc(spark)
-    return _normalise(spark.read.parquet(path))
+    messages = _normalise(spark.read.parquet(path))
+    cores = spark.sparkContext.defaultParallelism
+    if messages.rdd.getNumPartitions() < cores:
+        messages = messages.repartition(cores, "partition", "offset")
+    return messages
 
 
 def stream_topic_files(
