@@ -107,6 +107,19 @@ def sales_per_category(valid: DataFrame, clock: str = EVENT, cumulative: bool =
     return daily.select("transaction_date", "category", F.sum("_day").over(w).cast("double").alias("total_sales"))
 
 
+def day_totals_from_daily(daily: DataFrame) -> DataFrame:
+    """sales_per_day from the per (day, category) table: a sale's day fixes
+    its row, so summing the categories of a day is exact."""
+    return daily.groupBy("transaction_date").agg(money_sum("total_sales").alias("total_sales"))
+
+
+def month_totals_from_daily(daily: DataFrame) -> DataFrame:
+    """sales_per_month from the per (day, category) table."""
+    return daily.groupBy(
+        F.month("transaction_date").alias("month"), F.year("transaction_date").alias("year")
+    ).agg(money_sum("total_sales").alias("total_sales"))
+
+
 def sales_per_day(valid: DataFrame, clock: str = EVENT) -> DataFrame:
     sales = once_per_message(project_day_sale(valid, clock))
     return sales.groupBy("transaction_date").agg(money_sum("total_sales").alias("total_sales"))

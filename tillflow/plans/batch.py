@@ -25,10 +25,14 @@ def backfill(spark: SparkSession, messages: DataFrame, root: str) -> dict[str, s
     checkpoints are left alone; running it twice gives the same tables."""
     paths = jobs.create_tables(spark, root)
     valid = valid_rows(decode(messages))
-    keyed_table.replace(spark, paths["sales_per_category"], ops.sales_per_category(valid))
+    # One pass over the topic: the per (day, category) sums, a table of days
+    # times categories rows. The other three tables are built from it as
+    # written, which also cuts the lineage back to the topic.
     keyed_table.replace(spark, paths["sales_per_category_daily"], ops.sales_per_category(valid, cumulative=False))
-    keyed_table.replace(spark, paths["sales_per_day"], ops.sales_per_day(valid))
-    keyed_table.replace(spark, paths["sales_per_month"], ops.sales_per_month(valid))
+    daily = keyed_table.read(spark, paths["sales_per_category_daily"])
+    keyed_table.replace(spark, paths["sales_per_category"], ops.cumulate_by_category(daily))
+    keyed_table.replace(spark, paths["sales_per_day"], ops.day_totals_from_daily(daily))
+    keyed_table.replace(spark, paths["sales_per_month"], ops.month_totals_from_daily(daily))
     return paths
 
 

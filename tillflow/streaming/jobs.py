@@ -103,37 +103,27 @@ def landed_stream(spark: SparkSession, landed: str, max_files_per_trigger: int |
 def maintain_transactions(rows: DataFrame, table: str, checkpoint: str, trigger: dict) -> StreamingQuery:
     """Upsert the latest version of every transaction into the keyed table.
 
-    The table keeps each row's arrival (message time, partition, offset);
-    rows left by an earlier run have none and lose to any message. The merge
-    keeps the greater arrival per id, so batch splits and replays agree.
+    Each batch writes only its own latest rows, with their arrival (message
+    time, partition, offset); the table keeps per id the greatest arrival,
+    and rows left by an earlier run, which have none, lose to any message.
+    So batch splits and replays agree.
     """
     writer = f"transactions:{checkpoint}"
 
     def handle(batch: DataFrame, batch_id: int) -> None:
-        spark = batch.sparkSession
-        if keyed_table.already_applied(spark, table, writer, batch_id):
-            return
-        updates = latest_versions(batch)
-        merged = latest_versions(keyed_table.read(spark, table).unionByName(updates.select(*STORED_TRANSACTIONS_SCHEMA.fieldNames())))
-        keyed_table.commit(spark, table, merged, writer, batch_id)
+        keyed_table.merge(batch.sparkSession, table, latest_versions(batch), writer, batch_id)
 
     return _start(rows, "transactions_table", checkpoint, trigger, handle)
 
 
 def maintain_index(rows: DataFrame, index_table: str, checkpoint: str, trigger: dict, index: str = SEARCH_INDEX) -> StreamingQuery:
-    """Index each transaction's latest version as a search document by id."""
+    """Index each transaction's latest version as a search document by id;
+    a document replaces the stored one only if it arrived later."""
     writer = f"index:{checkpoint}"
 
     def handle(batch: DataFrame, batch_id: int) -> None:
-        spark = batch.sparkSession
-        if keyed_table.already_applied(spark, index_table, writer, batch_id):
-            return
-        latest = latest_versions(batch)
-        docs = exports.index_content(latest, index, keep=tuple(ARRIVAL))
-        both = keyed_table.read(spark, index_table).unionByName(docs)
-        best = both.groupBy("id").agg(F.max(F.struct(*ARRIVAL, "index", "document")).alias("_v"))
-        merged = best.select(F.col("_v.index").alias("index"), "id", "_v.document", *[F.col(f"_v.{c}").alias(c) for c in ARRIVAL])
-        keyed_table.commit(spark, index_table, merged, writer, batch_id)
+        docs = exports.index_content(latest_versions(batch), index, keep=tuple(ARRIVAL))
+        keyed_table.merge(batch.sparkSession, index_table, docs, writer, batch_id)
 
     return _start(rows, "index_documents", checkpoint, trigger, handle)
 
@@ -232,12 +222,12 @@ def create_tables(spark: SparkSession, root: str, store: DataFrame | None = None
     seed = None
     if store is not None:
         seed = store.select(*COLUMNS, *[F.lit(None).cast(f.dataType).alias(f.name) for f in ARRIVAL_FIELDS])
-    keyed_table.ensure_table(spark, paths["transactions"], STORED_TRANSACTIONS_SCHEMA, ["transaction_id"], seed)
+    keyed_table.ensure_table(spark, paths["transactions"], STORED_TRANSACTIONS_SCHEMA, ["transaction_id"], seed, ARRIVAL)
     keyed_table.ensure_table(spark, paths["sales_per_category"], TABLES["sales_per_category"][0], TABLES["sales_per_category"][1])
     keyed_table.ensure_table(spark, paths["sales_per_category_daily"], DAILY_CATEGORY_SCHEMA, ["transaction_date", "category"])
     keyed_table.ensure_table(spark, paths["sales_per_day"], TABLES["sales_per_day"][0], TABLES["sales_per_day"][1])
     keyed_table.ensure_table(spark, paths["sales_per_month"], TABLES["sales_per_month"][0], TABLES["sales_per_month"][1])
-    keyed_table.ensure_table(spark, paths["search_index"], INDEX_SCHEMA, ["id"])
+    keyed_table.ensure_table(spark, paths["search_index"], INDEX_SCHEMA, ["id"], order=ARRIVAL)
     return paths
 
 
