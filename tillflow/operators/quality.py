@@ -15,6 +15,7 @@ from tillflow.functions import codec
 from tillflow.functions.money import cents
 from tillflow.operators.decode import DECODED_MESSAGES_SQL, WIRE_LIST_SQL, once_per_message
 from tillflow.operators.latest import ARRIVAL
+from tillflow.operators.reports import share_of_all
 from tillflow.schema import COLUMNS, STRING_COLUMNS, WIRE_NAMES
 
 DAY_US = 86_400_000_000
@@ -106,7 +107,7 @@ def lateness_profile(valid: DataFrame) -> DataFrame:
     return counts.select(
         "band",
         "messages",
-        (F.col("messages") / F.sum("messages").over(Window.partitionBy())).alias("share"),
+        share_of_all(counts, "messages").alias("share"),
         F.expr("_max div 1000000").alias("max_delay_seconds"),
     )
 
@@ -193,7 +194,7 @@ def partition_skew(messages: DataFrame) -> DataFrame:
         (F.col("last_offset") - F.col("first_offset") + 1 - F.col("messages")).alias("gaps"),
         "first_time",
         "last_time",
-        (F.col("messages") / F.sum("messages").over(Window.partitionBy())).alias("share"),
+        share_of_all(per_part, "messages").alias("share"),
     )
 
 

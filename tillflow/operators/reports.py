@@ -15,9 +15,10 @@ from tillflow.operators.decode import DECODED_MESSAGES_SQL, TRANSACTION_COLUMNS_
 from tillflow.schema import COLUMNS
 
 
-def _share_of_all(count_col: str) -> F.Column:
-    """A group's share of the whole, over an already aggregated (small) table."""
-    return F.col(count_col) / F.sum(count_col).over(Window.partitionBy())
+def share_of_all(counts: DataFrame, count_col: str) -> F.Column:
+    """A group's share of the whole: its count over the total of the
+    aggregated table, taken as a scalar subquery (no single-task window)."""
+    return F.col(count_col) / counts.select(F.sum(count_col)).scalar()
 
 
 def sales_by_category(latest: DataFrame) -> DataFrame:
@@ -44,7 +45,7 @@ def brand_sales(latest: DataFrame) -> DataFrame:
 
 def payment_method_distribution(latest: DataFrame) -> DataFrame:
     counts = latest.groupBy("payment_method").agg(F.count("*").alias("transactions"))
-    return counts.select("payment_method", "transactions", _share_of_all("transactions").alias("share"))
+    return counts.select("payment_method", "transactions", share_of_all(counts, "transactions").alias("share"))
 
 
 def payment_failure_rate(latest: DataFrame) -> DataFrame:

@@ -41,10 +41,15 @@ def read_topic(spark: SparkSession, path: str) -> DataFrame:
     removal of copies. Larger inputs are left as the scan splits them.
     """
     use_utc(spark)
-    messages = _normalise(spark.read.parquet(path))
-    cores = spark.sparkContext.defaultParallelism
+    return spread_small(_normalise(spark.read.parquet(path)))
+
+
+def spread_small(messages: DataFrame) -> DataFrame:
+    """Spread messages by (partition, offset) over all cores when they come
+    in fewer tasks than that; larger inputs keep their own splits."""
+    cores = messages.sparkSession.sparkContext.defaultParallelism
     if messages.rdd.getNumPartitions() < cores:
-        messages = messages.repartition(cores, "partition", "offset")
+        return messages.repartition(cores, "partition", "offset")
     return messages
 
 

@@ -22,6 +22,7 @@ from tillflow.operators.latest import ARRIVAL, latest_versions
 from tillflow.operators.sales import cumulate_by_category, sale_time
 from tillflow.schema import COLUMNS, DECODED_SCHEMA, SEARCH_INDEX, TABLES, TRANSACTION_SCHEMA
 from tillflow.sinks import batches, keyed_table
+from tillflow.sources.topic import spread_small
 
 LANDED_SCHEMA = T.StructType(DECODED_SCHEMA.fields + [T.StructField("ingest_time", T.TimestampType())])
 QUARANTINE_SCHEMA = T.StructType(
@@ -72,7 +73,7 @@ def land(messages: DataFrame, landed: str, quarantine: str, checkpoint: str, tri
 
     def handle(batch: DataFrame, batch_id: int) -> None:
         spark = batch.sparkSession
-        decoded = dec.decode(batch).persist()
+        decoded = dec.decode(spread_small(batch)).persist()
         try:
             valid = dec.valid_rows(decoded).withColumn("ingest_time", F.col("message_time"))
             batches.append_new(spark, landed, valid, batch_id)
