@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from tillflow.operators.decode import DECODED_MESSAGES_SQL, TRANSACTION_COLUMNS_SQL
@@ -17,17 +17,13 @@ def latest_versions(valid: DataFrame, extra: list[str] | None = None) -> DataFra
 
     The latest version is the valid message with the greatest (message_time,
     partition, offset), whatever its transaction_date; exact copies of a
-    message tie and are equal. Implemented as one grouped max over a struct
-    whose leading fields are the arrival order, so partial aggregation keeps
-    only one row per id and task before the shuffle.
+    message tie and are equal. Written as a first-row-per-id window, so that
+    Spark keeps only the columns the caller uses and trims each task to one
+    row per id before the shuffle (a partial window group limit).
     """
-    carried = COLUMNS + [c for c in (extra or []) if c not in COLUMNS]
-    version = F.struct(*[F.col(c) for c in ARRIVAL], *[F.col(c).alias(f"_{c}") for c in carried if c not in ARRIVAL])
-    best = valid.groupBy("transaction_id").agg(F.max(version).alias("_v"))
-    cols = [F.col(f"_v._{c}").alias(c) for c in COLUMNS]
-    cols += [F.col(f"_v.{c}").alias(c) for c in ARRIVAL]
-    cols += [F.col(f"_v._{c}").alias(c) for c in carried if c not in COLUMNS and c not in ARRIVAL]
-    return best.select(*cols)
+    carried = COLUMNS + ARRIVAL + [c for c in (extra or []) if c not in COLUMNS + ARRIVAL]
+    w = Window.partitionBy("transaction_id").orderBy(*[F.desc(c) for c in ARRIVAL])
+    return valid.withColumn("_rank", F.row_number().over(w)).where(F.col("_rank") == 1).select(*carried)
 
 
 def upsert_transactions(valid: DataFrame) -> DataFrame:
