@@ -149,6 +149,87 @@ def typed_fields(fields: Column) -> list[Column]:
     ]
 
 
+def raw_parses(value: Column, fields: Column) -> list[Column]:
+    """Every parse a body needs, each computed once: field texts, number and
+    time parses, UTF-8 validity and whether unknown fields are present.
+    The checks and typed columns are then cheap functions of these."""
+    wire = F.array(*[F.lit(n) for n in WIRE_NAMES])
+    text = body_text(value)
+    t = field(fields, "transactionDate")
+    return [
+        F.is_valid_utf8(text).alias("utf8"),
+        (F.trim(text) == "null").alias("null_text"),
+        (F.size(F.array_except(F.map_keys(fields), wire)) > 0).alias("unknown"),
+        field(fields, "productPrice").alias("price_text"),
+        field(fields, "productPrice").try_cast("double").alias("price_num"),
+        field(fields, "productQuantity").alias("quantity_text"),
+        field(fields, "productQuantity").try_cast("double").alias("quantity_num"),
+        field(fields, "totalAmount").alias("total_text"),
+        field(fields, "totalAmount").try_cast("double").alias("total_num"),
+        t.alias("time_text"),
+        F.when(epoch_form(t), t.try_cast("bigint")).alias("time_millis"),
+        F.when(iso_form(t), t.try_cast("timestamp")).alias("time_iso"),
+    ]
+
+
+def _finite(x: Column) -> Column:
+    return F.when(~F.isnan(x) & (F.abs(x) != F.lit(float("inf"))), x)
+
+
+def outcome(value: Column, fields: Column, raw: Column) -> Column:
+    """The decode outcome from the parses of :func:`raw_parses` (``raw`` is
+    their struct): reason, skipped flag and the 13 typed columns."""
+    price, total = _finite(raw["price_num"]), _finite(raw["total_num"])
+    quantity = _finite(raw["quantity_num"]).try_cast("int")
+    millis = raw["time_millis"]
+    when = F.when(millis.between(MIN_EPOCH_MS, MAX_EPOCH_MS), F.timestamp_millis(millis)).otherwise(raw["time_iso"])
+    when = F.date_trunc("millisecond", when).cast("timestamp")
+    bad_number = (
+        (raw["price_text"].isNotNull() & price.isNull())
+        | (raw["quantity_text"].isNotNull() & quantity.isNull())
+        | (raw["total_text"].isNotNull() & total.isNull())
+    )
+    text = body_text(value)
+    non_object = (
+        F.when(raw["null_text"], F.lit(None).cast("string"))
+        .when(F.json_array_length(text).isNotNull() | text.rlike(JSON_SCALAR), "not_object")
+        .otherwise("not_json")
+    )
+    reason = (
+        F.when(value.isNull(), "tombstone")
+        .when(F.length(value) == 0, "empty")
+        .when(~raw["utf8"], "not_utf8")
+        .when(fields.isNull(), non_object)
+        .when(raw["unknown"], "unknown_field")
+        .when(field(fields, "transactionId").isNull(), "missing_id")
+        .when(field(fields, "productCategory").isNull(), "missing_category")
+        .when(bad_number, "bad_number")
+        .when(raw["time_text"].isNotNull() & when.isNull(), "bad_time")
+    )
+    skipped = value.isNotNull() & fields.isNull() & raw["null_text"] & raw["utf8"]
+
+    def f(name: str) -> Column:
+        return field(fields, name)
+
+    return F.struct(
+        reason.alias("reason"),
+        F.coalesce(skipped, F.lit(False)).alias("skipped"),
+        f("transactionId").alias("transaction_id"),
+        f("productId").alias("product_id"),
+        f("productName").alias("product_name"),
+        f("productCategory").alias("product_category"),
+        F.coalesce(price, F.lit(0.0)).alias("product_price"),
+        F.coalesce(quantity, F.lit(0)).alias("product_quantity"),
+        f("productBrand").alias("product_brand"),
+        f("currency").alias("currency"),
+        f("customerId").alias("customer_id"),
+        when.alias("transaction_date"),
+        f("paymentMethod").alias("payment_method"),
+        f("paymentStatus").alias("payment_status"),
+        F.coalesce(total, F.lit(0.0)).alias("total_amount"),
+    )
+
+
 def time_form(fields: Column) -> Column:
     """How a body writes transactionDate: missing, null, epoch_millis, iso_utc,
     iso_z, iso_offset or unparseable."""

@@ -21,18 +21,16 @@ def decode(messages: DataFrame) -> DataFrame:
     parse feeds both the valid rows and the quarantine.
     """
     text = codec.body_text(F.col("value"))
-    # The parse and then the outcome each sit in a generator of one row per
-    # message: filters on their results cannot be pushed below them, so each
-    # body is parsed, checked and typed exactly once.
+    # Each step sits in a generator of one row per message: the body is
+    # parsed, then every field parse is done, then the outcome is derived,
+    # each exactly once. Filters on a generator's output cannot be pushed
+    # below it, so nothing is evaluated twice.
     parsed = messages.select("*", F.explode(F.array(codec.parse_fields(text))).alias("_fields"))
-    value, text, fields = F.col("value"), codec.body_text(F.col("value")), F.col("_fields")
-    outcome = F.struct(
-        codec.rejection_reason(value, text, fields).alias("reason"),
-        codec.is_null_literal(value, text, fields).alias("skipped"),
-        *codec.typed_fields(fields),
-    )
-    checked = parsed.select(
-        "key", "value", "partition", "offset", "timestamp", "_fields", F.explode(F.array(outcome)).alias("_out")
+    value, fields = F.col("value"), F.col("_fields")
+    with_raw = parsed.select("*", F.explode(F.array(F.struct(*codec.raw_parses(value, fields)))).alias("_raw"))
+    checked = with_raw.select(
+        "key", "value", "partition", "offset", "timestamp", "_fields",
+        F.explode(F.array(codec.outcome(value, fields, F.col("_raw")))).alias("_out"),
     )
     return checked.select(
         "key",

@@ -36,6 +36,8 @@ def running_sum(
     x = df.withColumn(blk, block_of(order[0], block_micros)).withColumn("_val", value)
     in_block = Window.partitionBy(*keys, blk).orderBy(*order).rowsBetween(Window.unboundedPreceding, Window.currentRow)
     x = x.withColumn("_local", F.sum("_val").over(in_block))
+    # Block totals come from the windowed rows themselves, so both sides of
+    # the join below share one plan and Spark reuses its shuffle.
     totals = x.groupBy(*keys, blk).agg(F.sum("_val").alias("_blk_total"))
     before = Window.partitionBy(*keys).orderBy(blk).rowsBetween(Window.unboundedPreceding, -1)
     renamed = {k: f"_key{i}" for i, k in enumerate(keys)}
@@ -44,7 +46,9 @@ def running_sum(
         F.col(blk).alias("_oblk"),
         F.sum("_blk_total").over(before).alias("_before"),
     )
-    cond = [F.col(k).eqNullSafe(F.col(renamed[k])) for k in keys] + [F.col(blk) == F.col("_oblk")]
+    # Null-safe equality throughout: no filter is inferred on one side only,
+    # so both sides keep one plan and Spark reuses its shuffle output.
+    cond = [F.col(k).eqNullSafe(F.col(renamed[k])) for k in keys] + [F.col(blk).eqNullSafe(F.col("_oblk"))]
     joined = x.join(offsets, cond, "inner").drop(*renamed.values(), "_oblk")
     total = F.col("_local") + F.coalesce(F.col("_before"), F.lit(0))
     return joined.withColumn(out, total).drop(blk, "_val", "_local", "_before")
