@@ -9,6 +9,8 @@ to drain what is there and stop).
 
 from __future__ import annotations
 
+import zlib
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
@@ -59,8 +61,19 @@ INDEX_SCHEMA = T.StructType(
 DAILY_CATEGORY_SCHEMA = TABLES["sales_per_category"][0]
 
 
+def _query_name(name: str, checkpoint: str) -> str:
+    """A query name unique to its checkpoint, so that two deployments can run
+    in one session."""
+    return f"{name}_{zlib.crc32(checkpoint.encode()):08x}"
+
+
 def _start(df: DataFrame, name: str, checkpoint: str, trigger: dict, handler=None, mode: str = "append") -> StreamingQuery:
-    writer = df.writeStream.queryName(name).option("checkpointLocation", checkpoint).outputMode(mode).trigger(**trigger)
+    writer = (
+        df.writeStream.queryName(_query_name(name, checkpoint))
+        .option("checkpointLocation", checkpoint)
+        .outputMode(mode)
+        .trigger(**trigger)
+    )
     if handler is not None:
         writer = writer.foreachBatch(handler)
     return writer.start()
@@ -184,7 +197,7 @@ def alert_failed(rows: DataFrame, out: str, checkpoint: str, trigger: dict) -> S
     """Append one alert per message whose payment failed; never retracted."""
     alerts = rows.where(F.col("payment_status") == "failed").select("partition", "offset", *COLUMNS)
     return (
-        alerts.writeStream.queryName("failed_transactions")
+        alerts.writeStream.queryName(_query_name("failed_transactions", checkpoint))
         .format("parquet")
         .option("path", out)
         .option("checkpointLocation", checkpoint)
@@ -198,7 +211,7 @@ def print_console(rows: DataFrame, checkpoint: str, trigger: dict, rows_per_batc
     """Print every valid message as one line of the record's text form."""
     lines = exports.console_lines(rows).select("line")
     return (
-        lines.writeStream.queryName("console_sink")
+        lines.writeStream.queryName(_query_name("console_sink", checkpoint))
         .format("console")
         .option("truncate", "false")
         .option("numRows", str(rows_per_batch))
