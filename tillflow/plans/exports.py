@@ -10,10 +10,12 @@ from tillflow.plans import inputs
 
 
 def encode_messages(spark: SparkSession, folder: str) -> DataFrame:
+    """Stored transactions as keyed JSON messages in the wire format."""
     return ops.encode_messages(inputs.store(spark, folder))
 
 
 def encode_documents(spark: SparkSession, folder: str) -> DataFrame:
+    """Each valid message as the JSON search document the index stores."""
     return dec.once_per_message(ops.encode_documents(inputs.valid(spark, folder)))
 
 
@@ -23,8 +25,10 @@ def console_sink(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def search_documents(spark: SparkSession, folder: str) -> DataFrame:
+    """A match-all search of the index: the first ten documents by id and the hit count."""
     return ops.search_documents(ops.index_content(inputs.latest(spark, folder)))
 
 
 def store_changelog(spark: SparkSession, folder: str) -> DataFrame:
+    """Per id, whether merging the messages inserts, updates or leaves the stored row."""
     return ops.store_changelog(inputs.store(spark, folder), inputs.latest(spark, folder))

@@ -10,56 +10,70 @@ from tillflow.plans import inputs
 
 
 def sales_by_category(spark: SparkSession, folder: str) -> DataFrame:
+    """Transactions and sales per category over distinct transactions."""
     return ops.sales_by_category(inputs.latest(spark, folder))
 
 
 def sales_by_currency(spark: SparkSession, folder: str) -> DataFrame:
+    """Transactions and unconverted sales per currency over distinct transactions."""
     return ops.sales_by_currency(inputs.latest(spark, folder))
 
 
 def brand_sales(spark: SparkSession, folder: str) -> DataFrame:
+    """Transactions, units and sales per brand over distinct transactions."""
     return ops.brand_sales(inputs.latest(spark, folder))
 
 
 def payment_method_distribution(spark: SparkSession, folder: str) -> DataFrame:
+    """Transactions per payment method and their share of all."""
     return ops.payment_method_distribution(inputs.latest(spark, folder))
 
 
 def payment_failure_rate(spark: SparkSession, folder: str) -> DataFrame:
+    """Failed and pending shares per payment method and currency."""
     return ops.payment_failure_rate(inputs.latest(spark, folder))
 
 
 def product_performance(spark: SparkSession, folder: str) -> DataFrame:
+    """Units and revenue per product and month, successful payments only."""
     return ops.product_performance(inputs.latest(spark, folder))
 
 
 def daily_payment_status(spark: SparkSession, folder: str) -> DataFrame:
+    """Distinct transactions per day and final payment status."""
     return ops.daily_payment_status(inputs.latest(spark, folder))
 
 
 def transaction_volume(spark: SparkSession, folder: str) -> DataFrame:
+    """Distinct transactions per day of the transaction time."""
     return ops.transaction_volume(inputs.latest(spark, folder))
 
 
 def top_products_per_category(spark: SparkSession, folder: str) -> DataFrame:
+    """The five best-selling products of each category."""
     return ops.top_products_per_category(inputs.latest(spark, folder))
 
 
 def top_customers(spark: SparkSession, folder: str) -> DataFrame:
+    """The ten customers with the largest sales."""
     return ops.top_customers(inputs.latest(spark, folder))
 
 
 def customer_summary(spark: SparkSession, folder: str) -> DataFrame:
+    """One profile row per customer: count, failures, sales, first and last purchase, currencies."""
     return ops.customer_summary(inputs.latest(spark, folder))
 
 
 def new_customers_per_month(spark: SparkSession, folder: str) -> DataFrame:
+    """Per month, customers buying at all and customers buying for the first time."""
     return ops.new_customers_per_month(inputs.latest(spark, folder))
 
 
 def month_over_month(spark: SparkSession, folder: str) -> DataFrame:
+    """Monthly sales next to the previous calendar month and the relative change."""
     return ops.month_over_month(sales.sales_per_month(inputs.valid(spark, folder)))
 
 
 def preview_transactions(spark: SparkSession, folder: str) -> DataFrame:
+    """The ten stored transactions with the smallest ids."""
     return ops.preview_transactions(inputs.latest(spark, folder))

@@ -39,11 +39,13 @@ def stream_source(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def land_transactions(spark: SparkSession, folder: str) -> DataFrame:
+    """Stream the topic into the landed table (valid rows) and the quarantine; the landed rows."""
     layout = _landed(spark, folder, "land_transactions")
     return batches.read_all(spark, layout.landed, jobs.LANDED_SCHEMA)
 
 
 def transactions_table_job(spark: SparkSession, folder: str) -> DataFrame:
+    """Stream the topic into the keyed transactions table seeded with the stored rows; its content."""
     layout = _landed(spark, folder, "transactions_table_job")
     layout.tables = jobs.create_tables(spark, layout.root, inputs.store(spark, folder))
     jobs.maintain_transactions(
@@ -53,6 +55,7 @@ def transactions_table_job(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def upsert_sales_per_day(spark: SparkSession, folder: str) -> DataFrame:
+    """Stream the topic into the sales_per_day table; its content."""
     layout = _landed(spark, folder, "upsert_sales_per_day")
     layout.tables = jobs.create_tables(spark, layout.root)
     jobs.maintain_sales_per_day(
@@ -62,6 +65,7 @@ def upsert_sales_per_day(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def upsert_sales_per_month(spark: SparkSession, folder: str) -> DataFrame:
+    """Stream the topic into the sales_per_month table; its content."""
     layout = _landed(spark, folder, "upsert_sales_per_month")
     layout.tables = jobs.create_tables(spark, layout.root)
     jobs.maintain_sales_per_month(
@@ -71,6 +75,7 @@ def upsert_sales_per_month(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def upsert_sales_per_category(spark: SparkSession, folder: str) -> DataFrame:
+    """Stream the topic into the cumulative sales_per_category table; its content."""
     layout = _landed(spark, folder, "upsert_sales_per_category")
     layout.tables = jobs.create_tables(spark, layout.root)
     jobs.maintain_sales_per_category(
@@ -84,6 +89,7 @@ def upsert_sales_per_category(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def index_documents(spark: SparkSession, folder: str) -> DataFrame:
+    """Stream the topic into the search index, latest version per id; its documents."""
     layout = _landed(spark, folder, "index_documents")
     layout.tables = jobs.create_tables(spark, layout.root)
     jobs.maintain_index(
@@ -93,6 +99,7 @@ def index_documents(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def failed_transactions(spark: SparkSession, folder: str) -> DataFrame:
+    """Stream alerts for every valid message whose payment failed; the alerts."""
     layout = _landed(spark, folder, "failed_transactions")
     jobs.alert_failed(
         jobs.landed_stream(spark, layout.landed), layout.alerts, layout.checkpoint("failed_transactions"), DRAIN
