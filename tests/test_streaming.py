@@ -159,3 +159,21 @@ def test_merge_on_read_and_compaction(spark, scratch):
     assert got == {k: (t, x) for k, (t, _, x) in expected.items()}
     kinds = [keyed_table._commit(spark, path, v)["kind"] for v in keyed_table._versions(spark, path)]
     assert kinds.count("snapshot") >= 2
+
+
+def test_app_counts_equal_batch(spark, small_folder):
+    from tillflow.plans import streams
+
+    counts = {r["output"]: r["rows"] for r in streams.transaction_stream_app(spark, small_folder).collect()}
+    valid = inputs.valid(spark, small_folder)
+    latest = latest_versions(valid)
+    store = inputs.store(spark, small_folder)
+    assert counts == {
+        "landed": dec.once_per_message(valid).count(),
+        "quarantine": dec.once_per_message(dec.quarantine_rows(inputs.decoded(spark, small_folder))).count(),
+        "transactions": store.select("transaction_id").unionByName(latest.select("transaction_id")).distinct().count(),
+        "sales_per_category": sales.sales_per_category(valid).count(),
+        "sales_per_day": sales.sales_per_day(valid).count(),
+        "sales_per_month": sales.sales_per_month(valid).count(),
+        "search_index": latest.count(),
+    }

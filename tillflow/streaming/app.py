@@ -53,11 +53,7 @@ def start_outputs(spark: SparkSession, layout: Layout, trigger: dict, console: b
 
     queries = [
         jobs.maintain_transactions(rows(), t["transactions"], layout.checkpoint("transactions"), trigger),
-        jobs.maintain_sales_per_category(
-            rows(), t["sales_per_category_daily"], t["sales_per_category"], layout.checkpoint("sales_per_category"), trigger
-        ),
-        jobs.maintain_sales_per_day(rows(), t["sales_per_day"], layout.checkpoint("sales_per_day"), trigger),
-        jobs.maintain_sales_per_month(rows(), t["sales_per_month"], layout.checkpoint("sales_per_month"), trigger),
+        jobs.maintain_sales_tables(rows(), t["sales_per_category_daily"], t, layout.checkpoint("sales_tables"), trigger),
         jobs.maintain_index(rows(), t["search_index"], layout.checkpoint("search_index"), trigger),
         jobs.alert_failed(rows(), layout.alerts, layout.checkpoint("failed_transactions"), trigger),
     ]

@@ -21,7 +21,7 @@ from tillflow.operators import decode as dec
 from tillflow.operators.decode import DECODED_MESSAGES_SQL, TRANSACTION_COLUMNS_SQL
 from tillflow.operators import exports
 from tillflow.operators.latest import ARRIVAL, latest_versions
-from tillflow.operators.sales import cumulate_by_category, sale_time
+from tillflow.operators.sales import cumulate_by_category, day_totals_from_daily, month_totals_from_daily, sale_time
 from tillflow.schema import COLUMNS, DECODED_SCHEMA, SEARCH_INDEX, TABLES, TRANSACTION_SCHEMA
 from tillflow.sinks import batches, keyed_table
 from tillflow.sources.topic import spread_small
@@ -193,6 +193,44 @@ def maintain_sales_per_category(rows: DataFrame, daily_table: str, table: str, c
     return _start(sums, "sales_per_category", checkpoint, trigger, handle, mode="update")
 
 
+def maintain_sales_tables(
+    rows: DataFrame, daily_table: str, tables: dict[str, str], checkpoint: str, trigger: dict
+) -> StreamingQuery:
+    """Keep all three sales tables from one stateful query.
+
+    The stream holds one sum per (sale day, category). Each batch upserts
+    the changed (day, category) sums into the daily table, then recomputes
+    from that small table the totals of the days and months the batch
+    touched, and rebuilds the cumulative category table. One read of the
+    landed rows and one state store serve all three tables; late messages
+    revise their day, month and every later day of their category.
+    """
+    sums = rows.groupBy(F.to_date(sale_time()).alias("transaction_date"), F.col("product_category").alias("category")).agg(
+        sum_cents("total_amount").alias("_cents")
+    )
+    writer = f"sales_tables:{checkpoint}"
+
+    def handle(batch: DataFrame, batch_id: int) -> None:
+        spark = batch.sparkSession
+        changed = batch.select("transaction_date", "category", F.col("_cents").cast("double").alias("total_sales"))
+        keyed_table.upsert(spark, daily_table, changed, writer, batch_id)
+        daily = keyed_table.read(spark, daily_table)
+        days = changed.select("transaction_date").distinct()
+        day_totals = day_totals_from_daily(daily.join(days, "transaction_date", "left_semi"))
+        keyed_table.upsert(spark, tables["sales_per_day"], day_totals, writer, batch_id)
+        months = days.select(F.month("transaction_date").alias("month"), F.year("transaction_date").alias("year")).distinct()
+        in_months = daily.join(
+            months,
+            (F.month(daily["transaction_date"]) == months["month"]) & (F.year(daily["transaction_date"]) == months["year"]),
+            "left_semi",
+        )
+        keyed_table.upsert(spark, tables["sales_per_month"], month_totals_from_daily(in_months), writer, batch_id)
+        if not keyed_table.already_applied(spark, tables["sales_per_category"], writer, batch_id):
+            keyed_table.replace(spark, tables["sales_per_category"], cumulate_by_category(daily), writer, batch_id)
+
+    return _start(sums, "sales_tables", checkpoint, trigger, handle, mode="update")
+
+
 def alert_failed(rows: DataFrame, out: str, checkpoint: str, trigger: dict) -> StreamingQuery:
     """Append one alert per message whose payment failed; never retracted."""
     alerts = rows.where(F.col("payment_status") == "failed").select("partition", "offset", *COLUMNS)
