@@ -179,6 +179,27 @@ def month_over_month(monthly: DataFrame) -> DataFrame:
     return out.select("year", "month", "total_sales", "previous_sales", change.alias("change"))
 
 
+def hourly_category_heatmap(latest: DataFrame) -> DataFrame:
+    """When each category sells: distinct transactions and sales per
+    category and UTC hour of day of the transaction time."""
+    dated = latest.where(F.col("transaction_date").isNotNull())
+    return dated.groupBy(
+        F.col("product_category").alias("category"), F.hour("transaction_date").alias("hour")
+    ).agg(F.count("*").alias("transactions"), money_sum("total_amount").alias("total_sales"))
+
+
+def stale_pending_payments(latest: DataFrame, as_of: F.Column, hours: int = 24) -> DataFrame:
+    """Transactions whose latest version is still pending ``hours`` or more
+    after the sale, as of ``as_of`` (for example the newest message time):
+    the payments to follow up."""
+    sold = F.coalesce(F.col("transaction_date"), F.col("message_time"))
+    age = (F.unix_micros(as_of) - F.unix_micros(sold)) / F.lit(3_600_000_000)
+    pending = latest.where(F.col("payment_status") == "pending").select(
+        "transaction_id", "customer_id", "total_amount", sold.alias("sale_time"), age.alias("pending_hours")
+    )
+    return pending.where(F.col("pending_hours") >= hours)
+
+
 def preview_transactions(latest: DataFrame, n: int = 10) -> DataFrame:
     """The n stored transactions with the smallest ids."""
     return latest.select(*COLUMNS).orderBy("transaction_id").limit(n)
@@ -291,3 +312,19 @@ FROM monthly c LEFT JOIN monthly p ON p.year * 12 + p.month + 1 = c.year * 12 +
 PREVIEW_TRANSACTIONS_SQL = DECODED_MESSAGES_SQL + f"""
 SELECT {TRANSACTION_COLUMNS_SQL} FROM latest ORDER BY transaction_id LIMIT 10
 """
+
+HOURLY_CATEGORY_HEATMAP_SQL = DECODED_MESSAGES_SQL + f"""
+SELECT product_category AS category, CAST(hour(transaction_date) AS INTEGER) AS hour, count(*) AS transactions,
+  CAST(sum({_CENTS}) AS DOUBLE) AS total_sales
+FROM latest WHERE transaction_date IS NOT NULL GROUP BY 1, 2
+"""
+
+STALE_PENDING_PAYMENTS_SQL = DECODED_MESSAGES_SQL + """
+, aged AS (
+  SELECT transaction_id, customer_id, total_amount, coalesce(transaction_date, message_time) AS sale_time,
+    (epoch_us((SELECT max("timestamp") FROM tx_messages)) - epoch_us(coalesce(transaction_date, message_time)))
+      / 3600000000 AS pending_hours
+  FROM latest WHERE payment_status = 'pending'
+)
+SELECT * FROM aged WHERE pending_hours >= 24
+"""

@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from tillflow.operators import reports as ops
 from tillflow.operators import sales
@@ -77,3 +78,15 @@ def month_over_month(spark: SparkSession, folder: str) -> DataFrame:
 def preview_transactions(spark: SparkSession, folder: str) -> DataFrame:
     """The ten stored transactions with the smallest ids."""
     return ops.preview_transactions(inputs.latest(spark, folder))
+
+
+def hourly_category_heatmap(spark: SparkSession, folder: str) -> DataFrame:
+    """Distinct transactions and sales per category and hour of day."""
+    return ops.hourly_category_heatmap(inputs.latest(spark, folder))
+
+
+def stale_pending_payments(spark: SparkSession, folder: str) -> DataFrame:
+    """Transactions still pending a day or more after their sale, as of the newest message."""
+    messages = inputs.messages(spark, folder)
+    as_of = messages.select(F.max("timestamp")).scalar()
+    return ops.stale_pending_payments(inputs.latest(spark, folder), as_of)

@@ -46,7 +46,9 @@ def append_new(spark: SparkSession, path: str, rows: DataFrame, batch_id: int) -
     target = batch_dir(path, batch_id)
     if files.exists(spark, target):
         return False
-    rows = rows.dropDuplicates(["partition", "offset"])
+    # Landed copies of a position are exact, so a distinct over the rows
+    # keeps one per (partition, offset) as a hash aggregate.
+    rows = rows.distinct()
     ranges = [
         r.asDict()
         for r in rows.groupBy("partition").agg(F.min("offset").alias("lo"), F.max("offset").alias("hi")).collect()
