@@ -177,3 +177,30 @@ def test_app_counts_equal_batch(spark, small_folder):
         "sales_per_month": sales.sales_per_month(valid).count(),
         "search_index": latest.count(),
     }
+
+
+def test_running_totals_stream_continues_across_batches(spark, small_folder, drained, scratch):
+    from tillflow.operators.sales import running_totals
+    from tillflow.streaming.changelog import emit_running_totals
+
+    out = f"{scratch}/changelog"
+    stream = jobs.landed_stream(spark, drained.landed, max_files_per_trigger=1)
+    emit_running_totals(stream, out, f"{scratch}/_cp", {"availableNow": True}).awaitTermination()
+    got = {(r["partition"], r["offset"]): r for r in spark.read.parquet(out).collect()}
+    landed = batches.read_all(spark, drained.landed, jobs.LANDED_SCHEMA)
+    assert len(got) == landed.count()
+    # Each category's final total, emitted with its last message, equals its
+    # all-time total whatever the split.
+    expected_last = {r["category"]: r["total_sales"] for r in sales.category_totals(inputs.valid(spark, small_folder)).collect()}
+    emitted = {}
+    for r in got.values():
+        emitted.setdefault(r["category"], []).append(r["total_sales"])
+    assert emitted.keys() == expected_last.keys()
+    assert all(any(abs(x - expected_last[c]) < 1e-6 for x in v) for c, v in emitted.items())
+    # With the whole input in one batch it is the batch changelog.
+    one = f"{scratch}/changelog_one"
+    emit_running_totals(jobs.landed_stream(spark, drained.landed), one, f"{scratch}/_cp1", {"availableNow": True}).awaitTermination()
+    single = {(r["partition"], r["offset"]): r["total_sales"] for r in spark.read.parquet(one).collect()}
+    batch = {(r["partition"], r["offset"]): r["total_sales"] for r in running_totals(landed).collect()}
+    assert single.keys() == batch.keys()
+    assert all(abs(single[k] - batch[k]) < 1e-6 for k in batch)
