@@ -77,3 +77,19 @@ def test_store_changelog_kinds(spark, mid_folder):
     assert kinds <= {"insert", "update", "unchanged", "kept"}
     assert all((r["change"] == "update") == bool(r["changed_columns"]) for r in rows)
     assert all(set(r["changed_columns"]) <= set(COLUMNS[1:]) for r in rows)
+
+
+def test_bulk_export_round_trip(spark, mid_folder, scratch):
+    from tillflow.operators.latest import latest_versions
+    from tillflow.sinks.search import write_bulk
+
+    index = exports.index_content(latest_versions(inputs.valid(spark, mid_folder)))
+    write_bulk(index, f"{scratch}/bulk")
+    lines = [r["value"] for r in spark.read.text(f"{scratch}/bulk").collect()]
+    assert len(lines) == 2 * index.count()
+    pairs = {}
+    for i in range(0, len(lines), 2):
+        action = json.loads(lines[i])["index"]
+        assert action["_index"] == "transactions"
+        pairs[action["_id"]] = lines[i + 1]
+    assert pairs == {r["id"]: r["document"] for r in index.collect()}

@@ -23,7 +23,7 @@ from tillflow.operators import exports
 from tillflow.operators.latest import ARRIVAL, latest_versions
 from tillflow.operators.sales import cumulate_by_category, day_totals_from_daily, month_totals_from_daily, sale_time
 from tillflow.schema import COLUMNS, DECODED_SCHEMA, SEARCH_INDEX, TABLES, TRANSACTION_SCHEMA
-from tillflow.sinks import batches, keyed_table
+from tillflow.sinks import batches, keyed_table, search
 from tillflow.sources.topic import spread_small
 
 LANDED_SCHEMA = T.StructType(DECODED_SCHEMA.fields + [T.StructField("ingest_time", T.TimestampType())])
@@ -130,14 +130,25 @@ def maintain_transactions(rows: DataFrame, table: str, checkpoint: str, trigger:
     return _start(rows, "transactions_table", checkpoint, trigger, handle)
 
 
-def maintain_index(rows: DataFrame, index_table: str, checkpoint: str, trigger: dict, index: str = SEARCH_INDEX) -> StreamingQuery:
+def maintain_index(
+    rows: DataFrame,
+    index_table: str,
+    checkpoint: str,
+    trigger: dict,
+    index: str = SEARCH_INDEX,
+    bulk_folder: str | None = None,
+) -> StreamingQuery:
     """Index each transaction's latest version as a search document by id;
-    a document replaces the stored one only if it arrived later."""
+    a document replaces the stored one only if it arrived later. With
+    ``bulk_folder``, each batch's documents are also flushed as a bulk
+    request body for a search server (``batch=<id>``, rewritten on replay)."""
     writer = f"index:{checkpoint}"
 
     def handle(batch: DataFrame, batch_id: int) -> None:
         docs = exports.index_content(latest_versions(batch), index, keep=tuple(ARRIVAL))
         keyed_table.merge(batch.sparkSession, index_table, docs, writer, batch_id)
+        if bulk_folder:
+            search.write_bulk(docs, f"{bulk_folder}/batch={batch_id}")
 
     return _start(rows, "index_documents", checkpoint, trigger, handle)
 
