@@ -204,3 +204,22 @@ def test_running_totals_stream_continues_across_batches(spark, small_folder, dra
     batch = {(r["partition"], r["offset"]): r["total_sales"] for r in running_totals(landed).collect()}
     assert single.keys() == batch.keys()
     assert all(abs(single[k] - batch[k]) < 1e-6 for k in batch)
+
+
+def test_sliding_and_distinct_customers_streams_equal_batch(spark, small_folder, drained, scratch):
+    from tillflow.operators import behaviour
+
+    keyed_table.ensure_table(spark, f"{scratch}/sliding", jobs.SLIDING_SCHEMA, ["window_start"])
+    jobs.maintain_sliding_volume(
+        jobs.landed_stream(spark, drained.landed, max_files_per_trigger=1), f"{scratch}/sliding", f"{scratch}/_cp_s", {"availableNow": True}
+    ).awaitTermination()
+    valid = inputs.valid(spark, small_folder)
+    cols = ["window_start", "window_end", "transactions", "total_sales"]
+    assert rows(keyed_table.read(spark, f"{scratch}/sliding"), cols) == rows(behaviour.sliding_volume(valid), cols)
+
+    keyed_table.ensure_table(spark, f"{scratch}/customers", jobs.DISTINCT_CUSTOMERS_SCHEMA, ["transaction_date"])
+    jobs.maintain_distinct_customers(
+        jobs.landed_stream(spark, drained.landed, max_files_per_trigger=1), f"{scratch}/customers", f"{scratch}/_cp_c", {"availableNow": True}
+    ).awaitTermination()
+    cols = ["transaction_date", "customers", "messages"]
+    assert rows(keyed_table.read(spark, f"{scratch}/customers"), cols) == rows(behaviour.approx_distinct_customers_per_day(valid), cols)

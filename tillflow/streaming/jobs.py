@@ -242,6 +242,64 @@ def maintain_sales_tables(
     return _start(sums, "sales_tables", checkpoint, trigger, handle, mode="update")
 
 
+SLIDING_SCHEMA = T.StructType(
+    [
+        T.StructField("window_start", T.TimestampType()),
+        T.StructField("window_end", T.TimestampType()),
+        T.StructField("transactions", T.LongType()),
+        T.StructField("total_sales", T.DoubleType()),
+    ]
+)
+DISTINCT_CUSTOMERS_SCHEMA = T.StructType(
+    [
+        T.StructField("transaction_date", T.DateType()),
+        T.StructField("customers", T.LongType()),
+        T.StructField("messages", T.LongType()),
+    ]
+)
+
+
+def maintain_sliding_volume(
+    rows: DataFrame, table: str, checkpoint: str, trigger: dict, size: str = "1 hour", slide: str = "15 minutes"
+) -> StreamingQuery:
+    """Keep transactions and sales per sliding window of the sale time. The
+    state holds one row per window; a late sale revises its windows."""
+    sums = rows.groupBy(F.window(sale_time(), size, slide).alias("w")).agg(
+        F.count("*").alias("transactions"), sum_cents("total_amount").alias("_cents")
+    )
+    writer = f"sliding_volume:{checkpoint}"
+
+    def handle(batch: DataFrame, batch_id: int) -> None:
+        changed = batch.select(
+            F.col("w.start").alias("window_start"),
+            F.col("w.end").alias("window_end"),
+            "transactions",
+            F.col("_cents").cast("double").alias("total_sales"),
+        )
+        keyed_table.upsert(batch.sparkSession, table, changed, writer, batch_id)
+
+    return _start(sums, "sliding_volume", checkpoint, trigger, handle, mode="update")
+
+
+def maintain_distinct_customers(rows: DataFrame, table: str, checkpoint: str, trigger: dict) -> StreamingQuery:
+    """Keep approximate distinct customers per sale day. The state is one
+    mergeable sketch per day, a few kilobytes however many customers."""
+    sketches = rows.groupBy(F.to_date(sale_time()).alias("transaction_date")).agg(
+        F.hll_sketch_agg("customer_id", 12).alias("_sketch"), F.count("*").alias("messages")
+    )
+    writer = f"distinct_customers:{checkpoint}"
+
+    def handle(batch: DataFrame, batch_id: int) -> None:
+        changed = batch.select(
+            "transaction_date",
+            F.coalesce(F.hll_sketch_estimate("_sketch"), F.lit(0)).alias("customers"),
+            "messages",
+        )
+        keyed_table.upsert(batch.sparkSession, table, changed, writer, batch_id)
+
+    return _start(sketches, "distinct_customers", checkpoint, trigger, handle, mode="update")
+
+
 def alert_failed(rows: DataFrame, out: str, checkpoint: str, trigger: dict) -> StreamingQuery:
     """Append one alert per message whose payment failed; never retracted."""
     alerts = rows.where(F.col("payment_status") == "failed").select("partition", "offset", *COLUMNS)
