@@ -86,7 +86,8 @@ def land(messages: DataFrame, landed: str, quarantine: str, checkpoint: str, tri
 
     def handle(batch: DataFrame, batch_id: int) -> None:
         spark = batch.sparkSession
-        decoded = dec.decode(spread_small(batch)).persist()
+        # Cache only what the two outputs read, not the parsed field maps.
+        decoded = dec.decode(spread_small(batch)).drop("_fields", "key").persist()
         try:
             valid = dec.valid_rows(decoded).withColumn("ingest_time", F.col("message_time"))
             batches.append_new(spark, landed, valid, batch_id)
