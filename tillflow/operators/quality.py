@@ -15,6 +15,7 @@ from tillflow.functions import codec
 from tillflow.functions.money import cents
 from tillflow.operators.decode import DECODED_MESSAGES_SQL, WIRE_LIST_SQL, once_per_message
 from tillflow.operators.latest import ARRIVAL
+from tillflow.operators.prefix import MICROS, block_of
 from tillflow.operators.reports import share_of_all
 from tillflow.schema import COLUMNS, STRING_COLUMNS, WIRE_NAMES
 
@@ -32,16 +33,15 @@ def decode_error_summary(quarantine: DataFrame) -> DataFrame:
 def resent_copies(decoded_valid: DataFrame) -> DataFrame:
     """Bodies delivered more than once at different offsets.
 
-    ``decoded_valid`` holds the valid messages with their ``value``. The rows
-    are shuffled once, by (transaction_id, value): exact landed copies of a
-    message fall in the same task, so removing them and counting the copies
-    need no second shuffle.
+    ``decoded_valid`` holds the valid messages with their ``value``. Exact
+    landed copies are removed first (a distinct keyed by the whole row, so
+    it spreads over all tasks); the copies of one body are then counted by
+    a grouped aggregation that combines map-side, so even one body sent a
+    billion times is summed in every task before the shuffle.
     """
-    rows = decoded_valid.select("transaction_id", "value", "partition", "offset", "timestamp", "total_amount")
-    rows = rows.repartition("transaction_id", "value")
-    positions = rows.groupBy("transaction_id", "value", "partition", "offset").agg(
-        F.min("timestamp").alias("timestamp"), F.max("total_amount").alias("total_amount")
-    )
+    positions = decoded_valid.select(
+        "transaction_id", "value", "partition", "offset", "timestamp", "total_amount"
+    ).distinct()
     groups = positions.groupBy("transaction_id", "value").agg(
         F.count("*").alias("copies"),
         F.min("timestamp").alias("first_time"),
@@ -60,31 +60,57 @@ def resent_copies(decoded_valid: DataFrame) -> DataFrame:
 
 def transaction_versions(valid: DataFrame) -> DataFrame:
     """Transactions sent in more than one version, with the first and last
-    payment status in arrival order."""
+    payment status in arrival order.
+
+    Three aggregation steps, each combining map-side: distinct messages,
+    then per (id, version), then per id; an id resent many times never sits
+    in one task.
+    """
     version = F.struct(*[F.col(c) for c in COLUMNS])
     order = F.struct(*[F.col(c) for c in ARRIVAL])
-    rows = valid.select("transaction_id", "partition", "offset", version.alias("_v"), order.alias("_o"))
-    rows = once_per_message(rows.repartition("transaction_id"))
-    per_id = rows.groupBy("transaction_id").agg(
-        F.count_distinct("_v").alias("versions"),
-        F.count("*").alias("messages"),
-        F.min_by(F.col("_v.payment_status"), F.col("_o")).alias("first_status"),
-        F.max_by(F.col("_v.payment_status"), F.col("_o")).alias("last_status"),
+    rows = valid.select("transaction_id", "partition", "offset", version.alias("_v"), order.alias("_o")).distinct()
+    per_version = rows.groupBy("transaction_id", "_v").agg(
+        F.count("*").alias("_n"), F.min("_o").alias("_first"), F.max("_o").alias("_last")
+    )
+    per_id = per_version.groupBy("transaction_id").agg(
+        F.count("*").alias("versions"),
+        F.sum("_n").cast("bigint").alias("messages"),
+        F.min_by(F.col("_v.payment_status"), F.col("_first")).alias("first_status"),
+        F.max_by(F.col("_v.payment_status"), F.col("_last")).alias("last_status"),
     )
     return per_id.where(F.col("versions") >= 2)
 
 
-def payment_status_transitions(valid: DataFrame) -> DataFrame:
+def payment_status_transitions(valid: DataFrame, block: str = "day") -> DataFrame:
     """How payment status changes between successive messages of one id.
-    Landed copies sit next to each other in arrival order with equal status,
-    so they add no transition and need no removal."""
-    w = Window.partitionBy("transaction_id").orderBy(*ARRIVAL)
-    prev = F.lag("payment_status").over(w)
-    first = F.row_number().over(w) == 1
-    steps = valid.select(
-        prev.alias("from_status"), F.col("payment_status").alias("to_status"), first.alias("_first")
+
+    Successive pairs are found within (id, time block); a small table of
+    one row per (id, block) with its first and last status adds the pairs
+    that cross from one block into the next, so an id with a huge number of
+    messages is still split by time.
+    """
+    rows = valid.select(
+        "transaction_id", "partition", "offset", "message_time", "payment_status",
+        block_of("message_time", MICROS[block]).alias("_b"),
+    ).distinct()
+    in_block = Window.partitionBy("transaction_id", "_b").orderBy(*ARRIVAL)
+    inner = rows.select(
+        F.lag("payment_status").over(in_block).alias("from_status"),
+        F.col("payment_status").alias("to_status"),
+        (F.row_number().over(in_block) > 1).alias("_pair"),
+    ).where("_pair")
+    order = F.struct(*[F.col(c) for c in ARRIVAL])
+    blocks = rows.groupBy("transaction_id", "_b").agg(
+        F.min_by("payment_status", order).alias("_first"), F.max_by("payment_status", order).alias("_last")
     )
-    changed = steps.where(~F.col("_first") & ~F.col("from_status").eqNullSafe(F.col("to_status")))
+    by_block = Window.partitionBy("transaction_id").orderBy("_b")
+    crossing = blocks.select(
+        F.lag("_last").over(by_block).alias("from_status"),
+        F.col("_first").alias("to_status"),
+        (F.row_number().over(by_block) > 1).alias("_pair"),
+    ).where("_pair")
+    pairs = inner.unionByName(crossing)
+    changed = pairs.where(~F.col("from_status").eqNullSafe(F.col("to_status")))
     return changed.groupBy("from_status", "to_status").agg(F.count("*").alias("transitions"))
 
 
