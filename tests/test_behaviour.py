@@ -145,3 +145,15 @@ def test_sessions_brute_force(spark, gap):
             prev = t
         want[(cust, start)] = (n, 2.5 * n)
     assert got == want
+
+
+def test_previous_value_matches_brute_force(spark):
+    from tillflow.operators.prefix import previous_value
+
+    rng = random.Random(11)
+    data = [(rng.choice(["hot", "hot", "hot", "a", None]), T0 + dt.timedelta(minutes=rng.randrange(0, 5000)), i, rng.randrange(100)) for i in range(400)]
+    df = spark.createDataFrame(data, "k string, t timestamp, seq int, v int")
+    got = {r["seq"]: r["p"] for r in previous_value(df, ["k"], ["t", "seq"], "v", "p", MICROS["hour"]).collect()}
+    for key, t, seq, _ in data:
+        earlier = [(t2, s2, v2) for k2, t2, s2, v2 in data if k2 == key and (t2, s2) < (t, seq)]
+        assert got[seq] == (max(earlier)[2] if earlier else None)

@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 
 from tillflow.operators.decode import TRANSACTION_COLUMNS_SQL, decode, decoded_messages_sql, valid_rows
 from tillflow.operators.latest import latest_versions
+from tillflow.operators.prefix import previous_value
 from tillflow.schema import COLUMNS
 
 # Position tables have one row per consumer group and topic partition; above
@@ -85,11 +86,15 @@ def replay_after_restart(store: DataFrame, messages: DataFrame, commits: DataFra
 
 
 def offset_resets(commits: DataFrame) -> DataFrame:
-    """Commits that moved a group back to an earlier offset."""
+    """Commits that moved a group back to an earlier offset.
+
+    Each commit is compared with the one before it in (commit_time,
+    committed_offset) order within its group and partition, per day of
+    commits, so one busy partition's commit log is split by time.
+    """
     distinct = commits.select("group_id", "partition", "commit_time", "committed_offset", "topic", "metadata").distinct()
-    w = Window.partitionBy("group_id", "partition").orderBy("commit_time", "committed_offset")
-    prev = distinct.select(
-        "group_id", "partition", "commit_time", "committed_offset", F.lag("committed_offset").over(w).alias("previous_offset")
+    prev = previous_value(
+        distinct, ["group_id", "partition"], ["commit_time", "committed_offset"], "committed_offset", "previous_offset"
     )
     return prev.where(F.col("committed_offset") < F.col("previous_offset")).select(
         "group_id",

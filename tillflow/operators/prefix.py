@@ -52,3 +52,31 @@ def running_sum(
     joined = x.join(offsets, cond, "inner").drop(*renamed.values(), "_oblk")
     total = F.col("_local") + F.coalesce(F.col("_before"), F.lit(0))
     return joined.withColumn(out, total).drop(blk, "_val", "_local", "_before")
+
+
+def previous_value(
+    df: DataFrame, keys: list[str], order: list[str], value: str, out: str, block_micros: int = MICROS["day"]
+) -> DataFrame:
+    """Add ``out``: ``value`` of the key's previous row in ``order`` (null
+    for its first row). ``order[0]`` must be a timestamp column.
+
+    Rows are compared within (key, time block); each block's first row
+    takes the last value of the key's previous non-empty block from a table
+    of one row per (key, block). No task holds more than one key's block.
+    """
+    x = df.withColumn("_blk", block_of(order[0], block_micros))
+    in_block = Window.partitionBy(*keys, "_blk").orderBy(*order)
+    x = x.withColumn("_prev_in", F.lag(value).over(in_block)).withColumn("_first", F.row_number().over(in_block) == 1)
+    position = F.struct(*[F.col(c) for c in order])
+    blocks = x.groupBy(*keys, "_blk").agg(F.max_by(value, position).alias("_last"))
+    by_block = Window.partitionBy(*keys).orderBy("_blk")
+    renamed = {k: f"_key{i}" for i, k in enumerate(keys)}
+    blocks = blocks.select(
+        *[F.col(k).alias(renamed[k]) for k in keys],
+        F.col("_blk").alias("_oblk"),
+        F.lag("_last").over(by_block).alias("_prev_block"),
+    )
+    cond = [F.col(k).eqNullSafe(F.col(renamed[k])) for k in keys] + [F.col("_blk").eqNullSafe(F.col("_oblk"))]
+    joined = x.join(blocks, cond, "inner").drop(*renamed.values(), "_oblk")
+    prev = F.when(F.col("_first"), F.col("_prev_block")).otherwise(F.col("_prev_in"))
+    return joined.withColumn(out, prev).drop("_blk", "_prev_in", "_first", "_prev_block")
