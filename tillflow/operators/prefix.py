@@ -80,3 +80,42 @@ def previous_value(
     joined = x.join(blocks, cond, "inner").drop(*renamed.values(), "_oblk")
     prev = F.when(F.col("_first"), F.col("_prev_block")).otherwise(F.col("_prev_in"))
     return joined.withColumn(out, prev).drop("_blk", "_prev_in", "_first", "_prev_block")
+
+
+def sessionize(
+    df: DataFrame, keys: list[str], order: list[str], gap_micros: int, out: str, block_micros: int = MICROS["day"]
+) -> DataFrame:
+    """Add ``out``: the start (epoch microseconds) of the row's session, a
+    maximal run of the key's rows in ``order`` with gaps below
+    ``gap_micros``. ``order[0]`` must be a timestamp column.
+
+    Each (key, time block) marks the session starts it can see; a table of
+    one row per (key, block) settles whether a block's first row opens a
+    session and which start carries into it, since a session may span many
+    blocks. No task holds more than one key's block.
+    """
+    x = df.withColumn("_b", block_of(order[0], block_micros)).withColumn("_us", F.unix_micros(F.col(order[0])))
+    in_block = Window.partitionBy(*keys, "_b").orderBy(*order)
+    upto = in_block.rowsBetween(Window.unboundedPreceding, Window.currentRow)
+    x = x.withColumn("_inner", F.when(F.col("_us") - F.lag("_us").over(in_block) >= gap_micros, F.col("_us")))
+    x = x.withColumn("_inner_upto", F.max("_inner").over(upto))
+    blocks = x.groupBy(*keys, "_b").agg(
+        F.min("_us").alias("_first"), F.max("_us").alias("_last"), F.max("_inner").alias("_last_inner")
+    )
+    by_block = Window.partitionBy(*keys).orderBy("_b")
+    prev_last = F.lag("_last").over(by_block)
+    blocks = blocks.withColumn("_opens", prev_last.isNull() | (F.col("_first") - prev_last >= gap_micros))
+    blocks = blocks.withColumn("_start_in_block", F.coalesce("_last_inner", F.when(F.col("_opens"), F.col("_first"))))
+    renamed = {k: f"_key{i}" for i, k in enumerate(keys)}
+    blocks = blocks.select(
+        *[F.col(k).alias(renamed[k]) for k in keys],
+        F.col("_b").alias("_ob"),
+        F.when(F.col("_opens"), F.col("_first")).alias("_open_start"),
+        F.last("_start_in_block", ignorenulls=True)
+        .over(by_block.rowsBetween(Window.unboundedPreceding, -1))
+        .alias("_carried"),
+    )
+    cond = [F.col(k).eqNullSafe(F.col(renamed[k])) for k in keys] + [F.col("_b").eqNullSafe(F.col("_ob"))]
+    joined = x.join(blocks, cond, "inner").drop(*renamed.values(), "_ob")
+    start = F.coalesce("_inner_upto", "_open_start", "_carried")
+    return joined.withColumn(out, start).drop("_b", "_us", "_inner", "_inner_upto", "_open_start", "_carried")
