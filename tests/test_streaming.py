@@ -139,24 +139,20 @@ def test_merge_on_read_and_compaction(spark, scratch):
     path = f"{scratch}/kv"
     schema = spark.createDataFrame([], "k string, t long, x int").schema
     keyed_table.ensure_table(spark, path, schema, ["k"], order=["t"])
-    expected = {}
+    winner = {}  # key -> (t, batch, x): greatest t wins, then the later batch
     for batch in range(7):
-        rows = [(f"k{i % 5}", (batch * 7 + i) % 4, batch * 10 + i) for i in range(6)]
-        for k, t, x in rows:
-            if k not in expected or (t, batch) >= expected[k][:2]:
-                expected[k] = (t, batch, x)
-        # Within one batch each key appears once; the greatest t wins, then the later batch.
-        seen = {}
-        for k, t, x in rows:
-            seen[k] = max(seen.get(k, (t, x)), (t, x))
-        batch_rows = [(k, t, x) for k, (t, x) in seen.items()]
-        expected = {k: v for k, v in expected.items()}
-        for k, t, x in batch_rows:
-            prev = expected.get(k)
-            expected[k] = (t, batch, x) if prev is None or (t, batch) >= prev[:2] else prev
+        rows = {}
+        for i in range(6):
+            key, t, x = f"k{i % 5}", (batch * 7 + i) % 4, batch * 10 + i
+            if key not in rows or (t, x) > rows[key]:
+                rows[key] = (t, x)
+        for key, (t, x) in rows.items():
+            if key not in winner or (t, batch) >= winner[key][:2]:
+                winner[key] = (t, batch, x)
+        batch_rows = [(k, t, x) for k, (t, x) in rows.items()]
         keyed_table.merge(spark, path, spark.createDataFrame(batch_rows, schema), "w", batch, compact_every=3)
     got = {r["k"]: (r["t"], r["x"]) for r in keyed_table.read(spark, path).collect()}
-    assert got == {k: (t, x) for k, (t, _, x) in expected.items()}
+    assert got == {k: (t, x) for k, (t, _, x) in winner.items()}
     kinds = [keyed_table._commit(spark, path, v)["kind"] for v in keyed_table._versions(spark, path)]
     assert kinds.count("snapshot") >= 2
 
