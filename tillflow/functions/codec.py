@@ -67,17 +67,6 @@ def has_field(fields: Column, wire_name: str) -> Column:
     return F.map_contains_key(fields, F.lit(wire_name))
 
 
-def parse_number(text: Column) -> Column:
-    """A finite double from number text; null when unparseable."""
-    d = text.try_cast("double")
-    return F.when(~F.isnan(d) & (F.abs(d) != F.lit(float("inf"))), d)
-
-
-def parse_quantity(text: Column) -> Column:
-    """An int from number text, truncated toward zero; null when unparseable."""
-    return parse_number(text).try_cast("int")
-
-
 def epoch_form(text: Column) -> Column:
     return text.rlike(EPOCH_DIGITS)
 
@@ -94,61 +83,6 @@ def parse_time(text: Column) -> Column:
     return F.date_trunc("millisecond", parsed).cast("timestamp")
 
 
-def rejection_reason(value: Column, text: Column, fields: Column) -> Column:
-    """Why a body is rejected, or null when it decodes (or is the literal null)."""
-    wire = F.array(*[F.lit(n) for n in WIRE_NAMES])
-    price, qty, total = (field(fields, n) for n in ("productPrice", "productQuantity", "totalAmount"))
-    bad_number = (
-        (price.isNotNull() & parse_number(price).isNull())
-        | (qty.isNotNull() & parse_quantity(qty).isNull())
-        | (total.isNotNull() & parse_number(total).isNull())
-    )
-    when_time = field(fields, "transactionDate")
-    non_object = (
-        F.when(F.trim(text) == "null", F.lit(None).cast("string"))
-        .when(F.json_array_length(text).isNotNull() | text.rlike(JSON_SCALAR), "not_object")
-        .otherwise("not_json")
-    )
-    return (
-        F.when(value.isNull(), "tombstone")
-        .when(F.length(value) == 0, "empty")
-        .when(~F.is_valid_utf8(text), "not_utf8")
-        .when(fields.isNull(), non_object)
-        .when(F.size(F.array_except(F.map_keys(fields), wire)) > 0, "unknown_field")
-        .when(field(fields, "transactionId").isNull(), "missing_id")
-        .when(field(fields, "productCategory").isNull(), "missing_category")
-        .when(bad_number, "bad_number")
-        .when(when_time.isNotNull() & parse_time(when_time).isNull(), "bad_time")
-    )
-
-
-def is_null_literal(value: Column, text: Column, fields: Column) -> Column:
-    """The body is the JSON literal null: skipped, neither valid nor rejected."""
-    return value.isNotNull() & fields.isNull() & (F.trim(text) == "null") & F.is_valid_utf8(text)
-
-
-def typed_fields(fields: Column) -> list[Column]:
-    """The 13 typed columns of a decoded body, in table order."""
-    def f(name: str) -> Column:
-        return field(fields, name)
-
-    return [
-        f("transactionId").alias("transaction_id"),
-        f("productId").alias("product_id"),
-        f("productName").alias("product_name"),
-        f("productCategory").alias("product_category"),
-        F.coalesce(parse_number(f("productPrice")), F.lit(0.0)).alias("product_price"),
-        F.coalesce(parse_quantity(f("productQuantity")), F.lit(0)).alias("product_quantity"),
-        f("productBrand").alias("product_brand"),
-        f("currency").alias("currency"),
-        f("customerId").alias("customer_id"),
-        parse_time(f("transactionDate")).alias("transaction_date"),
-        f("paymentMethod").alias("payment_method"),
-        f("paymentStatus").alias("payment_status"),
-        F.coalesce(parse_number(f("totalAmount")), F.lit(0.0)).alias("total_amount"),
-    ]
-
-
 def raw_parses(value: Column, fields: Column) -> list[Column]:
     """Every parse a body needs, each computed once: field texts, number and
     time parses, UTF-8 validity and whether unknown fields are present.
