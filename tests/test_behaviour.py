@@ -157,3 +157,23 @@ def test_previous_value_matches_brute_force(spark):
     for key, t, seq, _ in data:
         earlier = [(t2, s2, v2) for k2, t2, s2, v2 in data if k2 == key and (t2, s2) < (t, seq)]
         assert got[seq] == (max(earlier)[2] if earlier else None)
+
+
+def test_status_transitions_across_small_blocks(spark):
+    from tillflow.operators.quality import payment_status_transitions
+
+    rng = random.Random(5)
+    rows = []
+    for i in range(300):
+        tid = rng.choice(["hot", "hot", "hot", "t1", "t2"])
+        rows.append(("c", tid, rng.choice(["pending", "success", "failed", None]), rng.randrange(0, 600), 1.0))
+    df = decoded_rows(spark, rows)
+    got = {(r["from_status"], r["to_status"]): r["transitions"] for r in payment_status_transitions(df, block="minute").collect()}
+    want = {}
+    arrivals = sorted(
+        ((tid, T0 + dt.timedelta(minutes=m, seconds=1), i % 3, 1000 + i, status) for i, (_, tid, status, m, _) in enumerate(rows))
+    )
+    for a, b in zip(arrivals, arrivals[1:]):
+        if a[0] == b[0] and a[4] != b[4]:
+            want[(a[4], b[4])] = want.get((a[4], b[4]), 0) + 1
+    assert got == want
