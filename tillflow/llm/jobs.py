@@ -5,11 +5,15 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
+from tillflow.llm.credentials import scan_credentials
 from tillflow.llm.decontamination import find_passages
 from tillflow.llm.near_duplicates import near_duplicates
 from tillflow.llm.pseudonyms import pseudonymise
 from tillflow.llm.quality_rules import judge_quality
+from tillflow.llm.repeated_text import remove_repeats
 from tillflow.llm.source_mix import mix_sources
+from tillflow.llm.toxicity import score_toxicity
+from tillflow.llm.warc import archive_round_trip
 
 #: Names the session setting that holds the secret of the pseudonyms.
 PSEUDONYM_KEY = "spark.tillflow.pseudonymKey"
@@ -48,3 +52,23 @@ def pseudonymised_documents(spark: SparkSession, folder: str) -> DataFrame:
 def source_mix(spark: SparkSession, folder: str) -> DataFrame:
     """How often each document goes into a mix of sources weighing 1, 2, 3 in turn."""
     return mix_sources(table(spark, folder, "documents"))
+
+
+def repeated_passages(spark: SparkSession, folder: str) -> DataFrame:
+    """What is left of each document without 100-byte strings seen earlier."""
+    return remove_repeats(table(spark, folder, "documents"), length=100)
+
+
+def document_toxicity(spark: SparkSession, folder: str) -> DataFrame:
+    """Toxicity score of every document, learned from the labelled ones."""
+    return score_toxicity(table(spark, folder, "documents"), table(spark, folder, "labels"))
+
+
+def page_archives(spark: SparkSession, folder: str) -> DataFrame:
+    """All pages written as web archives and listed as read back."""
+    return archive_round_trip(table(spark, folder, "pages"))
+
+
+def document_credentials(spark: SparkSession, folder: str) -> DataFrame:
+    """Passwords, keys and other secrets in every document."""
+    return scan_credentials(table(spark, folder, "documents"))

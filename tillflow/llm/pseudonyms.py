@@ -162,14 +162,14 @@ def _day(value: Column, key: str, invert: bool) -> Column:
     return F.coalesce(F.call_function("date_format", permute_day(known, key, invert), layout), value)
 
 
-EMAIL = r"[A-Za-z0-9][A-Za-z0-9._%+-]*@[A-Za-z0-9-]+(?:\.[A-Za-z0-9-]+)+"
-CARD = r"\d(?:[ -]?\d){12,18}"
+EMAIL = r"(?<![A-Za-z0-9._%+-])[A-Za-z0-9][A-Za-z0-9._%+-]*+@[A-Za-z0-9-]++(?:\.[A-Za-z0-9-]++)+"
+CARD = r"(?:\d{13,19}|\d{4}[ -]\d{4}[ -]\d{4}[ -]\d{1,7}|\d{4}[ -]\d{6}[ -]\d{5})"
 DATE = r"(?:\d{4}-\d\d-\d\d|\d{4}/\d\d/\d\d|\d\d\.\d\d\.\d{4}|\d\d/\d\d/\d{4})"
 IP_ADDRESS = r"\d{1,3}(?:\.\d{1,3}){3}"
-PHONE = r"(?:\+\d{1,3}[ .-]?)?(?:\(\d{2,4}\)[ .-]?|\d{2,4}[ .-])\d{2,4}(?:[ .-]\d{2,4}){1,3}|\+\d{1,3}(?:[ .-]?\d{2,8}){1,5}"
+PHONE = r"(?:\+\d{1,3}[ .-]?)?(?:\(\d{2,4}\)[ .-]?|\d{2,4}[ .-])\d{2,4}(?:[ .-]\d{2,4}){1,3}|\+\d{1,3}(?:[ .-]?\d{2,4}){2,4}|\+\d{1,3}[ .-]?\d{2,5}[ .-]?\d{4,9}"
 
 #: All of them in one pass, none inside a longer word or number.
-PERSONAL = rf"{EMAIL}|(?<![\w@+.-])(?:(?:{CARD}|{DATE}|{IP_ADDRESS}|{PHONE})(?![\w@]|[.-]\d))"
+PERSONAL = rf"{EMAIL}|(?=[\d+(])(?<![\w@+.-])(?:(?:{CARD}|{DATE}|{IP_ADDRESS}|{PHONE})(?![\w@]|[./-]\d))"
 
 
 def pseudonym(value: Column, key: str, invert: bool = False) -> Column:
