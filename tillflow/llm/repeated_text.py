@@ -197,24 +197,23 @@ def repeated_spans(docs: DataFrame, length: int) -> DataFrame:
     smaller id or further ahead in the same one. Ranges may overlap."""
     texts = docs.select(F.col("doc_id").cast("long").alias("doc_id"), F.col("text").cast("binary").alias("text"))
     cut = _runs(length)
-    runs = saved(texts.mapInArrow(lambda b: _merged(cut(b)), "key long, content long, doc_id long, start long, n int, twice boolean"), "text-runs")
+    runs = texts.mapInArrow(lambda b: _merged(cut(b)), "key long, content long, doc_id long, start long, n int, twice boolean")
     place = F.struct("doc_id", "start")
-    contents = saved(
-        runs.groupBy("key", "content").agg(F.min(place).alias("first"), F.count("*").alias("copies"), F.first("n").alias("n")).filter(
-            "copies > 1"
-        ),
-        "copied-runs",
-    )
+    # Most hashes belong to one run only, which repeats nothing. Cutting the
+    # texts twice is cheaper than keeping the runs of the first time.
+    counted = runs.groupBy("key").agg(F.sum(F.when(F.col("twice"), 2).otherwise(1)).alias("uses"))
+    repeated = counted.filter("uses > 1").select(F.col("key").alias("_key"))
+    shared = saved(runs.join(repeated, F.col("key") == F.col("_key"), "left_semi"), "shared-runs")
+    contents = shared.groupBy("key", "content").agg(F.min(place).alias("first"), F.count("*").alias("copies"), F.first("n").alias("n"), F.max("twice").alias("twice"))
+    contents = saved(contents, "run-contents")
     # Whole runs seen before: every copy but the first goes.
-    told = contents.select(F.col("key").alias("_key"), F.col("content").alias("_content"), "first")
-    copied = runs.join(told, (F.col("key") == F.col("_key")) & (F.col("content") == F.col("_content")))
+    told = contents.filter("copies > 1").select(F.col("key").alias("_key"), F.col("content").alias("_content"), "first")
+    copied = shared.join(told, (F.col("key") == F.col("_key")) & (F.col("content") == F.col("_content")))
     whole = copied.filter(place != F.col("first")).select("doc_id", "start", (F.col("start") + F.col("n") + length - 1).alias("end"))
     # Different runs under one hash may share strings: their bytes are compared.
-    mixed = runs.groupBy("key").agg(F.min("content").alias("low"), F.max("content").alias("high"), F.max("twice").alias("twice"))
-    mixed = mixed.filter("low <> high or twice")
-    mixed = mixed.select(F.col("key").alias("_key"))
-    shared = runs.join(mixed, F.col("key") == F.col("_key"), "left_semi")
-    firsts = shared.groupBy("key", "content").agg(F.min(place).alias("first"), F.first("n").alias("n"))
+    mixed = contents.groupBy("key").agg(F.count("*").alias("contents"), F.max("twice").alias("twice"))
+    mixed = mixed.filter("contents > 1 or twice").select(F.col("key").alias("_key"))
+    firsts = contents.join(mixed, F.col("key") == F.col("_key"), "left_semi")
     wanted = firsts.select("key", F.col("first.doc_id").alias("_doc"), F.col("first.start").alias("start"), "n")
     by_doc = wanted.groupBy("_doc").agg(F.collect_list(F.struct("key", "start", "n")).alias("runs"))
     bytes_ = texts.join(by_doc, F.col("doc_id") == F.col("_doc")).select("doc_id", "text", F.explode("runs").alias("run"))
