@@ -5,8 +5,8 @@ pairs: each string belongs to the smallest hash of the shorter strings inside
 it, so equal strings belong to equal hashes, and neighbouring strings mostly
 share theirs. A document is cut in such runs of strings. Runs that are copied
 as a whole are settled by their digest. Where different runs share a hash,
-their suffixes are sorted together, one symbol per run and round, as the
-Burrows-Wheeler transform of the collection is built.
+their strings are sorted together, one symbol per string and round, as the
+Burrows-Wheeler transform of a collection is built.
 """
 
 from __future__ import annotations
@@ -105,54 +105,49 @@ def _merged(batches: Iterator[pa.RecordBatch], rows: int = 50_000) -> Iterator[p
         yield pa.Table.from_batches(held).combine_chunks().to_batches()[0]
 
 
-def sorted_suffixes(texts: list[bytes]) -> tuple[np.ndarray, np.ndarray]:
-    """(text number, start) of all suffixes of all texts in byte order.
+def sorted_strings(data: np.ndarray, starts: np.ndarray, length: int) -> np.ndarray:
+    """``starts`` in the order of the ``length`` bytes from each one on.
 
-    Built from the last column to the first: each round puts one more symbol
-    in front of every text's longest suffix. A suffix's place follows from the
-    order of the round before and the symbol in front, which is the
-    Burrows-Wheeler transform's last-to-first step, a stable sort by symbol.
+    Built from the last column to the first, as the Burrows-Wheeler transform
+    of many texts is: each round puts one more symbol in front of every
+    string. Its new place follows from that symbol and from the order of the
+    round before, so a stable sort by one symbol does the step.
     """
-    sizes = np.array([len(t) for t in texts])
-    data, base = np.frombuffer(b"".join(texts), dtype=np.uint8), np.cumsum(sizes) - sizes
-    numbers = np.arange(len(texts), dtype=np.int32)
-    owner, start = numbers, sizes.astype(np.int32)
-    for _ in range(int(sizes.max(initial=0))):
-        more = start > 0
-        owner, start = owner[more], start[more] - 1
-        order = np.argsort(data[base[owner] + start], kind="stable")
-        owner, start = np.r_[numbers, owner[order]], np.r_[sizes.astype(np.int32), start[order]]
-    return owner, start
+    at = starts + length
+    for _ in range(length):
+        at = at - 1
+        at = at[np.argsort(data[at], kind="stable")]
+    return at
 
 
 def later_copies(texts: list[bytes], firsts: list[tuple[int, int]], length: int) -> tuple[np.ndarray, np.ndarray]:
-    """(text number, start) of each string of ``length`` bytes that occurs
-    earlier in the collection; ``firsts`` says where in which document a
-    text begins."""
-    owner, start = sorted_suffixes(texts)
+    """(doc_id, start) of each string of ``length`` bytes that occurs earlier
+    in the collection; ``firsts`` says where in which document a text begins."""
+    data = np.frombuffer(b"".join(texts), dtype=np.uint8)
     sizes = np.array([len(t) for t in texts])
-    whole = start + length <= sizes[owner]
-    owner, start = owner[whole], start[whole]
-    base = np.cumsum(sizes) - sizes
-    strings = np.lib.stride_tricks.sliding_window_view(np.frombuffer(b"".join(texts), dtype=np.uint8), length)
-    at = base[owner] + start
-    equal = np.zeros(len(at), dtype=bool)
-    for i in range(1, len(at), 1 << 16):
-        equal[i : i + (1 << 16)] = (strings[at[i : i + (1 << 16)]] == strings[at[i - 1 : i - 1 + len(at[i : i + (1 << 16)])]]).all(axis=1)
-    group = np.cumsum(~equal)
+    counts = np.maximum(sizes - length + 1, 0)
+    owner = np.repeat(np.arange(len(texts)), counts)
+    within = np.arange(len(owner)) - np.repeat(np.cumsum(counts) - counts, counts)
+    starts = np.repeat(np.cumsum(sizes) - sizes, counts) + within
+    at = sorted_strings(data, starts.astype(np.int32), length)
+    strings = np.lib.stride_tricks.sliding_window_view(data, length)
+    fresh = np.ones(len(at), dtype=bool)
+    fresh[1:] = (strings[at[1:]] != strings[at[:-1]]).any(axis=1)
+    row = np.searchsorted(starts, at)
     docs, begins = np.array(firsts, dtype=np.int64).reshape(-1, 2).T
-    order = np.lexsort((begins[owner] + start, docs[owner], group))
+    doc, start = docs[owner[row]], begins[owner[row]] + within[row]
+    group = np.cumsum(fresh)
+    order = np.lexsort((start, doc, group))
     later = order[1:][group[order[1:]] == group[order[:-1]]]
-    return owner[later], start[later]
+    return doc[later], start[later]
 
 
-def _compare(length: int, batch_bytes: int = 4_000_000):
+def _compare(length: int, batch_bytes: int = 128_000):
     """Reads runs with their bytes, sorted by key, and yields what to remove."""
 
     def settle(rows: list[tuple]) -> pa.RecordBatch:
-        owner, start = later_copies([r[3] for r in rows], [(r[1], r[2]) for r in rows], length)
-        docs, begins = np.array([r[1] for r in rows], dtype=np.int64), np.array([r[2] for r in rows], dtype=np.int64)
-        found = np.unique(np.column_stack([docs[owner], begins[owner] + start]), axis=0)
+        found = np.column_stack(later_copies([r[3] for r in rows], [(r[1], r[2]) for r in rows], length))
+        found = found[np.lexsort((found[:, 1], found[:, 0]))]
         fresh = np.r_[True, (np.diff(found[:, 0]) != 0) | (np.diff(found[:, 1]) > 1)][: len(found)]
         first = np.flatnonzero(fresh)
         last = np.r_[first[1:], len(found)] - 1 if len(first) else first
