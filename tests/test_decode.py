@@ -9,7 +9,9 @@ import pyarrow.parquet as pq
 import pytest
 from plain_decoder import COLS, decode_body
 
+from tillflow.functions.money import money_sum
 from tillflow.operators import decode as dec
+from tillflow.operators.quality import expected_total
 from tillflow.plans import sales
 from tillflow.schema import MESSAGE_SCHEMA
 
@@ -135,3 +137,29 @@ def test_decode_parses_each_body_once(spark, small_folder):
     plan = sales.sales_per_day(spark, small_folder)._jdf.queryExecution().executedPlan().toString()
     assert plan.count("from_json") == 1
     assert "PythonUDF" not in plan and "BatchEvalPython" not in plan
+
+
+def test_bodies_that_only_look_like_json_are_rejected(spark):
+    """Made-up bodies, each one step away from a valid one."""
+    good = '{"transactionId":"a","productCategory":"c","productPrice":%s}'
+    cases = {
+        good % "1.5": None,
+        good % '"1.5"': None,
+        (good % "1.5").replace('"', "'"): "not_json",
+        good % "1.5" + " x": "not_json",
+        good % "1.5" + good % "1.5": "not_json",
+        good % "NaN": "not_json",
+        good % '"1.5d"': "bad_number",
+        good % '"0x1p3"': "bad_number",
+    }
+    rows = [(None, bytearray(b.encode()), "t", 0, i, dt.datetime(2024, 1, 1), 0) for i, b in enumerate(cases)]
+    decoded = dec.decode(spark.createDataFrame(rows, MESSAGE_SCHEMA)).orderBy("offset").collect()
+    assert [r["reason"] for r in decoded] == list(cases.values())
+
+
+def test_huge_amounts_are_summed_and_prices_rounded_once(spark):
+    amounts = spark.createDataFrame([(1e30,), (1e20,), (0.1,), (0.2,)], "x double")
+    assert amounts.agg(money_sum("x")).first()[0] == pytest.approx(1e30)
+    assert amounts.filter("x < 1").agg(money_sum("x")).first()[0] == 0.3
+    prices = spark.createDataFrame([(1.0049999, 1), (1e19, 2), (2.5, 3)], "p double, q int")
+    assert [r[0] for r in prices.select(expected_total(prices.p, prices.q)).collect()] == [1.0, 2e19, 7.5]

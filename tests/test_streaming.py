@@ -219,3 +219,31 @@ def test_sliding_and_distinct_customers_streams_equal_batch(spark, small_folder,
     ).awaitTermination()
     cols = ["transaction_date", "customers", "messages"]
     assert rows(keyed_table.read(spark, f"{scratch}/customers"), cols) == rows(behaviour.approx_distinct_customers_per_day(valid), cols)
+
+
+def test_new_checkpoint_lands_what_the_old_one_missed(spark, small_folder, scratch):
+    chunks = split_topic(spark, small_folder, f"{scratch}/chunks", 2)
+    source, landed, quarantine = f"{scratch}/source", f"{scratch}/landed", f"{scratch}/quarantine"
+    for i, chunk in enumerate(chunks):
+        stage(spark, [chunk], source)
+        jobs.land(
+            stream_topic_files(spark, source), landed, quarantine, f"{scratch}/checkpoint-{i}", {"availableNow": True}
+        ).awaitTermination()
+    expected = rows(inputs.valid(spark, small_folder).select("partition", "offset").distinct(), ["partition", "offset"])
+    assert rows(batches.read_all(spark, landed, jobs.LANDED_SCHEMA), ["partition", "offset"]) == expected
+
+
+def test_live_job_starts_on_an_empty_folder(spark, small_folder, scratch):
+    source, root = f"{scratch}/source", f"{scratch}/job"
+    os.makedirs(source)
+    queries = app.start(spark, stream_topic_files(spark, source), root)
+    try:
+        stage(spark, split_topic(spark, small_folder, f"{scratch}/chunks", 2), source)
+        for _ in range(2):
+            for query in queries:
+                query.processAllAvailable()
+    finally:
+        for query in queries:
+            query.stop()
+    expected = rows(sales.sales_per_day(inputs.valid(spark, small_folder)), ["transaction_date", "total_sales"])
+    assert rows(keyed_table.read(spark, f"{root}/sales_per_day"), ["transaction_date", "total_sales"]) == expected

@@ -41,6 +41,7 @@ REASONS = [
 ISO_TIME = r"^[0-9]{4}-[0-9]{2}-[0-9]{2}T[0-9]{2}:[0-9]{2}(:[0-9]{2}(\.[0-9]{1,9})?)?(Z|[+-][0-9]{2}(:?[0-9]{2})?)$"
 ISO_UTC = r"(\+0000|\+00:00)$"
 EPOCH_DIGITS = r"^-?[0-9]{1,18}$"
+NUMBER = r"^\s*[+-]?([0-9]+(\.[0-9]*)?|\.[0-9]+)([eE][+-]?[0-9]+)?\s*$"
 # A JSON scalar other than null: number, true, false or a quoted string.
 JSON_SCALAR = r'^\s*(-?(0|[1-9][0-9]*)(\.[0-9]+)?([eE][+-]?[0-9]+)?|true|false|"([^"\\]|\\.)*")\s*$'
 # Epoch milliseconds of 0001-01-01 and of the last millisecond of 9999.
@@ -55,7 +56,11 @@ def body_text(value: Column) -> Column:
 def parse_fields(text: Column) -> Column:
     """Top-level fields of a JSON object as name -> raw JSON text; null when
     the text is not a JSON object."""
-    return F.from_json(text, FIELD_MAP)
+    # Inside brackets, anything after the object makes the array invalid or longer.
+    strict = {"allowSingleQuotes": "false", "allowNonNumericNumbers": "false"}
+    objects = F.from_json(F.concat(F.lit("["), text, F.lit("]")), f"array<{FIELD_MAP}>", strict)
+    only = F.transform(F.array(objects), lambda o: F.when(F.size(o) == 1, F.get(o, F.lit(0))))
+    return F.get(only, F.lit(0))
 
 
 def field(fields: Column, wire_name: str) -> Column:
@@ -67,6 +72,11 @@ def has_field(fields: Column, wire_name: str) -> Column:
     return F.map_contains_key(fields, F.lit(wire_name))
 
 
+def number(text: Column) -> Column:
+    """The value of a decimal number's text; null for any other text."""
+    return F.when(text.rlike(NUMBER), text.try_cast("double"))
+
+
 def epoch_form(text: Column) -> Column:
     return text.rlike(EPOCH_DIGITS)
 
@@ -95,11 +105,11 @@ def raw_parses(value: Column, fields: Column) -> list[Column]:
         (F.trim(text) == "null").alias("null_text"),
         (F.size(F.array_except(F.map_keys(fields), wire)) > 0).alias("unknown"),
         field(fields, "productPrice").alias("price_text"),
-        field(fields, "productPrice").try_cast("double").alias("price_num"),
+        number(field(fields, "productPrice")).alias("price_num"),
         field(fields, "productQuantity").alias("quantity_text"),
-        field(fields, "productQuantity").try_cast("double").alias("quantity_num"),
+        number(field(fields, "productQuantity")).alias("quantity_num"),
         field(fields, "totalAmount").alias("total_text"),
-        field(fields, "totalAmount").try_cast("double").alias("total_num"),
+        number(field(fields, "totalAmount")).alias("total_num"),
         t.alias("time_text"),
         F.when(epoch_form(t), t.try_cast("bigint")).alias("time_millis"),
         F.when(iso_form(t), t.try_cast("timestamp")).alias("time_iso"),

@@ -6,12 +6,13 @@ from __future__ import annotations
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-CENTS = "decimal(20,2)"
+CENTS = "decimal(28,2)"
 
 
 def cents(amount: Column | str) -> Column:
-    """An amount as an exact decimal with two places (half-up rounding)."""
-    return F.col(amount).cast(CENTS) if isinstance(amount, str) else amount.cast(CENTS)
+    """An amount as an exact decimal with two places (half-up rounding); null
+    from 1e26 on, beyond what the decimal holds."""
+    return (F.col(amount) if isinstance(amount, str) else amount).try_cast(CENTS)
 
 
 def sum_cents(amount: Column | str) -> Column:
@@ -20,10 +21,8 @@ def sum_cents(amount: Column | str) -> Column:
 
 
 def money_sum(amount: Column | str) -> Column:
-    """Exact sum of amounts in cents, returned as double."""
-    return sum_cents(amount).cast("double")
-
-
-def round_half_away(value: Column, places: int = 2) -> Column:
-    """Round a decimal half away from zero (Spark's ``round`` on decimals)."""
-    return F.round(value, places)
+    """Exact sum of amounts in cents, returned as double. Amounts too large
+    for that are added as doubles."""
+    value = F.col(amount) if isinstance(amount, str) else amount
+    huge = F.sum(F.when(cents(value).isNull(), value.cast("double")))
+    return F.coalesce(sum_cents(value).cast("double") + huge, huge, sum_cents(value).cast("double"))

@@ -31,17 +31,6 @@ def upsert_transactions(valid: DataFrame) -> DataFrame:
     return latest_versions(valid).select(*COLUMNS)
 
 
-def merge_latest(current: DataFrame, updates: DataFrame) -> DataFrame:
-    """Merge update rows into a keyed table on transaction_id.
-
-    ``current`` and ``updates`` carry the 13 columns plus the arrival columns;
-    rows without arrival columns (null) are older than any message. The row
-    with the greatest arrival wins, so merging the same batch twice, or
-    batches in any split, gives the same table.
-    """
-    return latest_versions(current.unionByName(updates))
-
-
 # Reference SQL (DuckDB): the latest version of each id, from the decoder's SQL.
 UPSERT_TRANSACTIONS_SQL = DECODED_MESSAGES_SQL + f"""
 SELECT {TRANSACTION_COLUMNS_SQL} FROM latest

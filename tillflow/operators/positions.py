@@ -10,16 +10,6 @@ from tillflow.operators.latest import latest_versions
 from tillflow.operators.prefix import previous_value
 from tillflow.schema import COLUMNS
 
-# Position tables have one row per consumer group and topic partition; above
-# this many rows they are joined by shuffle instead of broadcast.
-BROADCAST_ROWS = 1_000_000
-
-
-def checked_broadcast(small: DataFrame, max_rows: int = BROADCAST_ROWS) -> DataFrame:
-    """Broadcast a side of a join only after counting it."""
-    return F.broadcast(small) if small.count() <= max_rows else small
-
-
 def message_positions(messages: DataFrame) -> DataFrame:
     """Distinct (partition, offset) pairs of the topic."""
     return messages.select("partition", "offset").distinct()
@@ -52,7 +42,7 @@ def resume_positions(commits: DataFrame, messages: DataFrame) -> DataFrame:
     starts = pairs.join(committed, ["group_id", "partition"], "left")
     start = F.coalesce(F.col("committed_offset"), F.lit(-(2**63)))
     todo = positions.join(
-        checked_broadcast(starts.select("group_id", "partition", start.alias("_from"))), "partition"
+        starts.select("group_id", "partition", start.alias("_from")), "partition"
     ).where(F.col("offset") >= F.col("_from"))
     pending = todo.groupBy("group_id", "partition").agg(
         F.count("*").alias("pending"), F.min("offset").alias("next_offset")
@@ -69,9 +59,7 @@ def resume_positions(commits: DataFrame, messages: DataFrame) -> DataFrame:
 def messages_from_positions(messages: DataFrame, commits: DataFrame, group_id: str) -> DataFrame:
     """Messages at or beyond the group's committed position in their
     partition; partitions without a commit replay from the start."""
-    committed = checked_broadcast(
-        committed_positions(commits, group_id).select("partition", F.col("committed_offset").alias("_from"))
-    )
+    committed = committed_positions(commits, group_id).select("partition", F.col("committed_offset").alias("_from"))
     joined = messages.join(committed, "partition", "left")
     return joined.where(F.col("_from").isNull() | (F.col("offset") >= F.col("_from"))).drop("_from")
 

@@ -138,16 +138,24 @@ def lateness_profile(valid: DataFrame) -> DataFrame:
     )
 
 
+def rounded(amount: F.Column) -> F.Column:
+    """A double's decimal text rounded half away from zero to cents."""
+    return F.coalesce(F.round(amount.try_cast("decimal(30,15)"), 2).cast("double"), amount)
+
+
 def expected_total(price: F.Column, quantity: F.Column) -> F.Column:
-    """Price times quantity in decimal, rounded half away from zero to cents."""
-    return F.round(price.cast("decimal(24,6)") * quantity.cast("decimal(10,0)"), 2)
+    """Price times quantity, multiplied exactly in decimal and then rounded
+    once, half away from zero, to cents. Prices from 1e11 on, whose cents a
+    double barely holds, are multiplied as doubles."""
+    exact = price.try_cast("decimal(27,16)") * quantity.cast("decimal(10,0)")
+    return F.coalesce(F.round(exact, 2).cast("double"), price * quantity)
 
 
 def total_amount_mismatch(valid: DataFrame) -> DataFrame:
     """Messages whose total is not price times quantity rounded to cents."""
     expected = expected_total(F.col("product_price"), F.col("product_quantity"))
-    rows = valid.where(F.round(F.col("total_amount").cast("decimal(24,6)"), 2) != expected).select(
-        "partition", "offset", "transaction_id", "total_amount", expected.cast("double").alias("expected_total")
+    rows = valid.where(rounded(F.col("total_amount")) != expected).select(
+        "partition", "offset", "transaction_id", "total_amount", expected.alias("expected_total")
     )
     return once_per_message(rows)
 

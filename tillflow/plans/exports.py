@@ -20,8 +20,10 @@ def encode_documents(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def console_sink(spark: SparkSession, folder: str) -> DataFrame:
-    """The lines the console sink prints, one per valid message."""
-    return dec.once_per_message(ops.console_lines(inputs.valid(spark, folder)))
+    """Print every valid message as one line, and return the lines."""
+    lines = dec.once_per_message(ops.console_lines(inputs.valid(spark, folder)))
+    ops.print_lines(lines)
+    return lines
 
 
 def search_documents(spark: SparkSession, folder: str) -> DataFrame:

@@ -46,7 +46,3 @@ def _context_checkpoint_dir(spark: SparkSession) -> str | None:
 def run_folder(spark: SparkSession, name: str) -> str:
     """A fresh folder below the state root for one run of a job."""
     return f"{state_root(spark)}/{name}-{uuid.uuid4().hex[:12]}"
-
-
-def shuffle_partitions(spark: SparkSession) -> int:
-    return int(spark.conf.get("spark.sql.shuffle.partitions", "200"))

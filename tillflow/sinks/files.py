@@ -54,6 +54,12 @@ def read_text(spark: SparkSession, path: str) -> str:
         stream.close()
 
 
+def make_folder(spark: SparkSession, path: str) -> None:
+    """Create an empty folder unless it exists."""
+    fs, p = _fs(spark, path)
+    fs.mkdirs(p)
+
+
 def rename(spark: SparkSession, src: str, dst: str) -> bool:
     """Move a folder into place; False if the target already exists."""
     fs, s = _fs(spark, src)

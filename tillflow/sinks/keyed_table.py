@@ -141,10 +141,6 @@ def replace(spark: SparkSession, path: str, rows: DataFrame, writer: str = "batc
     return _write_version(spark, path, rows, "snapshot", writer, batch_id)
 
 
-def commit(spark: SparkSession, path: str, rows: DataFrame, writer: str = "batch", batch_id: int | None = None) -> int | None:
-    return replace(spark, path, rows, writer, batch_id)
-
-
 def merge(
     spark: SparkSession,
     path: str,

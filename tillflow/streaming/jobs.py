@@ -9,6 +9,7 @@ to drain what is there and stop).
 
 from __future__ import annotations
 
+import json
 import zlib
 
 from pyspark.sql import DataFrame, SparkSession
@@ -23,8 +24,7 @@ from tillflow.operators import exports
 from tillflow.operators.latest import ARRIVAL, latest_versions
 from tillflow.operators.sales import cumulate_by_category, day_totals_from_daily, month_totals_from_daily, sale_time
 from tillflow.schema import COLUMNS, DECODED_SCHEMA, SEARCH_INDEX, TABLES, TRANSACTION_SCHEMA
-from tillflow.sinks import batches, keyed_table, search
-from tillflow.sources.topic import spread_small
+from tillflow.sinks import batches, files, keyed_table, search
 
 LANDED_SCHEMA = T.StructType(DECODED_SCHEMA.fields + [T.StructField("ingest_time", T.TimestampType())])
 QUARANTINE_SCHEMA = T.StructType(
@@ -75,7 +75,14 @@ def _start(df: DataFrame, name: str, checkpoint: str, trigger: dict, handler=Non
         .trigger(**trigger)
     )
     if handler is not None:
-        writer = writer.foreachBatch(handler)
+
+        def handle(batch: DataFrame, batch_id: int) -> None:
+            # Spark's id of the query: a new checkpoint at the same path has
+            # another, so its batches are never taken for earlier ones.
+            metadata = files.read_text(batch.sparkSession, f"{checkpoint}/metadata")
+            handler(batch, batch_id, json.loads(metadata)["id"])
+
+        writer = writer.foreachBatch(handle)
     return writer.start()
 
 
@@ -84,14 +91,14 @@ def land(messages: DataFrame, landed: str, quarantine: str, checkpoint: str, tri
     processing clock, the message time) to ``landed`` and rejected ones,
     with their reason, to ``quarantine``. Literal null bodies go to neither."""
 
-    def handle(batch: DataFrame, batch_id: int) -> None:
+    def handle(batch: DataFrame, batch_id: int, query_id: str) -> None:
         spark = batch.sparkSession
         # Cache only what the two outputs read, not the parsed field maps.
-        decoded = dec.decode(spread_small(batch)).drop("_fields", "key").persist()
+        decoded = dec.decode(batch).drop("_fields", "key").persist()
         try:
             valid = dec.valid_rows(decoded).withColumn("ingest_time", F.col("message_time"))
-            batches.append_new(spark, landed, valid, batch_id)
-            batches.append_new(spark, quarantine, dec.quarantine_rows(decoded), batch_id)
+            batches.append_new(spark, landed, valid, batch_id, query_id)
+            batches.append_new(spark, quarantine, dec.quarantine_rows(decoded), batch_id, query_id)
         finally:
             decoded.unpersist()
 
@@ -101,15 +108,16 @@ def land(messages: DataFrame, landed: str, quarantine: str, checkpoint: str, tri
 def land_raw(messages: DataFrame, raw: str, checkpoint: str, trigger: dict) -> StreamingQuery:
     """Append every message body, bad ones included, once per position."""
 
-    def handle(batch: DataFrame, batch_id: int) -> None:
-        batches.append_new(batch.sparkSession, raw, batch.select(*RAW_SCHEMA.fieldNames()), batch_id)
+    def handle(batch: DataFrame, batch_id: int, query_id: str) -> None:
+        batches.append_new(batch.sparkSession, raw, batch.select(*RAW_SCHEMA.fieldNames()), batch_id, query_id)
 
     return _start(messages, "stream_source", checkpoint, trigger, handle)
 
 
 def landed_stream(spark: SparkSession, landed: str, max_files_per_trigger: int | None = None) -> DataFrame:
     """The landed table as a stream of newly landed rows."""
-    reader = spark.readStream.schema(LANDED_SCHEMA)
+    # The folder of a batch is a column too, also while there is none yet.
+    reader = spark.readStream.schema(T.StructType([*LANDED_SCHEMA.fields, T.StructField("batch", T.StringType())]))
     if max_files_per_trigger:
         reader = reader.option("maxFilesPerTrigger", str(max_files_per_trigger))
     return reader.parquet(landed).select(*LANDED_SCHEMA.fieldNames())
@@ -123,10 +131,8 @@ def maintain_transactions(rows: DataFrame, table: str, checkpoint: str, trigger:
     and rows left by an earlier run, which have none, lose to any message.
     So batch splits and replays agree.
     """
-    writer = f"transactions:{checkpoint}"
-
-    def handle(batch: DataFrame, batch_id: int) -> None:
-        keyed_table.merge(batch.sparkSession, table, latest_versions(batch), writer, batch_id)
+    def handle(batch: DataFrame, batch_id: int, query_id: str) -> None:
+        keyed_table.merge(batch.sparkSession, table, latest_versions(batch), query_id, batch_id)
 
     return _start(rows, "transactions_table", checkpoint, trigger, handle)
 
@@ -143,21 +149,19 @@ def maintain_index(
     a document replaces the stored one only if it arrived later. With
     ``bulk_folder``, each batch's documents are also flushed as a bulk
     request body for a search server (``batch=<id>``, rewritten on replay)."""
-    writer = f"index:{checkpoint}"
-
-    def handle(batch: DataFrame, batch_id: int) -> None:
+    def handle(batch: DataFrame, batch_id: int, query_id: str) -> None:
         docs = exports.index_content(latest_versions(batch), index, keep=tuple(ARRIVAL))
-        keyed_table.merge(batch.sparkSession, index_table, docs, writer, batch_id)
+        keyed_table.merge(batch.sparkSession, index_table, docs, query_id, batch_id)
         if bulk_folder:
             search.write_bulk(docs, f"{bulk_folder}/batch={batch_id}")
 
     return _start(rows, "index_documents", checkpoint, trigger, handle)
 
 
-def _upsert_totals(table: str, writer: str, to_row):
-    def handle(batch: DataFrame, batch_id: int) -> None:
+def _upsert_totals(table: str, to_row):
+    def handle(batch: DataFrame, batch_id: int, query_id: str) -> None:
         spark = batch.sparkSession
-        keyed_table.upsert(spark, table, to_row(batch), writer, batch_id)
+        keyed_table.upsert(spark, table, to_row(batch), query_id, batch_id)
 
     return handle
 
@@ -168,7 +172,7 @@ def maintain_sales_per_day(rows: DataFrame, table: str, checkpoint: str, trigger
     totals."""
     sums = rows.groupBy(F.to_date(sale_time()).alias("transaction_date")).agg(sum_cents("total_amount").alias("_cents"))
     handle = _upsert_totals(
-        table, f"sales_per_day:{checkpoint}",
+        table,
         lambda b: b.select("transaction_date", F.col("_cents").cast("double").alias("total_sales")),
     )
     return _start(sums, "sales_per_day", checkpoint, trigger, handle, mode="update")
@@ -178,7 +182,7 @@ def maintain_sales_per_month(rows: DataFrame, table: str, checkpoint: str, trigg
     t = sale_time()
     sums = rows.groupBy(F.month(t).alias("month"), F.year(t).alias("year")).agg(sum_cents("total_amount").alias("_cents"))
     handle = _upsert_totals(
-        table, f"sales_per_month:{checkpoint}",
+        table,
         lambda b: b.select("month", "year", F.col("_cents").cast("double").alias("total_sales")),
     )
     return _start(sums, "sales_per_month", checkpoint, trigger, handle, mode="update")
@@ -192,15 +196,13 @@ def maintain_sales_per_category(rows: DataFrame, daily_table: str, table: str, c
     sums = rows.groupBy(F.to_date(sale_time()).alias("transaction_date"), F.col("product_category").alias("category")).agg(
         sum_cents("total_amount").alias("_cents")
     )
-    writer = f"sales_per_category:{checkpoint}"
-
-    def handle(batch: DataFrame, batch_id: int) -> None:
+    def handle(batch: DataFrame, batch_id: int, query_id: str) -> None:
         spark = batch.sparkSession
         changed = batch.select("transaction_date", "category", F.col("_cents").cast("double").alias("total_sales"))
-        keyed_table.upsert(spark, daily_table, changed, writer, batch_id)
-        if not keyed_table.already_applied(spark, table, writer, batch_id):
+        keyed_table.upsert(spark, daily_table, changed, query_id, batch_id)
+        if not keyed_table.already_applied(spark, table, query_id, batch_id):
             cumulative = cumulate_by_category(keyed_table.read(spark, daily_table))
-            keyed_table.replace(spark, table, cumulative, writer, batch_id)
+            keyed_table.replace(spark, table, cumulative, query_id, batch_id)
 
     return _start(sums, "sales_per_category", checkpoint, trigger, handle, mode="update")
 
@@ -220,25 +222,23 @@ def maintain_sales_tables(
     sums = rows.groupBy(F.to_date(sale_time()).alias("transaction_date"), F.col("product_category").alias("category")).agg(
         sum_cents("total_amount").alias("_cents")
     )
-    writer = f"sales_tables:{checkpoint}"
-
-    def handle(batch: DataFrame, batch_id: int) -> None:
+    def handle(batch: DataFrame, batch_id: int, query_id: str) -> None:
         spark = batch.sparkSession
         changed = batch.select("transaction_date", "category", F.col("_cents").cast("double").alias("total_sales"))
-        keyed_table.upsert(spark, daily_table, changed, writer, batch_id)
+        keyed_table.upsert(spark, daily_table, changed, query_id, batch_id)
         daily = keyed_table.read(spark, daily_table)
         days = changed.select("transaction_date").distinct()
         day_totals = day_totals_from_daily(daily.join(days, "transaction_date", "left_semi"))
-        keyed_table.upsert(spark, tables["sales_per_day"], day_totals, writer, batch_id)
+        keyed_table.upsert(spark, tables["sales_per_day"], day_totals, query_id, batch_id)
         months = days.select(F.month("transaction_date").alias("month"), F.year("transaction_date").alias("year")).distinct()
         in_months = daily.join(
             months,
             (F.month(daily["transaction_date"]) == months["month"]) & (F.year(daily["transaction_date"]) == months["year"]),
             "left_semi",
         )
-        keyed_table.upsert(spark, tables["sales_per_month"], month_totals_from_daily(in_months), writer, batch_id)
-        if not keyed_table.already_applied(spark, tables["sales_per_category"], writer, batch_id):
-            keyed_table.replace(spark, tables["sales_per_category"], cumulate_by_category(daily), writer, batch_id)
+        keyed_table.upsert(spark, tables["sales_per_month"], month_totals_from_daily(in_months), query_id, batch_id)
+        if not keyed_table.already_applied(spark, tables["sales_per_category"], query_id, batch_id):
+            keyed_table.replace(spark, tables["sales_per_category"], cumulate_by_category(daily), query_id, batch_id)
 
     return _start(sums, "sales_tables", checkpoint, trigger, handle, mode="update")
 
@@ -268,16 +268,14 @@ def maintain_sliding_volume(
     sums = rows.groupBy(F.window(sale_time(), size, slide).alias("w")).agg(
         F.count("*").alias("transactions"), sum_cents("total_amount").alias("_cents")
     )
-    writer = f"sliding_volume:{checkpoint}"
-
-    def handle(batch: DataFrame, batch_id: int) -> None:
+    def handle(batch: DataFrame, batch_id: int, query_id: str) -> None:
         changed = batch.select(
             F.col("w.start").alias("window_start"),
             F.col("w.end").alias("window_end"),
             "transactions",
             F.col("_cents").cast("double").alias("total_sales"),
         )
-        keyed_table.upsert(batch.sparkSession, table, changed, writer, batch_id)
+        keyed_table.upsert(batch.sparkSession, table, changed, query_id, batch_id)
 
     return _start(sums, "sliding_volume", checkpoint, trigger, handle, mode="update")
 
@@ -286,17 +284,15 @@ def maintain_distinct_customers(rows: DataFrame, table: str, checkpoint: str, tr
     """Keep approximate distinct customers per sale day. The state is one
     mergeable sketch per day, a few kilobytes however many customers."""
     sketches = rows.groupBy(F.to_date(sale_time()).alias("transaction_date")).agg(
-        F.hll_sketch_agg("customer_id", 12).alias("_sketch"), F.count("*").alias("messages")
+        F.hll_sketch_agg(F.concat(F.lit("="), "customer_id"), 12).alias("_sketch"), F.count("*").alias("messages")
     )
-    writer = f"distinct_customers:{checkpoint}"
-
-    def handle(batch: DataFrame, batch_id: int) -> None:
+    def handle(batch: DataFrame, batch_id: int, query_id: str) -> None:
         changed = batch.select(
             "transaction_date",
             F.coalesce(F.hll_sketch_estimate("_sketch"), F.lit(0)).alias("customers"),
             "messages",
         )
-        keyed_table.upsert(batch.sparkSession, table, changed, writer, batch_id)
+        keyed_table.upsert(batch.sparkSession, table, changed, query_id, batch_id)
 
     return _start(sketches, "distinct_customers", checkpoint, trigger, handle, mode="update")
 
@@ -315,19 +311,14 @@ def alert_failed(rows: DataFrame, out: str, checkpoint: str, trigger: dict) -> S
     )
 
 
-def print_console(rows: DataFrame, checkpoint: str, trigger: dict, rows_per_batch: int = 2**31 - 1) -> StreamingQuery:
-    """Print every valid message as one line of the record's text form."""
-    lines = exports.console_lines(rows).select("line")
-    return (
-        lines.writeStream.queryName(_query_name("console_sink", checkpoint))
-        .format("console")
-        .option("truncate", "false")
-        .option("numRows", str(rows_per_batch))
-        .option("checkpointLocation", checkpoint)
-        .outputMode("append")
-        .trigger(**trigger)
-        .start()
-    )
+def print_console(rows: DataFrame, checkpoint: str, trigger: dict) -> StreamingQuery:
+    """Print every valid message as one line of the record's text form, on
+    the standard output of the task that holds it."""
+
+    def handle(batch: DataFrame, batch_id: int, query_id: str) -> None:
+        exports.print_lines(batch)
+
+    return _start(exports.console_lines(rows).select("line"), "console_sink", checkpoint, trigger, handle)
 
 
 def create_tables(spark: SparkSession, root: str, store: DataFrame | None = None) -> dict[str, str]:
@@ -341,6 +332,8 @@ def create_tables(spark: SparkSession, root: str, store: DataFrame | None = None
         "sales_per_month": f"{root}/sales_per_month",
         "search_index": f"{root}/search_index",
     }
+    for name in ("landed", "quarantine"):
+        files.make_folder(spark, f"{root}/{name}")
     seed = None
     if store is not None:
         seed = store.select(*COLUMNS, *[F.lit(None).cast(f.dataType).alias(f.name) for f in ARRIVAL_FIELDS])
