@@ -12,6 +12,7 @@ import re
 from collections.abc import Iterator
 
 import ahocorasick
+import pandas as pd
 import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -124,6 +125,19 @@ def find_passages(
 SCHEMA = pa.schema([("doc_id", pa.int64()), ("item_id", pa.int64()), ("distance", pa.int64())])
 
 
+def _free_of(items: list[tuple[int, str]], max_error_rate: float, min_piece: int):
+    """A column function: whether a text holds none of ``items``. Each task
+    builds its finder once."""
+
+    @F.pandas_udf("boolean")
+    def free(batches: Iterator[pd.Series]) -> Iterator[pd.Series]:
+        finder = PassageFinder(items, max_error_rate, min_piece)
+        for texts in batches:
+            yield pd.Series([not finder.find(t) for t in texts], dtype=bool)
+
+    return free
+
+
 def without_passages(
     docs: DataFrame, benchmark: DataFrame, max_error_rate: float = 0.06, min_piece: int = 12, block_chars: int = 4_000_000
 ) -> DataFrame:
@@ -131,10 +145,5 @@ def without_passages(
     finds them; the others keep all their columns. No row is moved."""
     for items in _blocks(benchmark, block_chars):
 
-        @F.pandas_udf("boolean")
-        def clean(texts, items=items):
-            finder = PassageFinder(items, max_error_rate, min_piece)
-            return texts.map(lambda t: not finder.find(t))
-
-        docs = docs.filter(clean(F.col("text")))
+        docs = docs.filter(_free_of(items, max_error_rate, min_piece)(F.col("text")))
     return docs
