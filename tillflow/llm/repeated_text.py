@@ -6,7 +6,8 @@ it, so equal strings belong to equal hashes, and neighbouring strings mostly
 share theirs. A document is cut in such runs of strings. Runs that are copied
 as a whole are settled by their digest. Where different runs share a hash,
 their strings are sorted together, one symbol per string and round, as the
-Burrows-Wheeler transform of a collection is built.
+Burrows-Wheeler transform of a collection is built. Where very many different
+runs share one, each of their strings becomes a run of its own.
 """
 
 from __future__ import annotations
@@ -171,6 +172,27 @@ def _compare(length: int, batch_bytes: int = 128_000):
     return compare
 
 
+STRINGS = pa.schema([("key", pa.int64()), ("content", pa.int64()), ("doc_id", pa.int64()), ("start", pa.int64())])
+
+
+def _single_strings(length: int):
+    """Reads runs with their bytes and yields a digest of each of their strings."""
+
+    def split(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            rows = [
+                (key, xxhash.xxh3_64_intdigest(data[i : i + length]), doc_id, start + i)
+                for key, doc_id, start, data in zip(*(c.to_pylist() for c in batch.columns))
+                for i in range(len(data) - length + 1)
+            ]
+            if rows:
+                key, content, doc_id, start = zip(*rows)
+                columns = [key, np.array(content, dtype=np.uint64).view(np.int64), doc_id, start]
+                yield pa.RecordBatch.from_arrays([pa.array(c, pa.int64()) for c in columns], schema=STRINGS)
+
+    return split
+
+
 def _keep(text: bytes | None, starts: list[int], ends: list[int]) -> tuple[int, int, int, str]:
     """Length, removed bytes, maximal removed runs and the digest of the rest."""
     data, kept, at, removed, n = text or b"", hashlib.sha256(), 0, 0, 0
@@ -186,10 +208,14 @@ def _keep(text: bytes | None, starts: list[int], ends: list[int]) -> tuple[int,
     return len(data), removed, n, kept.hexdigest()
 
 
-def repeated_spans(docs: DataFrame, length: int) -> DataFrame:
+def repeated_spans(docs: DataFrame, length: int, group_limit: int = 10_000) -> DataFrame:
     """(doc_id, start, end): byte ranges of each text that strings of
     ``length`` bytes cover which also start earlier, in a document with a
-    smaller id or further ahead in the same one. Ranges may overlap."""
+    smaller id or further ahead in the same one. Ranges may overlap.
+
+    One task sorts the strings of at most ``group_limit`` different runs that
+    share a hash. Strings of larger groups are told apart by their digests,
+    which spreads them over all tasks."""
     texts = docs.select(F.col("doc_id").cast("long").alias("doc_id"), F.col("text").cast("binary").alias("text"))
     cut = _runs(length)
     runs = texts.mapInArrow(lambda b: _merged(cut(b)), "key long, content long, doc_id long, start long, n int, twice boolean")
@@ -207,22 +233,28 @@ def repeated_spans(docs: DataFrame, length: int) -> DataFrame:
     whole = copied.filter(place != F.col("first")).select("doc_id", "start", (F.col("start") + F.col("n") + length - 1).alias("end"))
     # Different runs under one hash may share strings: their bytes are compared.
     mixed = contents.groupBy("key").agg(F.count("*").alias("contents"), F.max("twice").alias("twice"))
-    mixed = mixed.filter("contents > 1 or twice").select(F.col("key").alias("_key"))
-    firsts = contents.join(mixed, F.col("key") == F.col("_key"), "left_semi")
-    wanted = firsts.select("key", F.col("first.doc_id").alias("_doc"), F.col("first.start").alias("start"), "n")
-    by_doc = wanted.groupBy("_doc").agg(F.collect_list(F.struct("key", "start", "n")).alias("runs"))
+    mixed = mixed.filter("contents > 1 or twice").select(F.col("key").alias("_key"), (F.col("contents") > group_limit).alias("crowded"))
+    firsts = contents.join(mixed, F.col("key") == F.col("_key"))
+    wanted = firsts.select("key", "crowded", F.col("first.doc_id").alias("_doc"), F.col("first.start").alias("start"), "n")
+    by_doc = wanted.groupBy("_doc").agg(F.collect_list(F.struct("key", "crowded", "start", "n")).alias("runs"))
     bytes_ = texts.join(by_doc, F.col("doc_id") == F.col("_doc")).select("doc_id", "text", F.explode("runs").alias("run"))
     cutout = F.substring(F.col("text"), (F.col("run.start") + 1).cast("int"), F.col("run.n") + length - 1)
-    pieces = bytes_.select(F.col("run.key").alias("key"), "doc_id", F.col("run.start").alias("start"), cutout.alias("bytes"))
-    dealt = pieces.repartition("key").sortWithinPartitions("key", "doc_id", "start")
-    return whole.union(dealt.mapInArrow(_compare(length), "doc_id long, start long, end long"))
-
-
-def remove_repeats(docs: DataFrame, length: int = 100) -> DataFrame:
+    pieces = bytes_.select("run.crowded", F.col("run.key").alias("key"), "doc_id", F.col("run.start").alias("start"), cutout.alias("bytes"))
+    pieces = saved(pieces, "compared-runs")
+    dealt = pieces.filter("not crowded").drop("crowded").repartition("key").sortWithinPartitions("key", "doc_id", "start")
+    compared = dealt.mapInArrow(_compare(length), "doc_id long, start long, end long")
+    strings = pieces.filter("crowded").drop("crowded").mapInArrow(_single_strings(length), "key long, content long, doc_id long, start long")
+    earliest = strings.groupBy("key", "content").agg(F.min(place).alias("first"), F.count("*").alias("copies")).filter("copies > 1")
+    earliest = earliest.select(F.col("key").alias("_key"), F.col("content").alias("_content"), "first")
+    again = strings.join(earliest, (F.col("key") == F.col("_key")) & (F.col("content") == F.col("_content"))).filter(place != F.col("first"))
+    return whole.union(compared).union(again.select("doc_id", "start", (F.col("start") + length).alias("end")))
+
+
+def remove_repeats(docs: DataFrame, length: int = 100, group_limit: int = 10_000) -> DataFrame:
     """One row per document: doc_id, n_bytes, n_removed, n_spans (maximal
     removed ranges) and kept_sha256, the digest of what is left of its UTF-8
     bytes. Null texts count as empty; texts shorter than ``length`` stay."""
-    spans = repeated_spans(docs, length).groupBy("doc_id").agg(F.collect_list("start").alias("starts"), F.collect_list("end").alias("ends"))
+    spans = repeated_spans(docs, length, group_limit).groupBy("doc_id").agg(F.collect_list("start").alias("starts"), F.collect_list("end").alias("ends"))
     spans = spans.withColumnRenamed("doc_id", "_doc")
 
     @F.pandas_udf("n_bytes long, n_removed long, n_spans long, kept_sha256 string")
