@@ -8,6 +8,8 @@ merged where their continuations agree statistically.
 
 from __future__ import annotations
 
+import base64
+import json
 import math
 import random
 import re
@@ -29,31 +31,50 @@ LONG_HEX = re.compile(r"[0-9a-f]{24,}")
 CANDIDATE = re.compile(r"(?<![A-Za-z0-9+/_.=-])(?=[A-Za-z+/_.=-]*[0-9])(?=[0-9+/_.=-]*[A-Za-z])[A-Za-z0-9+/_.=-]{16,}")
 
 UPPER, LOWER, DIGITS = "ABCDEFGHIJKLMNOPQRSTUVWXYZ", "abcdefghijklmnopqrstuvwxyz", "0123456789"
-#: Published credential formats: a fixed beginning, the alphabet after it and the lengths of that part.
+#: Published credential formats: parts of a fixed beginning, the alphabet after it and the lengths of that.
 FORMATS = {
-    "cloud_key": ("AKIA", UPPER + DIGITS[2:8], (16,)),
-    "code_host": ("ghp_", UPPER + LOWER + DIGITS, (36,)),
-    "payments": ("sk_live_", UPPER + LOWER + DIGITS, (24,)),
-    "chat_bot": ("xoxb-", DIGITS + LOWER + UPPER, (48, 50)),
-    "web_token": ("eyJhbGciOi", UPPER + LOWER + DIGITS + "-_", (60, 80, 120)),
-    "digest": ("", "0123456789abcdef", (32, 40, 64)),
+    "cloud_key": [("AKIA", UPPER + DIGITS[2:8], (16,))],
+    "code_host": [("ghp_", UPPER + LOWER + DIGITS, (36,))],
+    "payments": [("sk_live_", UPPER + LOWER + DIGITS, (24,))],
+    "chat_bot": [("xoxb-", DIGITS, (10, 11, 12, 13)), ("-", DIGITS, (10, 11, 12, 13)), ("-", UPPER + LOWER + DIGITS, (24,))],
+    "digest": [("", "0123456789abcdef", (32, 40, 64))],
 }
+#: Signature algorithms of JSON web tokens and the bytes of their signatures.
+SIGNATURES = {f"{family}{bits}": size or bits // 8 for family, size in (("HS", 0), ("RS", 256), ("PS", 256)) for bits in (256, 384, 512)}
+SIGNATURES |= {"ES256": 64, "ES384": 96, "ES512": 132, "EdDSA": 64}
+
+
+def web_token(draw: random.Random) -> str:
+    """A made-up JSON web token: header, payload and signature in base64url, with dots between."""
+    text = lambda alphabet, least, most: "".join(draw.choices(alphabet, k=draw.randint(least, most)))
+    word = lambda: text(LOWER, 3, 12)
+    number = lambda: draw.randint(10**9, 2 * 10**9)
+    mark = lambda: text(draw.choice([LOWER, DIGITS, DIGITS + "abcdef", UPPER + LOWER + DIGITS + "-_"]), 2, 40)
+    values = [number, number, word, mark, lambda: f"{word().title()} {word().title()}", lambda: f"https://{word()}.com/"]
+    algorithm = draw.choice(list(SIGNATURES))
+    header = [("alg", algorithm), *draw.sample([("typ", "JWT"), ("kid", mark()), (word(), mark())], draw.randint(0, 3))]
+    payload = {word(): draw.choice(values)() for _ in range(draw.randint(1, 8))}
+    parts = [json.dumps(part, separators=(",", ":")).encode() for part in (dict(draw.sample(header, len(header))), payload)]
+    parts.append(draw.randbytes(SIGNATURES[algorithm]))
+    return ".".join(base64.urlsafe_b64encode(part).decode().rstrip("=") for part in parts)
 
 
 def labelled_examples(per_format: int = 400, seed: int = 1) -> list[tuple[str, str]]:
     """(format, credential) pairs made up after the published formats."""
     draw = random.Random(seed)
-    return [
-        (name, start + "".join(draw.choices(alphabet, k=draw.choice(lengths))))
-        for name, (start, alphabet, lengths) in FORMATS.items()
+    made = [
+        (name, "".join(start + "".join(draw.choices(alphabet, k=draw.choice(lengths))) for start, alphabet, lengths in parts))
+        for name, parts in FORMATS.items()
         for _ in range(per_format)
     ]
+    return made + [("web_token", web_token(draw)) for _ in range(per_format)]
 
 
 def symbols(token: str) -> str:
-    """What the automata read: the first four characters, if they hold no
-    digit, as they are, then each character's class."""
-    head = token[:4] if not any(c.isdigit() for c in token[:4]) else ""
+    """What the automata read: the first three characters, if they hold no
+    digit, as they are, then each character's class. All web tokens share
+    those three; the fourth depends on the order of the header's fields."""
+    head = token[:3] if not any(c.isdigit() for c in token[:3]) else ""
     classes = ("9" if c.isdigit() else "f" if c in "abcdef" else "z" if c.islower() else "Z" if c.isupper() else c for c in token[len(head) :])
     return head + "".join(classes)
 
