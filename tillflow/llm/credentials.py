@@ -29,6 +29,9 @@ BASE = [
 LONG_HEX = re.compile(r"[0-9a-f]{24,}")
 
 CANDIDATE = re.compile(r"(?<![A-Za-z0-9+/_.=-])(?=[A-Za-z+/_.=-]*[0-9])(?=[0-9+/_.=-]*[A-Za-z])[A-Za-z0-9+/_.=-]{16,}")
+#: Where a credential in such a run can begin or end, beside the run's own ends.
+SEPARATORS = "+/_.=-"
+LEAST_LENGTH = 16
 
 UPPER, LOWER, DIGITS = "ABCDEFGHIJKLMNOPQRSTUVWXYZ", "abcdefghijklmnopqrstuvwxyz", "0123456789"
 #: Published credential formats: parts of a fixed beginning, the alphabet after it and the lengths of that.
@@ -70,13 +73,16 @@ def labelled_examples(per_format: int = 400, seed: int = 1) -> list[tuple[str, s
     return made + [("web_token", web_token(draw)) for _ in range(per_format)]
 
 
+#: Classes are digits, which no character read as it is can be taken for.
+CLASSES = str.maketrans(UPPER + LOWER + DIGITS, "3" * 26 + "1" * 6 + "2" * 20 + "0" * 10)
+
+
 def symbols(token: str) -> str:
     """What the automata read: the first three characters, if they hold no
     digit, as they are, then each character's class. All web tokens share
     those three; the fourth depends on the order of the header's fields."""
     head = token[:3] if not any(c.isdigit() for c in token[:3]) else ""
-    classes = ("9" if c.isdigit() else "f" if c in "abcdef" else "z" if c.islower() else "Z" if c.isupper() else c for c in token[len(head) :])
-    return head + "".join(classes)
+    return head + token[len(head) :].translate(CLASSES)
 
 
 class Automaton:
@@ -100,7 +106,8 @@ class Automaton:
         fringe = [(0, c, t) for c, t in fringe]
         while fringe:
             source, c, state = fringe.pop(0)
-            for target in kept:
+            # Nothing is merged into the first state, so every credential keeps its fixed beginning.
+            for target in kept[1:]:
                 if self._alike(target, state):
                     self.next[source][c] = target
                     self._fold(target, state)
@@ -148,6 +155,67 @@ class Automaton:
             at = self.next[at].get(c, 0)
         return total / (len(s) + 1)
 
+    def step(self, at: int, c: str) -> float:
+        """Log-likelihood of ``c``, or of the end if empty, in a state."""
+        n = self.uses[at].get(c, 0)
+        return math.log(n / sum(self.uses[at].values())) if n else -math.inf
+
+
+class Reader:
+    """Finds where credentials of one format end in a run of characters.
+
+    A credential scores at least ``least`` in the mean just when its symbols'
+    log-likelihoods, each less ``least``, add up to zero or more. So what the
+    rest of the run can still add depends only on the place and the state, and
+    is worked out once for all beginnings: a long run takes linear time.
+    """
+
+    def __init__(self, automaton: Automaton, least: float, run: str, ends: set[int]):
+        self.automaton, self.least, self.run, self.ends = automaton, least, run, ends
+        self.classes = run.translate(CLASSES)
+        self.gains: dict[tuple[int, str], float] = {}
+        self.prospects: dict[tuple[int, int], float] = {}
+
+    def gain(self, at: int, c: str) -> float:
+        if (at, c) not in self.gains:
+            self.gains[at, c] = self.automaton.step(at, c) - self.least
+        return self.gains[at, c]
+
+    def prospect(self, place: int, at: int) -> float:
+        """The most that the run from ``place`` on can add, up to any end."""
+        way, most = [], -math.inf
+        while (place, at) not in self.prospects:
+            way.append((place, at))
+            c = self.classes[place : place + 1]
+            if not c or self.gain(at, c) == -math.inf:
+                break
+            place, at = place + 1, self.automaton.next[at][c]
+        else:
+            most = self.prospects[place, at]
+        for place, at in reversed(way):
+            c = self.classes[place : place + 1]
+            most = max(self.gain(at, "") if place in self.ends else -math.inf, self.gain(at, c) + most if c else -math.inf)
+            self.prospects[place, at] = most
+        return most
+
+    def end(self, start: int) -> int | None:
+        """The last end of a credential that begins at ``start``, if any."""
+        at, total, found = 0, 0.0, None
+        for c in symbols(self.run[start : start + LEAST_LENGTH]):
+            total += self.gain(at, c)
+            if total == -math.inf:
+                return None
+            at = self.automaton.next[at][c]
+        place = start + LEAST_LENGTH
+        while total + self.prospect(place, at) >= 0:
+            if place in self.ends and total + self.gain(at, "") >= 0:
+                found = place
+            c = self.classes[place : place + 1]
+            if not c or self.gain(at, c) == -math.inf:
+                break
+            total, place, at = total + self.gain(at, c), place + 1, self.automaton.next[at][c]
+        return found
+
 
 class CredentialScorer:
     """One automaton per format, each with the score its own examples reach."""
@@ -169,6 +237,20 @@ class CredentialScorer:
         margin, name = max(margins)
         return name if margin >= 0 else None
 
+    def spans(self, run: str) -> list[tuple[int, int]]:
+        """(start, end) of the credentials in a run of characters, also where
+        separators join them to other text. Of overlapping ones the first is
+        taken, as long as it can be, so that no part of it is left out."""
+        ends = {i for i in range(1, len(run) + 1) if run[i - 1] not in "+/.=" and run[i : i + 1] in SEPARATORS}
+        readers = [Reader(automaton, least, run, ends) for _, automaton, least in self.models]
+        found, free = [], 0
+        for start in range(len(run) - LEAST_LENGTH + 1):
+            if start >= free and run[start] not in SEPARATORS and (start == 0 or run[start - 1] in SEPARATORS):
+                free = max((reader.end(start) or 0 for reader in readers), default=0) or free
+                if free > start:
+                    found.append((start, free))
+        return found
+
 
 @lru_cache(maxsize=1)
 def default_scorer() -> CredentialScorer:
@@ -184,10 +266,12 @@ def find_credentials(text: str | None) -> list[tuple[str, int, int]]:
     for order, (kind, pattern, group, least) in enumerate(BASE):
         matches = (LONG_HEX if kind == "hex" else pattern).finditer(text)
         found += [(m.start(), order, kind, m.end()) for m in matches if m.end(group) - m.start(group) >= least]
-    base = list(found)
-    for m in CANDIDATE.finditer(text):
-        if all(m.end() <= s or e <= m.start() for s, _, _, e in base) and default_scorer().name(m[0].rstrip(".=-")):
-            found.append((m.start(), len(BASE), "format", m.end()))
+    rest, at = [], 0
+    for start, _, _, end in sorted(found):
+        rest += [text[at:start], " " * (max(end, at) - max(start, at))]
+        at = max(end, at)
+    for m in CANDIDATE.finditer("".join(rest) + text[at:]):
+        found += [(m.start() + start, len(BASE), "format", m.start() + end) for start, end in default_scorer().spans(m[0])]
     return [(kind, start, end) for start, _, kind, end in sorted(found)]
 
 
