@@ -5,6 +5,8 @@ each group of near duplicates, drop documents with benchmark passages, replace
 personal data by pseudonyms, and repeat or leave out documents so that the
 sources reach their target shares. Each stage's result is written before the
 next one reads it, so a lost executor never sends the work back to the start.
+Documents without an id are treated one by one like all others, as if their ids
+came after every given one, and leave the pipeline without an id.
 
 Run it with ``run(spark, folder)``; the folder holds documents.parquet and
 benchmark.parquet.
@@ -24,15 +26,31 @@ from tillflow.llm.source_mix import mix_sources
 from tillflow.llm.tables import saved
 
 
+def with_row_ids(docs: DataFrame) -> DataFrame:
+    """``docs``, read from Parquet files, with ``_row``: the document's id, or
+    for one without an id a number above 2**62 made from its place in the files."""
+    place = F.xxhash64("_metadata.file_path", "_metadata.row_index").bitwiseAND(F.lit(2**62 - 1))
+    return docs.select("*", F.coalesce("doc_id", place + F.lit(2**62)).alias("_row"))
+
+
+def by_row(docs: DataFrame) -> DataFrame:
+    """The same documents with ``_row`` as their id."""
+    return docs.withColumn("doc_id", F.col("_row")).drop("_row")
+
+
 def good_documents(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
     """The documents that pass the quality rules."""
-    return docs.join(judge_quality(docs).filter("kept").select("doc_id"), "doc_id", "left_semi")
+    rows = with_row_ids(docs)
+    good = judge_quality(by_row(rows)).filter("kept").select(F.col("doc_id").alias("_row"))
+    return rows.join(good, "_row", "left_semi").select(*docs.columns)
 
 
 def distinct_documents(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
     """Of each group of near duplicates, the document with the smallest id."""
-    groups = near_duplicates(docs, shingle_words=4, max_distance=4)
-    return docs.join(groups.filter("doc_id = component_id").select("doc_id"), "doc_id", "left_semi")
+    rows = with_row_ids(docs)
+    groups = near_duplicates(by_row(rows), shingle_words=4, max_distance=4)
+    first = groups.filter("doc_id = component_id").select(F.col("doc_id").alias("_row"))
+    return rows.join(first, "_row", "left_semi").select(*docs.columns)
 
 
 def clean_documents(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
@@ -47,8 +65,9 @@ def private_documents(spark: SparkSession, docs: DataFrame, folder: str) -> Data
 
 def mixed_documents(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
     """The corpus: each document as often as the mix takes it, numbered in ``copy``."""
-    taken = mix_sources(docs).filter("copies > 0").select("doc_id", "copies")
-    repeated = docs.join(taken, "doc_id").withColumn("copy", F.explode(F.sequence(F.lit(1).cast("bigint"), "copies")))
+    rows = with_row_ids(docs)
+    taken = mix_sources(by_row(rows)).filter("copies > 0").select(F.col("doc_id").alias("_row"), "copies")
+    repeated = rows.join(taken, "_row").withColumn("copy", F.explode(F.sequence(F.lit(1).cast("bigint"), "copies")))
     return repeated.select(*docs.columns, "copy")
 
 

@@ -61,8 +61,10 @@ def format_chats(messages: DataFrame, branches: int = 1, learn_from: str = "assi
     ties go to the smaller leaf. Returns tree, leaf, formatted and loss_spans:
     begin and length, in characters of ``formatted``, of each text by
     ``learn_from``. Null roles and texts are written as empty. A message whose
-    parent is missing heads its path.
+    parent is missing heads its path. Messages without a tree form one tree.
     """
+    # A structure equals another that holds null too, so the joins keep such messages.
+    messages = messages.withColumn("tree", F.struct("tree"))
     own = messages.select("tree", "node", "role", "text", F.coalesce("score", F.lit(0.0)).alias("score"))
     paths = reply_paths(messages).join(own, ["tree", "node"])
     scored = paths.groupBy("tree", "leaf").agg(F.sum("score").alias("_path_score"))
@@ -80,7 +82,7 @@ def format_chats(messages: DataFrame, branches: int = 1, learn_from: str = "assi
     )
     learnt = F.filter("turns", lambda t: t["role"] == learn_from)
     return listed.select(
-        "tree",
+        F.col("tree.tree").alias("tree"),
         "leaf",
         F.array_join(F.transform("turns", lambda t: t["turn"]), "").alias("formatted"),
         F.transform(learnt, lambda t: F.struct(t["begin"].alias("begin"), t["length"].alias("length"))).alias("loss_spans"),
@@ -113,7 +115,8 @@ def as_tree(conversations: DataFrame) -> DataFrame:
 def chat_digests(conversations: DataFrame) -> DataFrame:
     """Format every conversation and sum up what the output says: conv_id,
     n_turns, turns_sha256 (role and text of each turn, a newline after each),
-    loss_chars and loss_sha256 (the learnt text), formatted_chars."""
+    loss_chars and loss_sha256 (the learnt text), formatted_chars. Turns
+    without a conv_id form one conversation."""
     back = read_chats(format_chats(as_tree(conversations)))
     said = F.array_join(F.transform("turns", lambda t: F.concat(t["role"], F.lit("\n"), t["text"], F.lit("\n"))), "")
     return back.select(
