@@ -3,7 +3,10 @@ data folder: documents, labels, benchmark, conversations and pages."""
 
 from __future__ import annotations
 
+import os
+
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from tillflow.llm.credentials import scan_credentials
 from tillflow.llm.decontamination import find_passages
@@ -12,8 +15,10 @@ from tillflow.llm.pseudonyms import pseudonymise
 from tillflow.llm.quality_rules import judge_quality
 from tillflow.llm.repeated_text import remove_repeats
 from tillflow.llm.source_mix import mix_sources
+from tillflow.llm.token_ids import read_token_ids, write_token_ids
 from tillflow.llm.toxicity import score_toxicity
 from tillflow.llm.warc import archive_round_trip
+from tillflow.session import run_folder
 
 #: Names the session setting that holds the secret of the pseudonyms.
 PSEUDONYM_KEY = "spark.tillflow.pseudonymKey"
@@ -72,3 +77,13 @@ def page_archives(spark: SparkSession, folder: str) -> DataFrame:
 def document_credentials(spark: SparkSession, folder: str) -> DataFrame:
     """Passwords, keys and other secrets in every document."""
     return scan_credentials(table(spark, folder, "documents"))
+
+
+def token_id_files(spark: SparkSession, folder: str) -> DataFrame:
+    """All documents written as token ids and listed as read back: where each
+    one starts, how many ids it has and their checksum."""
+    files = run_folder(spark, "token-ids")
+    tokenizer = os.path.join(os.environ["TOKENIZER_DIR"], "word_bpe_49k.json")
+    write_token_ids(table(spark, folder, "documents"), files, tokenizer, end_id=1)
+    length = (F.octet_length("ids") / 4).cast("long")
+    return read_token_ids(spark, files).select("doc_id", "start", length.alias("n_tokens"), F.crc32("ids").alias("ids_crc32"))
