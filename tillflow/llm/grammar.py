@@ -12,8 +12,8 @@ from dataclasses import dataclass
 
 import numpy as np
 
-#: Cells of the hashed count that finds candidates before pairs are counted exactly.
-CELLS = 1 << 20
+#: Cells in which pairs are counted, as a power of two.
+CELL_BITS = 18
 
 
 @dataclass
@@ -62,17 +62,26 @@ class Grammar:
         return self.expand(symbols[lo:hi])[start - skipped : stop - skipped]
 
 
-def _frequent(symbols: np.ndarray, inside: np.ndarray, least: int) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-    """Places of all pairs that occur at least ``least`` times, the number of
-    each place's pair, and how often each pair occurs."""
+def _frequent(symbols: np.ndarray, inside: np.ndarray, least: int, turn: int) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """Places of pairs that occur at least ``least`` times, the number of each
+    place's pair, and how often each pair occurs. Pairs are counted in hashed
+    cells. Of pairs that share a cell one is taken; ``turn`` changes the hash,
+    so the others get their turn."""
     left, right = symbols[:-1], symbols[1:]
-    cells = (left * np.uint32(2654435761) ^ right * np.uint32(40503)) & np.uint32(CELLS - 1)
-    counts = np.bincount(cells[inside], minlength=CELLS)
-    places = np.flatnonzero((counts >= least)[cells] & inside)
-    keys = left[places].astype(np.uint64) << np.uint64(32) | right[places]
-    _, pair, often = np.unique(keys, return_inverse=True, return_counts=True)
-    enough = often[pair] >= least
-    return places[enough], pair[enough], often
+    cells = (left * np.uint32(2654435761 + 2 * turn) ^ right * np.uint32(2246822519)) >> np.uint32(32 - CELL_BITS)
+    busy = np.bincount(cells, minlength=1 << CELL_BITS) >= least
+    places = np.flatnonzero(busy[cells] & inside)
+    cells, left, right = cells[places], left[places], right[places]
+    owner = np.zeros(1 << CELL_BITS, dtype=np.int32)
+    owner[cells] = np.arange(len(places), dtype=np.int32)
+    first = owner[cells]
+    same = (left[first] == left) & (right[first] == right)
+    places, cells = places[same], cells[same]
+    often = np.bincount(cells, minlength=1 << CELL_BITS)
+    enough = often >= least
+    number = np.cumsum(enough) - 1
+    kept = enough[cells]
+    return places[kept], number[cells[kept]], often[enough]
 
 
 def _apart(places: np.ndarray, pair: np.ndarray, often: np.ndarray) -> np.ndarray:
@@ -88,17 +97,17 @@ def _apart(places: np.ndarray, pair: np.ndarray, often: np.ndarray) -> np.ndarra
     return taken
 
 
-def compress(ids: np.ndarray, ends: np.ndarray, first: int, least: int = 8) -> Grammar:
+def pair_up(ids: np.ndarray, ends: np.ndarray, first: int, least: int = 8) -> Grammar:
     """The grammar of ``ids`` (all below ``first``), documents of which end at
     ``ends``. Pairs become rules as long as they occur ``least`` times; the
     most frequent come first."""
     symbols, ends = ids.astype(np.uint32), ends.astype(np.int64)
-    rules, made = [], 0
-    bar = max(least, len(symbols) // 256)
+    rules, made, turn = [], 0, 0
+    bar = max(least, len(symbols) // 1024)
     while True:
         inside = np.ones(max(len(symbols) - 1, 0), dtype=bool)
         inside[ends[(ends > 0) & (ends < len(symbols))] - 1] = False
-        places, pair, often = _frequent(symbols, inside, bar) if inside.any() else (ends[:0],) * 3
+        places, pair, often = _frequent(symbols, inside, bar, turn) if inside.any() else (ends[:0],) * 3
         taken = _apart(places, pair, often)
         kept = np.bincount(pair[taken], minlength=len(often)) >= min(bar, least)
         taken &= kept[pair]
@@ -111,9 +120,9 @@ def compress(ids: np.ndarray, ends: np.ndarray, first: int, least: int = 8) -> G
             stays[at + 1] = False
             ends = np.r_[0, np.cumsum(stays)][ends]
             symbols = symbols[stays]
-        if bar == least and taken.sum() * 100 < len(symbols):
+        if bar == least and taken.sum() * 30 < len(symbols):
             break
-        bar = max(least, bar // 4)
+        bar, turn = max(least, bar // 16), turn + 1
     table = np.concatenate(rules) if rules else np.empty((0, 2), dtype=np.uint32)
     lengths = np.ones(first + made, dtype=np.int64)
     done = first

@@ -16,10 +16,11 @@ import uuid
 from collections.abc import Iterator
 from dataclasses import dataclass
 from functools import lru_cache
-from itertools import accumulate
+from itertools import accumulate, compress
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyarrow import fs
 from pyspark import TaskContext
 from pyspark.sql import DataFrame, SparkSession
@@ -33,13 +34,13 @@ from pyspark.sql.datasource import (
 )
 from tokenizers import Tokenizer
 
-from tillflow.llm.grammar import Grammar, compress
+from tillflow.llm.grammar import Grammar, pair_up
 
 INDEX = "index.json"
 #: Distinct words whose ids a worker remembers, and words encoded in one call.
-WORDS, TOGETHER = 500_000, 100
-#: Characters tokenized at a time, unless one text is longer.
-CHARACTERS = 1 << 23
+WORDS, TOGETHER = 400_000, 100
+#: Bytes of text tokenized at a time, unless one text is longer.
+BYTES = 1 << 22
 
 
 class WordIds(dict):
@@ -49,12 +50,9 @@ class WordIds(dict):
     def __init__(self, tokenizer: Tokenizer):
         super().__init__()
         self.tokenizer = tokenizer
-        self.forget()
-
-    def forget(self) -> None:
-        self.clear()
         self.new: list[str] = []
-        self.flat, self.begin, self.size = np.empty(0, np.uint32), np.empty(0, np.int64), np.empty(0, np.int64)
+        self.flat, self.size = np.empty(0, np.uint32), np.empty(0, np.int32)
+        self.begin, self.again = np.empty(0, np.int64), np.empty(0, bool)
 
     def __missing__(self, word: str) -> int:
         self[word] = number = len(self)
@@ -68,23 +66,36 @@ class WordIds(dict):
         for group, found in zip(groups, self.tokenizer.encode_batch([" ".join(g) for g in groups], add_special_tokens=False)):
             ends = np.fromiter(accumulate(len(word) + 1 for word in group), np.int64, len(group))
             places = np.fromiter((start for start, _ in found.offsets), np.int64, len(found))
-            size.append(np.diff(np.searchsorted(places, ends), prepend=0))
+            size.append(np.diff(np.searchsorted(places, ends), prepend=0).astype(np.int32))
             flat.append(np.array(found.ids, dtype=np.uint32))
+        self.again = np.r_[self.again, np.zeros(len(self.new), dtype=bool)]
         self.flat, self.size, self.new = np.concatenate(flat), np.concatenate(size), []
-        self.begin = np.cumsum(self.size) - self.size
+        self.begin = np.cumsum(self.size, dtype=np.int64) - self.size
+
+    def forget(self) -> None:
+        """Keep the words that came again since they were learned or last kept."""
+        words = list(compress(self, self.again))
+        self.flat, self.size = self.flat[np.repeat(self.again, self.size)], self.size[self.again]
+        self.begin, self.again = np.cumsum(self.size, dtype=np.int64) - self.size, np.zeros(len(words), dtype=bool)
+        self.clear()
+        self.update(zip(words, range(len(words))))
 
-    def encode(self, texts: list[str], end_id: int) -> tuple[np.ndarray, np.ndarray]:
+    def encode(self, texts: pa.Array, end_id: int) -> tuple[np.ndarray, np.ndarray]:
         """The ids of all ``texts``, ``end_id`` after each, and where each text ends."""
         if len(self) > WORDS:
             self.forget()
-        words = [np.fromiter(map(self.__getitem__, text.replace("\n", " ").split(" ")), np.int64) for text in texts]
+        words = pc.split_pattern(pc.replace_substring(texts, "\n", " "), " ")
+        distinct = words.flatten().dictionary_encode()
+        before = len(self)
+        known = np.fromiter(map(self.__getitem__, distinct.dictionary.to_pylist()), np.int32, len(distinct.dictionary))
         if self.new:
             self.learn()
-        number = np.concatenate(words)
+        self.again[known[known < before]] = True
+        number = known[distinct.indices.to_numpy()]
         size = self.size[number]
-        after = np.cumsum(size)
+        after = np.cumsum(size, dtype=np.int64)
         ids = self.flat[np.repeat(self.begin[number] - after + size, size) + np.arange(after[-1])]
-        ends = after[np.cumsum([len(w) for w in words]) - 1]
+        ends = after[np.cumsum(pc.list_value_length(words).to_numpy()) - 1]
         return np.insert(ids, ends, np.uint32(end_id)), ends + np.arange(1, len(texts) + 1)
 
 
@@ -103,16 +114,16 @@ def tokenise(docs: DataFrame, tokenizer_file: str, end_id: int) -> DataFrame:
     def encode(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         known = word_ids(tokenizer)
         for batch in batches:
-            texts = [text or "" for text in batch.column(1).to_pylist()]
+            texts = batch.column(1).fill_null("")
+            held = np.cumsum(pc.binary_length(texts).to_numpy(zero_copy_only=False).astype(np.int64))
             start = 0
             while start < len(texts):
-                stop, held = start + 1, len(texts[start])
-                while stop < len(texts) and held + len(texts[stop]) <= CHARACTERS:
-                    held, stop = held + len(texts[stop]), stop + 1
+                room = held[start - 1] + BYTES if start else BYTES
+                stop = max(start + 1, int(np.searchsorted(held, room, "right")))
                 ids, ends = known.encode(texts[start:stop], end_id)
-                offsets = pa.py_buffer(np.r_[0, ends * 4].astype(np.int64))
-                data = pa.Array.from_buffers(pa.large_binary(), stop - start, [None, offsets, pa.py_buffer(ids.astype("<u4"))])
-                yield pa.RecordBatch.from_arrays([batch.column(0)[start:stop], data.cast(pa.binary())], ["doc_id", "ids"])
+                offsets = pa.py_buffer(np.r_[0, ends * 4].astype(np.int32))
+                data = pa.Array.from_buffers(pa.binary(), stop - start, [None, offsets, pa.py_buffer(ids.astype("<u4"))])
+                yield pa.RecordBatch.from_arrays([batch.column(0)[start:stop], data], ["doc_id", "ids"])
                 start = stop
 
     return docs.select(F.col("doc_id").cast("long").alias("doc_id"), "text").mapInArrow(encode, "doc_id long, ids binary")
@@ -121,7 +132,7 @@ def tokenise(docs: DataFrame, tokenizer_file: str, end_id: int) -> DataFrame:
 def pack(doc_ids: pa.Array, ids: np.ndarray, ends: np.ndarray, first_rule: int) -> bytes:
     """One shard: the grammar, and each document's id and end in it. A symbol
     takes as few bytes as the largest one needs."""
-    grammar = compress(ids, ends, first_rule)
+    grammar = pair_up(ids, ends, first_rule)
     width = (int(first_rule + len(grammar.rules)).bit_length() + 7) // 8
     thin = lambda symbols: np.ascontiguousarray(symbols.astype("<u4")).view(np.uint8).reshape(-1, 4)[:, :width]
     out = io.BytesIO()
@@ -257,7 +268,7 @@ class TokenSource(DataSource):
         return TokenWriter(self.options["path"], int(self.options["first_rule"]), int(self.options["shard_ids"]))
 
 
-def write_token_ids(docs: DataFrame, folder: str, tokenizer_file: str, end_id: int, shard_ids: int = 1 << 21) -> None:
+def write_token_ids(docs: DataFrame, folder: str, tokenizer_file: str, end_id: int, shard_ids: int = 1 << 20) -> None:
     """Tokenize ``docs`` (doc_id, text) and write them to the new ``folder`` in
     ascending order of doc_id, ones without an id first. ``shard_ids``: token
     ids after which a shard closes. Documents are never split or joined."""
