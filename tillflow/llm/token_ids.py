@@ -16,7 +16,7 @@ import uuid
 from collections.abc import Iterator
 from dataclasses import dataclass
 from functools import lru_cache
-from itertools import accumulate, compress
+from itertools import accumulate, batched, compress
 
 import numpy as np
 import pyarrow as pa
@@ -24,7 +24,6 @@ import pyarrow.compute as pc
 from pyarrow import fs
 from pyspark import TaskContext
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 from pyspark.sql.datasource import (
     DataSource,
     DataSourceArrowWriter,
@@ -37,10 +36,10 @@ from tokenizers import Tokenizer
 from tillflow.llm.grammar import Grammar, pair_up
 
 INDEX = "index.json"
-#: Distinct words whose ids a worker remembers, and words encoded in one call.
-WORDS, TOGETHER = 400_000, 100
+#: Distinct words whose ids a worker remembers; words tokenized in one text and in one call.
+WORDS, WORDS_PER_TEXT, WORDS_PER_CALL = 250_000, 100, 10_000
 #: Bytes of text tokenized at a time, unless one text is longer.
-BYTES = 1 << 22
+BYTES = 1 << 21
 
 
 class WordIds(dict):
@@ -61,13 +60,14 @@ class WordIds(dict):
 
     def learn(self) -> None:
         """Tokenize the new words, many in one text, and cut the ids at their places."""
-        groups = [self.new[i : i + TOGETHER] for i in range(0, len(self.new), TOGETHER)]
         flat, size = [self.flat], [self.size]
-        for group, found in zip(groups, self.tokenizer.encode_batch([" ".join(g) for g in groups], add_special_tokens=False)):
-            ends = np.fromiter(accumulate(len(word) + 1 for word in group), np.int64, len(group))
-            places = np.fromiter((start for start, _ in found.offsets), np.int64, len(found))
-            size.append(np.diff(np.searchsorted(places, ends), prepend=0).astype(np.int32))
-            flat.append(np.array(found.ids, dtype=np.uint32))
+        for words in batched(self.new, WORDS_PER_CALL):
+            groups = list(batched(words, WORDS_PER_TEXT))
+            for group, found in zip(groups, self.tokenizer.encode_batch([" ".join(g) for g in groups], add_special_tokens=False)):
+                ends = np.fromiter(accumulate(len(word) + 1 for word in group), np.int64, len(group))
+                places = np.fromiter((start for start, _ in found.offsets), np.int64, len(found))
+                size.append(np.diff(np.searchsorted(places, ends), prepend=0).astype(np.int32))
+                flat.append(np.array(found.ids, dtype=np.uint32))
         self.again = np.r_[self.again, np.zeros(len(self.new), dtype=bool)]
         self.flat, self.size, self.new = np.concatenate(flat), np.concatenate(size), []
         self.begin = np.cumsum(self.size, dtype=np.int64) - self.size
@@ -105,28 +105,20 @@ def word_ids(tokenizer: str) -> WordIds:
     return WordIds(Tokenizer.from_str(tokenizer))
 
 
-def tokenise(docs: DataFrame, tokenizer_file: str, end_id: int) -> DataFrame:
-    """(doc_id, ids): every whole text's token ids and ``end_id``, as
-    little-endian unsigned 32-bit integers. A null text counts as empty."""
-    with open(tokenizer_file, encoding="utf-8") as file:
-        tokenizer = file.read()
-
-    def encode(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        known = word_ids(tokenizer)
-        for batch in batches:
-            texts = batch.column(1).fill_null("")
-            held = np.cumsum(pc.binary_length(texts).to_numpy(zero_copy_only=False).astype(np.int64))
-            start = 0
-            while start < len(texts):
-                room = held[start - 1] + BYTES if start else BYTES
-                stop = max(start + 1, int(np.searchsorted(held, room, "right")))
-                ids, ends = known.encode(texts[start:stop], end_id)
-                offsets = pa.py_buffer(np.r_[0, ends * 4].astype(np.int32))
-                data = pa.Array.from_buffers(pa.binary(), stop - start, [None, offsets, pa.py_buffer(ids.astype("<u4"))])
-                yield pa.RecordBatch.from_arrays([batch.column(0)[start:stop], data], ["doc_id", "ids"])
-                start = stop
-
-    return docs.select(F.col("doc_id").cast("long").alias("doc_id"), "text").mapInArrow(encode, "doc_id long, ids binary")
+def tokenised(batches: Iterator[pa.RecordBatch], tokenizer: str, end_id: int) -> Iterator[tuple[pa.Array, np.ndarray, np.ndarray]]:
+    """The ids of some documents (columns doc_id and text) at a time: their
+    doc_ids, all their token ids with ``end_id`` after each document, and
+    where each ends. A null text counts as empty."""
+    known = word_ids(tokenizer)
+    for batch in batches:
+        docs, texts = batch.column(0).cast(pa.int64()), batch.column(1).fill_null("")
+        held = np.cumsum(pc.binary_length(texts).to_numpy(zero_copy_only=False).astype(np.int64))
+        start = 0
+        while start < len(texts):
+            room = held[start - 1] + BYTES if start else BYTES
+            stop = max(start + 1, int(np.searchsorted(held, room, "right")))
+            yield docs[start:stop], *known.encode(texts[start:stop], end_id)
+            start = stop
 
 
 def pack(doc_ids: pa.Array, ids: np.ndarray, ends: np.ndarray, first_rule: int) -> bytes:
@@ -163,46 +155,47 @@ class WrittenFile(WriterCommitMessage):
 
 
 class TokenWriter(DataSourceArrowWriter):
-    """Writes each task's documents to a file of its own. Only files that the
-    index names count, so a task that is run again does no harm."""
-
-    def __init__(self, folder: str, first_rule: int, shard_ids: int):
-        self.folder, self.first_rule, self.shard_ids = folder, first_rule, shard_ids
+    """Tokenizes each task's documents and writes them to a file of its own.
+    Only files that the index names count, so a task that runs again does no harm."""
+
+    def __init__(self, folder: str, tokenizer: str, end_id: int, shard_ids: int):
+        self.folder, self.tokenizer, self.end_id, self.shard_ids = folder, tokenizer, end_id, shard_ids
+
+    def shards(self, batches: Iterator[pa.RecordBatch]) -> Iterator[tuple[int, bytes]]:
+        """Each shard's number of ids and bytes."""
+        first_rule = max(word_ids(self.tokenizer).tokenizer.get_vocab_size(), self.end_id + 1)
+        held: list[tuple[pa.Array, np.ndarray, np.ndarray]] = []
+        size = 0
+
+        def shard() -> tuple[int, bytes]:
+            shifts = accumulate((len(ids) for _, ids, _ in held), initial=0)
+            ends = np.concatenate([ends + shift for (_, _, ends), shift in zip(held, shifts)])
+            return size, pack(pa.concat_arrays([docs for docs, _, _ in held]), np.concatenate([ids for _, ids, _ in held]), ends, first_rule)
+
+        for some in tokenised(batches, self.tokenizer, self.end_id):
+            held.append(some)
+            size += len(some[1])
+            if size >= self.shard_ids:
+                yield shard()
+                held, size = [], 0
+        if held:
+            yield shard()
 
     def write(self, batches: Iterator[pa.RecordBatch]) -> WrittenFile:
         partition = TaskContext.get().partitionId()
-        name = f"part-{partition:06d}-{uuid.uuid4().hex[:12]}.ids"
+        name, total = f"part-{partition:06d}-{uuid.uuid4().hex[:12]}.ids", 0
         store, root = fs.FileSystem.from_uri(self.folder)
-        total, held, size = 0, [], 0
-        file = None
-
-        def flush() -> None:
-            nonlocal file
-            if file is None:
-                store.create_dir(root)
-                file = store.open_output_stream(f"{root}/{name}")
-            ends = np.cumsum([len(ids) // 4 for _, ids in held])
-            ids = np.frombuffer(b"".join(ids for _, ids in held), dtype="<u4")
-            shard = pack(pa.array([doc for doc, _ in held], pa.int64()), ids, ends, self.first_rule)
-            file.write(struct.pack("<Q", len(shard)) + shard)
-
-        for batch in batches:
-            for doc, ids in zip(batch.column(0).to_pylist(), batch.column(1).to_pylist()):
-                held.append((doc, ids))
-                size += len(ids) // 4
-                if size >= self.shard_ids:
-                    flush()
-                    total, held, size = total + size, [], 0
-        if held:
-            flush()
-        if file is not None:
-            file.close()
-        return WrittenFile(partition, name if file else "", total + size)
+        store.create_dir(root)
+        with store.open_output_stream(f"{root}/{name}") as file:
+            for size, shard in self.shards(batches):
+                file.write(struct.pack("<Q", len(shard)) + shard)
+                total += size
+        return WrittenFile(partition, name, total)
 
     def commit(self, messages: list[WrittenFile | None]) -> None:
         store, root = fs.FileSystem.from_uri(self.folder)
         store.create_dir(root)
-        files = sorted((m for m in messages if m and m.name), key=lambda m: m.partition)
+        files = sorted((m for m in messages if m), key=lambda m: m.partition)
         with store.open_output_stream(f"{root}/{INDEX}") as file:
             file.write(json.dumps([{"name": m.name, "ids": m.ids} for m in files]).encode())
 
@@ -251,8 +244,9 @@ class TokenReader(DataSourceReader):
 class TokenSource(DataSource):
     """``spark.read.format("token_ids").load(folder)``: doc_id, start (ids of
     all documents before it) and ids (little-endian unsigned 32-bit integers).
-    The option ``doc_ids``, a JSON list, picks documents. The folder may be in
-    any store that pyarrow opens."""
+    The option ``doc_ids``, a JSON list, picks documents. What is written has
+    the columns doc_id and text. The folder may be in any store that pyarrow
+    opens."""
 
     @classmethod
     def name(cls) -> str:
@@ -265,19 +259,19 @@ class TokenSource(DataSource):
         return TokenReader(self.options["path"], json.loads(self.options.get("doc_ids", "null")))
 
     def writer(self, schema, overwrite: bool) -> TokenWriter:
-        return TokenWriter(self.options["path"], int(self.options["first_rule"]), int(self.options["shard_ids"]))
+        with open(self.options["tokenizer"], encoding="utf-8") as file:
+            tokenizer = file.read()
+        return TokenWriter(self.options["path"], tokenizer, int(self.options["end_id"]), int(self.options["shard_ids"]))
 
 
 def write_token_ids(docs: DataFrame, folder: str, tokenizer_file: str, end_id: int, shard_ids: int = 1 << 20) -> None:
-    """Tokenize ``docs`` (doc_id, text) and write them to the new ``folder`` in
-    ascending order of doc_id, ones without an id first. ``shard_ids``: token
-    ids after which a shard closes. Documents are never split or joined."""
-    spark = docs.sparkSession
-    spark.dataSource.register(TokenSource)
+    """Write the token ids of ``docs`` (doc_id, text), ``end_id`` after each, to
+    the new ``folder`` in ascending order of doc_id, ones without an id first.
+    A shard closes after about ``shard_ids`` ids; documents are never split."""
+    docs.sparkSession.dataSource.register(TokenSource)
     ordered = docs.select("doc_id", "text").repartitionByRange("doc_id").sortWithinPartitions("doc_id")
-    first_rule = max(Tokenizer.from_file(tokenizer_file).get_vocab_size(), end_id + 1)
-    writer = tokenise(ordered, tokenizer_file, end_id).write.format("token_ids").mode("append")
-    writer.option("first_rule", first_rule).option("shard_ids", shard_ids).save(folder)
+    writer = ordered.write.format("token_ids").mode("append").option("tokenizer", tokenizer_file)
+    writer.option("end_id", end_id).option("shard_ids", shard_ids).save(folder)
 
 
 def read_token_ids(spark: SparkSession, folder: str, doc_ids: list[int] | None = None) -> DataFrame:
