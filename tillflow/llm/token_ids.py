@@ -220,7 +220,9 @@ class TokenReader(DataSourceReader):
         starts = accumulate((f["ids"] for f in files), initial=0)
         return [TokenFile(f"{root}/{f['name']}", start) for f, start in zip(files, starts)]
 
-    def read(self, partition: TokenFile) -> Iterator[pa.RecordBatch]:
+    def read(self, partition: TokenFile | None) -> Iterator[pa.RecordBatch]:
+        if partition is None:  # an empty folder
+            return
         store, _ = fs.FileSystem.from_uri(self.folder)
         start = partition.start
         with store.open_input_file(partition.path) as file:
