@@ -69,19 +69,18 @@ def _frequent(symbols: np.ndarray, inside: np.ndarray, least: int, turn: int) ->
     so the others get their turn."""
     left, right = symbols[:-1], symbols[1:]
     cells = (left * np.uint32(2654435761 + 2 * turn) ^ right * np.uint32(2246822519)) >> np.uint32(32 - CELL_BITS)
+    cells = cells.astype(np.intp)
     busy = np.bincount(cells, minlength=1 << CELL_BITS) >= least
-    places = np.flatnonzero(busy[cells] & inside)
-    cells, left, right = cells[places], left[places], right[places]
-    owner = np.zeros(1 << CELL_BITS, dtype=np.int32)
-    owner[cells] = np.arange(len(places), dtype=np.int32)
-    first = owner[cells]
-    same = (left[first] == left) & (right[first] == right)
+    places = np.flatnonzero(busy.take(cells) & inside)
+    cells, pairs = cells.take(places), left.take(places) | right.take(places).astype(np.uint64) << np.uint64(32)
+    owner = np.zeros(1 << CELL_BITS, dtype=np.uint64)
+    owner[cells] = pairs
+    same = owner.take(cells) == pairs
     places, cells = places[same], cells[same]
     often = np.bincount(cells, minlength=1 << CELL_BITS)
     enough = often >= least
-    number = np.cumsum(enough) - 1
-    kept = enough[cells]
-    return places[kept], number[cells[kept]], often[enough]
+    kept = enough.take(cells)
+    return places[kept], (np.cumsum(enough) - 1).take(cells[kept]), often[enough]
 
 
 def _apart(places: np.ndarray, pair: np.ndarray, often: np.ndarray) -> np.ndarray:
@@ -97,7 +96,7 @@ def _apart(places: np.ndarray, pair: np.ndarray, often: np.ndarray) -> np.ndarra
     return taken
 
 
-def pair_up(ids: np.ndarray, ends: np.ndarray, first: int, least: int = 8) -> Grammar:
+def pair_up(ids: np.ndarray, ends: np.ndarray, first: int, least: int = 16) -> Grammar:
     """The grammar of ``ids`` (all below ``first``), documents of which end at
     ``ends``. Pairs become rules as long as they occur ``least`` times; the
     most frequent come first."""

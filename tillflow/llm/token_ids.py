@@ -37,20 +37,30 @@ from tillflow.llm.grammar import Grammar, pair_up
 
 INDEX = "index.json"
 #: Distinct words whose ids a worker remembers; words tokenized in one text and in one call.
-WORDS, WORDS_PER_TEXT, WORDS_PER_CALL = 250_000, 100, 10_000
+WORDS, WORDS_PER_TEXT, WORDS_PER_CALL = 500_000, 100, 10_000
 #: Bytes of text tokenized at a time, unless one text is longer.
-BYTES = 1 << 21
+BYTES = 1 << 22
+#: A letter and the ASCII punctuation that follows it at a word's end.
+PUNCTUATED = r"([a-z])([!-/:-@\[-`{-~]+)$"
+
+
+def runs(flat: np.ndarray, begin: np.ndarray, size: np.ndarray) -> np.ndarray:
+    """The runs of ``flat`` that start at ``begin`` and are ``size`` long, joined."""
+    after = np.cumsum(size, dtype=np.int64)
+    return flat.take(np.repeat(begin - after + size, size) + np.arange(after[-1] if len(after) else 0))
 
 
 class WordIds(dict):
     """Token ids of whole texts, word by word, for tokenizers that take white
-    space only as the end of a word. Words seen before are looked up."""
+    space only as the end of a word, ignore letter case and never join a
+    letter with punctuation. Words seen before are looked up, without the
+    punctuation at their end."""
 
     def __init__(self, tokenizer: Tokenizer):
         super().__init__()
         self.tokenizer = tokenizer
         self.new: list[str] = []
-        self.flat, self.size = np.empty(0, np.uint32), np.empty(0, np.int32)
+        self.flat, self.size = np.empty(0, np.uint32), np.empty(0, np.int64)
         self.begin, self.again = np.empty(0, np.int64), np.empty(0, bool)
 
     def __missing__(self, word: str) -> int:
@@ -66,17 +76,17 @@ class WordIds(dict):
             for group, found in zip(groups, self.tokenizer.encode_batch([" ".join(g) for g in groups], add_special_tokens=False)):
                 ends = np.fromiter(accumulate(len(word) + 1 for word in group), np.int64, len(group))
                 places = np.fromiter((start for start, _ in found.offsets), np.int64, len(found))
-                size.append(np.diff(np.searchsorted(places, ends), prepend=0).astype(np.int32))
+                size.append(np.diff(np.searchsorted(places, ends), prepend=0))
                 flat.append(np.array(found.ids, dtype=np.uint32))
         self.again = np.r_[self.again, np.zeros(len(self.new), dtype=bool)]
         self.flat, self.size, self.new = np.concatenate(flat), np.concatenate(size), []
-        self.begin = np.cumsum(self.size, dtype=np.int64) - self.size
+        self.begin = np.cumsum(self.size) - self.size
 
     def forget(self) -> None:
         """Keep the words that came again since they were learned or last kept."""
         words = list(compress(self, self.again))
         self.flat, self.size = self.flat[np.repeat(self.again, self.size)], self.size[self.again]
-        self.begin, self.again = np.cumsum(self.size, dtype=np.int64) - self.size, np.zeros(len(words), dtype=bool)
+        self.begin, self.again = np.cumsum(self.size) - self.size, np.zeros(len(words), dtype=bool)
         self.clear()
         self.update(zip(words, range(len(words))))
 
@@ -85,17 +95,23 @@ class WordIds(dict):
         if len(self) > WORDS:
             self.forget()
         words = pc.split_pattern(pc.replace_substring(texts, "\n", " "), " ")
-        distinct = words.flatten().dictionary_encode()
+        coded = words.flatten().dictionary_encode()
+        distinct = pc.if_else(pc.string_is_ascii(coded.dictionary), pc.ascii_lower(coded.dictionary), coded.dictionary)
+        pieces = pc.split_pattern(pc.replace_substring_regex(distinct, PUNCTUATED, r"\1 \2"), " ")
+        parts = pieces.flatten().dictionary_encode()
         before = len(self)
-        known = np.fromiter(map(self.__getitem__, distinct.dictionary.to_pylist()), np.int32, len(distinct.dictionary))
+        known = np.fromiter(map(self.__getitem__, parts.dictionary.to_numpy(zero_copy_only=False)), np.int64, len(parts.dictionary))
         if self.new:
             self.learn()
         self.again[known[known < before]] = True
-        number = known[distinct.indices.to_numpy()]
-        size = self.size[number]
-        after = np.cumsum(size, dtype=np.int64)
-        ids = self.flat[np.repeat(self.begin[number] - after + size, size) + np.arange(after[-1])]
-        ends = after[np.cumsum(pc.list_value_length(words).to_numpy()) - 1]
+
+        number = known.take(parts.indices)
+        flat = runs(self.flat, self.begin.take(number), self.size.take(number))
+        borders = np.r_[0, np.cumsum(self.size.take(number))].take(pieces.offsets)
+        places = coded.indices.to_numpy().astype(np.intp)
+        size = np.diff(borders).take(places)
+        ids = runs(flat, borders.take(places), size)
+        ends = np.r_[0, np.cumsum(size)].take(words.offsets)[1:]
         return np.insert(ids, ends, np.uint32(end_id)), ends + np.arange(1, len(texts) + 1)
 
 
