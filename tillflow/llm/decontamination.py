@@ -49,14 +49,14 @@ def best_match(pattern: str, text: str) -> tuple[int, int]:
 class PassageFinder:
     """Finds the items of one block of the benchmark in texts."""
 
-    def __init__(self, items: list[tuple[int, str]], max_error_rate: float, min_piece: int):
+    def __init__(self, items: list[tuple[int, str]], max_error_rate: float):
         self.items = []
         places: dict[str, list[tuple[int, int]]] = {}
         for item_id, text in items:
             body = plain(text)
             if len(body) < 3:
                 continue
-            errors = max(0, min(int(len(body) * max_error_rate), len(body) // min_piece - 1))
+            errors = int(len(body) * max_error_rate)
             cuts = [round(i * len(body) / (errors + 1)) for i in range(errors + 2)]
             for a, b in zip(cuts, cuts[1:]):
                 places.setdefault(body[a:b], []).append((len(self.items), a))
@@ -98,7 +98,7 @@ def _blocks(benchmark: DataFrame, block_chars: int) -> Iterator[list[tuple[int,
 
 
 def find_passages(
-    docs: DataFrame, benchmark: DataFrame, max_error_rate: float = 0.06, min_piece: int = 12, block_chars: int = 4_000_000
+    docs: DataFrame, benchmark: DataFrame, max_error_rate: float = 0.06, block_chars: int = 4_000_000
 ) -> DataFrame:
     """(doc_id, item_id, distance) for each benchmark item that a document
     holds with at most ``max_error_rate`` edits a character, letter case,
@@ -112,7 +112,7 @@ def find_passages(
     for items in _blocks(benchmark, block_chars):
 
         def search(batches: Iterator[pa.RecordBatch], items=items) -> Iterator[pa.RecordBatch]:
-            finder = PassageFinder(items, max_error_rate, min_piece)
+            finder = PassageFinder(items, max_error_rate)
             for batch in batches:
                 rows = [(d, i, e) for d, t in zip(batch["doc_id"].to_pylist(), batch["text"].to_pylist()) for i, e in finder.find(t)]
                 yield pa.RecordBatch.from_pylist([dict(zip(("doc_id", "item_id", "distance"), r)) for r in rows], SCHEMA)
@@ -125,13 +125,13 @@ def find_passages(
 SCHEMA = pa.schema([("doc_id", pa.int64()), ("item_id", pa.int64()), ("distance", pa.int64())])
 
 
-def _free_of(items: list[tuple[int, str]], max_error_rate: float, min_piece: int):
+def _free_of(items: list[tuple[int, str]], max_error_rate: float):
     """A column function: whether a text holds none of ``items``. Each task
     builds its finder once."""
 
     @F.pandas_udf("boolean")
     def free(batches: Iterator[pd.Series]) -> Iterator[pd.Series]:
-        finder = PassageFinder(items, max_error_rate, min_piece)
+        finder = PassageFinder(items, max_error_rate)
         for texts in batches:
             yield pd.Series([not finder.find(t) for t in texts], dtype=bool)
 
@@ -139,11 +139,11 @@ def _free_of(items: list[tuple[int, str]], max_error_rate: float, min_piece: int
 
 
 def without_passages(
-    docs: DataFrame, benchmark: DataFrame, max_error_rate: float = 0.06, min_piece: int = 12, block_chars: int = 4_000_000
+    docs: DataFrame, benchmark: DataFrame, max_error_rate: float = 0.06, block_chars: int = 4_000_000
 ) -> DataFrame:
     """``docs`` less those that hold a benchmark item, as ``find_passages``
     finds them; the others keep all their columns. No row is moved."""
     for items in _blocks(benchmark, block_chars):
 
-        docs = docs.filter(_free_of(items, max_error_rate, min_piece)(F.col("text")))
+        docs = docs.filter(_free_of(items, max_error_rate)(F.col("text")))
     return docs
