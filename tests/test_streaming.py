@@ -181,7 +181,7 @@ def test_running_totals_stream_continues_across_batches(spark, small_folder, dra
 
     out = f"{scratch}/changelog"
     stream = jobs.landed_stream(spark, drained.landed, max_files_per_trigger=1)
-    emit_running_totals(stream, out, f"{scratch}/_cp", {"availableNow": True}).awaitTermination()
+    emit_running_totals(stream, out, f"{scratch}/totals", f"{scratch}/_cp", {"availableNow": True}).awaitTermination()
     got = {(r["partition"], r["offset"]): r for r in spark.read.parquet(out).collect()}
     landed = batches.read_all(spark, drained.landed, jobs.LANDED_SCHEMA)
     assert len(got) == landed.count()
@@ -195,7 +195,7 @@ def test_running_totals_stream_continues_across_batches(spark, small_folder, dra
     assert all(any(abs(x - expected_last[c]) < 1e-6 for x in v) for c, v in emitted.items())
     # With the whole input in one batch it is the batch changelog.
     one = f"{scratch}/changelog_one"
-    emit_running_totals(jobs.landed_stream(spark, drained.landed), one, f"{scratch}/_cp1", {"availableNow": True}).awaitTermination()
+    emit_running_totals(jobs.landed_stream(spark, drained.landed), one, f"{scratch}/totals_one", f"{scratch}/_cp1", {"availableNow": True}).awaitTermination()
     single = {(r["partition"], r["offset"]): r["total_sales"] for r in spark.read.parquet(one).collect()}
     batch = {(r["partition"], r["offset"]): r["total_sales"] for r in running_totals(landed).collect()}
     assert single.keys() == batch.keys()

@@ -23,6 +23,7 @@ from pyspark.sql import functions as F
 from tillflow.schema import WIRE_NAMES
 
 FIELD_MAP = "map<string,string>"
+END_MARK = "end of body"
 
 # Rejection reasons, in the order they are tested.
 REASONS = [
@@ -43,7 +44,7 @@ ISO_UTC = r"(\+0000|\+00:00)$"
 EPOCH_DIGITS = r"^-?[0-9]{1,18}$"
 NUMBER = r"^\s*[+-]?([0-9]+(\.[0-9]*)?|\.[0-9]+)([eE][+-]?[0-9]+)?\s*$"
 # A JSON scalar other than null: number, true, false or a quoted string.
-JSON_SCALAR = r'^\s*(-?(0|[1-9][0-9]*)(\.[0-9]+)?([eE][+-]?[0-9]+)?|true|false|"([^"\\]|\\.)*")\s*$'
+JSON_SCALAR = r'^\s*(-?(0|[1-9][0-9]*)(\.[0-9]+)?([eE][+-]?[0-9]+)?|true|false|"(?:[^"\\]++|\\.)*+")\s*$'
 # Epoch milliseconds of 0001-01-01 and of the last millisecond of 9999.
 MIN_EPOCH_MS = -62135596800000
 MAX_EPOCH_MS = 253402300799999
@@ -53,14 +54,18 @@ def body_text(value: Column) -> Column:
     return value.cast("string")
 
 
-def parse_fields(text: Column) -> Column:
-    """Top-level fields of a JSON object as name -> raw JSON text; null when
-    the text is not a JSON object."""
-    # Inside brackets, anything after the object makes the array invalid or longer.
+def parse_objects(text: Column) -> Column:
+    """The body parsed inside an array that ends with a mark. Text after the
+    body's object makes the array invalid, longer, or end before the mark."""
     strict = {"allowSingleQuotes": "false", "allowNonNumericNumbers": "false"}
-    objects = F.from_json(F.concat(F.lit("["), text, F.lit("]")), f"array<{FIELD_MAP}>", strict)
-    only = F.transform(F.array(objects), lambda o: F.when(F.size(o) == 1, F.get(o, F.lit(0))))
-    return F.get(only, F.lit(0))
+    return F.from_json(F.concat(F.lit("["), text, F.lit(f',{{"{END_MARK}":0}}]')), f"array<{FIELD_MAP}>", strict)
+
+
+def only_object(objects: Column) -> Column:
+    """Top-level fields of the body's object as name -> raw JSON text; null when
+    the text is anything but one JSON object."""
+    whole = (F.size(objects) == 2) & F.map_contains_key(F.get(objects, F.lit(1)), F.lit(END_MARK))
+    return F.when(whole, F.get(objects, F.lit(0)))
 
 
 def field(fields: Column, wire_name: str) -> Column:
@@ -85,14 +90,6 @@ def iso_form(text: Column) -> Column:
     return text.rlike(ISO_TIME)
 
 
-def parse_time(text: Column) -> Column:
-    """A UTC timestamp cut to the millisecond; null when unparseable."""
-    millis = text.try_cast("bigint")
-    from_millis = F.when(millis.between(MIN_EPOCH_MS, MAX_EPOCH_MS), F.timestamp_millis(millis))
-    parsed = F.when(epoch_form(text), from_millis).when(iso_form(text), text.try_cast("timestamp"))
-    return F.date_trunc("millisecond", parsed).cast("timestamp")
-
-
 def raw_parses(value: Column, fields: Column) -> list[Column]:
     """Every parse a body needs, each computed once: field texts, number and
     time parses, UTF-8 validity and whether unknown fields are present.
@@ -174,15 +171,17 @@ def outcome(value: Column, fields: Column, raw: Column) -> Column:
     )
 
 
-def time_form(fields: Column) -> Column:
+def time_form(fields: Column, text: Column) -> Column:
     """How a body writes transactionDate: missing, null, epoch_millis, iso_utc,
-    iso_z, iso_offset or unparseable."""
+    iso_z, iso_offset or unparseable. ``text`` tells numbers from quoted text."""
     t = field(fields, "transactionDate")
+    kind = F.schema_of_variant(F.try_variant_get(F.try_parse_json(text), "$.transactionDate", "variant"))
+    is_number = kind.rlike("^(BIGINT|DECIMAL|DOUBLE|FLOAT)")
     return (
         F.when(~has_field(fields, "transactionDate"), "missing")
         .when(t.isNull(), "null")
-        .when(epoch_form(t) & parse_time(t).isNotNull(), "epoch_millis")
-        .when(~iso_form(t) | parse_time(t).isNull(), "unparseable")
+        .when(is_number | t.rlike("^[0-9]+$"), "epoch_millis")
+        .when(~iso_form(t) | t.try_cast("timestamp").isNull(), "unparseable")
         .when(t.rlike(ISO_UTC), "iso_utc")
         .when(t.endswith("Z"), "iso_z")
         .otherwise("iso_offset")

@@ -25,7 +25,8 @@ def decode(messages: DataFrame) -> DataFrame:
     # parsed, then every field parse is done, then the outcome is derived,
     # each exactly once. Filters on a generator's output cannot be pushed
     # below it, so nothing is evaluated twice.
-    parsed = messages.select("*", F.explode(F.array(codec.parse_fields(text))).alias("_fields"))
+    parsed = messages.select("*", F.explode(F.array(codec.parse_objects(text))).alias("_objects"))
+    parsed = parsed.withColumn("_fields", codec.only_object(F.col("_objects"))).drop("_objects")
     value, fields = F.col("value"), F.col("_fields")
     with_raw = parsed.select("*", F.explode(F.array(F.struct(*codec.raw_parses(value, fields)))).alias("_raw"))
     checked = with_raw.select(

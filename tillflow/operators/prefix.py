@@ -24,34 +24,36 @@ def running_sum(
     df: DataFrame,
     keys: list[str],
     order: list[str],
-    value: Column,
-    out: str,
+    sums: dict[str, Column],
     block_micros: int = MICROS["hour"],
 ) -> DataFrame:
-    """Add ``out``: the sum of ``value`` over the key's rows up to and
-    including this one, in ``order``. ``order[0]`` must be a timestamp column.
+    """Add a column for each of ``sums``: the sum of its value over the key's
+    rows up to and including this one, in ``order``, nulls aside; null if all
+    are. ``order[0]`` must be a timestamp column.
     Rows that tie on the whole order are summed in no fixed order.
     """
     blk = "_blk"
-    x = df.withColumn(blk, block_of(order[0], block_micros)).withColumn("_val", value)
+    x = df.withColumn(blk, block_of(order[0], block_micros))
     in_block = Window.partitionBy(*keys, blk).orderBy(*order).rowsBetween(Window.unboundedPreceding, Window.currentRow)
-    x = x.withColumn("_local", F.sum("_val").over(in_block))
+    x = x.withColumns({f"_val_{out}": value for out, value in sums.items()})
+    x = x.withColumns({f"_local_{out}": F.sum(f"_val_{out}").over(in_block) for out in sums})
     # Block totals come from the windowed rows themselves, so both sides of
     # the join below share one plan and Spark reuses its shuffle.
-    totals = x.groupBy(*keys, blk).agg(F.sum("_val").alias("_blk_total"))
+    totals = x.groupBy(*keys, blk).agg(*[F.sum(f"_val_{out}").alias(f"_blk_{out}") for out in sums])
     before = Window.partitionBy(*keys).orderBy(blk).rowsBetween(Window.unboundedPreceding, -1)
     renamed = {k: f"_key{i}" for i, k in enumerate(keys)}
     offsets = totals.select(
         *[F.col(k).alias(renamed[k]) for k in keys],
         F.col(blk).alias("_oblk"),
-        F.sum("_blk_total").over(before).alias("_before"),
+        *[F.sum(f"_blk_{out}").over(before).alias(f"_before_{out}") for out in sums],
     )
     # Null-safe equality throughout: no filter is inferred on one side only,
     # so both sides keep one plan and Spark reuses its shuffle output.
     cond = [F.col(k).eqNullSafe(F.col(renamed[k])) for k in keys] + [F.col(blk).eqNullSafe(F.col("_oblk"))]
     joined = x.join(offsets, cond, "inner").drop(*renamed.values(), "_oblk")
-    total = F.col("_local") + F.coalesce(F.col("_before"), F.lit(0))
-    return joined.withColumn(out, total).drop(blk, "_val", "_local", "_before")
+    total = lambda local, earlier: F.coalesce(F.col(local) + F.col(earlier), F.col(local), F.col(earlier))
+    joined = joined.withColumns({out: total(f"_local_{out}", f"_before_{out}") for out in sums})
+    return joined.drop(blk, *[f"_{part}_{out}" for part in ("val", "local", "before") for out in sums])
 
 
 def previous_value(

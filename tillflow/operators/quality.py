@@ -12,7 +12,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from tillflow.functions import codec
-from tillflow.functions.money import cents
+from tillflow.functions.money import as_double, parts
 from tillflow.operators.decode import DECODED_MESSAGES_SQL, WIRE_LIST_SQL, once_per_message
 from tillflow.operators.latest import ARRIVAL
 from tillflow.operators.prefix import MICROS, block_of
@@ -54,7 +54,7 @@ def resent_copies(decoded_valid: DataFrame) -> DataFrame:
         "copies",
         "first_time",
         "last_time",
-        (cents("_total") * (F.col("copies") - 1)).cast("double").alias("extra_sales"),
+        as_double(F.struct(*[(parts("_total")[p] * (F.col("copies") - 1)).alias(p) for p in ("cents", "huge")])).alias("extra_sales"),
     )
 
 
@@ -193,7 +193,7 @@ def schema_drift(decoded: DataFrame) -> DataFrame:
 def timestamp_format_census(decoded: DataFrame) -> DataFrame:
     """The forms in which senders write transactionDate."""
     objects = decoded.where(F.col("_fields").isNotNull() & F.is_valid_utf8(F.col("value").cast("string")))
-    rows = once_per_message(objects.select("partition", "offset", codec.time_form(F.col("_fields")).alias("form")))
+    rows = once_per_message(objects.select("partition", "offset", codec.time_form(F.col("_fields"), F.col("value").cast("string")).alias("form")))
     return rows.groupBy("form").agg(F.count("*").alias("messages"))
 
 
@@ -327,8 +327,9 @@ FROM (
   SELECT CASE
     WHEN NOT f_has_time THEN 'missing'
     WHEN f_transaction_date IS NULL THEN 'null'
-    WHEN regexp_full_match(f_transaction_date, '-?[0-9]{1,18}') AND n_time IS NOT NULL THEN 'epoch_millis'
-    WHEN n_time IS NULL OR regexp_full_match(f_transaction_date, '-?[0-9]{1,18}') THEN 'unparseable'
+    WHEN json_type(j, '$.transactionDate') IN ('UBIGINT', 'BIGINT', 'HUGEINT', 'DOUBLE')
+      OR regexp_full_match(f_transaction_date, '[0-9]+') THEN 'epoch_millis'
+    WHEN n_time IS NULL THEN 'unparseable'
     WHEN regexp_matches(f_transaction_date, '(\\+0000|\\+00:00)$') THEN 'iso_utc'
     WHEN f_transaction_date LIKE '%Z' THEN 'iso_z'
     ELSE 'iso_offset' END AS form

@@ -10,8 +10,9 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from tillflow.functions.money import money_sum, sum_cents
-from tillflow.operators.decode import DECODED_MESSAGES_SQL, TRANSACTION_COLUMNS_SQL
+from tillflow.functions.money import add_up, as_double, money_sum, parts
+from tillflow.operators.decode import DECODED_MESSAGES_SQL, TRANSACTION_COLUMNS_SQL, once_per_message
+from tillflow.operators.sales import sale_time
 from tillflow.schema import COLUMNS
 
 
@@ -95,12 +96,12 @@ def top_products_per_category(latest: DataFrame, k: int = 5) -> DataFrame:
     per_product = (
         latest.where(F.col("product_id").isNotNull())
         .groupBy(F.col("product_category").alias("category"), "product_id")
-        .agg(sum_cents("total_amount").alias("_sales"), F.count("*").alias("transactions"))
+        .agg(add_up(parts("total_amount")).alias("_sales"), F.count("*").alias("transactions"))
     )
-    w = Window.partitionBy("category").orderBy(F.desc("_sales"), F.asc("product_id"))
+    w = Window.partitionBy("category").orderBy(F.desc("_sales.huge"), F.desc("_sales.cents"), F.asc("product_id"))
     ranked = per_product.withColumn("rank", F.row_number().over(w)).where(F.col("rank") <= k)
     return ranked.select(
-        "category", "rank", "product_id", F.col("_sales").cast("double").alias("total_sales"), "transactions"
+        "category", "rank", "product_id", as_double("_sales").alias("total_sales"), "transactions"
     )
 
 
@@ -109,15 +110,16 @@ def top_customers(latest: DataFrame, k: int = 10) -> DataFrame:
     per_customer = (
         latest.where(F.col("customer_id").isNotNull())
         .groupBy("customer_id")
-        .agg(F.count("*").alias("transactions"), sum_cents("total_amount").alias("_sales"))
+        .agg(F.count("*").alias("transactions"), add_up(parts("total_amount")).alias("_sales"))
     )
-    top = per_customer.orderBy(F.desc("_sales"), F.asc("customer_id")).limit(k)
-    w = Window.orderBy(F.desc("_sales"), F.asc("customer_id"))
+    best = [F.desc("_sales.huge"), F.desc("_sales.cents"), F.asc("customer_id")]
+    top = per_customer.orderBy(*best).limit(k)
+    w = Window.orderBy(*best)
     return top.select(
         F.row_number().over(w).alias("rank"),
         "customer_id",
         "transactions",
-        F.col("_sales").cast("double").alias("total_sales"),
+        as_double("_sales").alias("total_sales"),
     )
 
 
@@ -131,14 +133,14 @@ def customer_summary(latest: DataFrame) -> DataFrame:
     per_currency = known.groupBy("customer_id", "currency").agg(
         F.count("*").alias("n"),
         F.count(F.when(F.col("payment_status") == "failed", 1)).alias("failed"),
-        sum_cents("total_amount").alias("sales"),
+        add_up(parts("total_amount")).alias("sales"),
         F.min("transaction_date").alias("first_purchase"),
         F.max("transaction_date").alias("last_purchase"),
     )
     return per_currency.groupBy("customer_id").agg(
         F.sum("n").cast("bigint").alias("transactions"),
         F.sum("failed").cast("bigint").alias("failed"),
-        F.sum("sales").cast("double").alias("total_sales"),
+        as_double(add_up("sales")).alias("total_sales"),
         F.min("first_purchase").alias("first_purchase"),
         F.max("last_purchase").alias("last_purchase"),
         F.count("currency").alias("currencies"),
@@ -179,6 +181,35 @@ def month_over_month(monthly: DataFrame) -> DataFrame:
     return out.select("year", "month", "total_sales", "previous_sales", change.alias("change"))
 
 
+def category_share_by_month(valid: DataFrame) -> DataFrame:
+    """Each category's sales per calendar month and their share of the month's;
+    null for a month that sums to 0. Every message counts, as in the monthly totals."""
+    sold = once_per_message(
+        valid.select(
+            "partition", "offset", F.year(sale_time()).alias("year"), F.month(sale_time()).alias("month"),
+            F.col("product_category").alias("category"), "total_amount",
+        )
+    )
+    per_category = sold.groupBy("year", "month", "category").agg(add_up(parts("total_amount")).alias("_sales"))
+    month = as_double(add_up("_sales", over=Window.partitionBy("year", "month")))
+    own = as_double("_sales")
+    return per_category.select("year", "month", "category", own.alias("total_sales"), F.when(month != 0, own / month).alias("share"))
+
+
+def cohort_retention(latest: DataFrame) -> DataFrame:
+    """Of the customers who first bought in a month, how many bought in each
+    later month: absolute and as a share of the cohort."""
+    known = latest.where(F.col("customer_id").isNotNull() & F.col("transaction_date").isNotNull())
+    active = known.select("customer_id", F.trunc("transaction_date", "month").alias("month")).distinct()
+    # One row per customer and month: small even for the busiest customer.
+    joined = active.withColumn("cohort_month", F.min("month").over(Window.partitionBy("customer_id")))
+    since = (F.year("month") - F.year("cohort_month")) * 12 + F.month("month") - F.month("cohort_month")
+    counts = joined.groupBy("cohort_month", since.alias("months_since")).agg(F.count("*").alias("customers"))
+    # Every customer of a cohort buys in its first month.
+    size = F.first("customers").over(Window.partitionBy("cohort_month").orderBy("months_since"))
+    return counts.withColumn("cohort_size", size).withColumn("retention", F.col("customers") / F.col("cohort_size"))
+
+
 def hourly_category_heatmap(latest: DataFrame) -> DataFrame:
     """When each category sells: distinct transactions and sales per
     category and UTC hour of day of the transaction time."""
@@ -328,3 +359,28 @@ STALE_PENDING_PAYMENTS_SQL = DECODED_MESSAGES_SQL + """
 )
 SELECT * FROM aged WHERE pending_hours >= 24
 """
+
+CATEGORY_SHARE_BY_MONTH_SQL = DECODED_MESSAGES_SQL + f"""
+, monthly AS (
+  SELECT CAST(year(coalesce(transaction_date, message_time)) AS INTEGER) AS year,
+    CAST(month(coalesce(transaction_date, message_time)) AS INTEGER) AS month,
+    product_category AS category, sum({_CENTS}) AS s
+  FROM valid GROUP BY 1, 2, 3
+)
+SELECT year, month, category, CAST(s AS DOUBLE) AS total_sales,
+  CASE WHEN sum(s) OVER (PARTITION BY year, month) <> 0
+    THEN CAST(s AS DOUBLE) / CAST(sum(s) OVER (PARTITION BY year, month) AS DOUBLE) END AS share
+FROM monthly
+"""
+
+COHORT_RETENTION_SQL = DECODED_MESSAGES_SQL + """
+, active AS (
+  SELECT DISTINCT customer_id, CAST(date_trunc('month', transaction_date) AS DATE) AS month
+  FROM latest WHERE customer_id IS NOT NULL AND transaction_date IS NOT NULL
+),
+cohorts AS (SELECT customer_id, min(month) AS cohort_month FROM active GROUP BY 1),
+sizes AS (SELECT cohort_month, count(*) AS cohort_size FROM cohorts GROUP BY 1)
+SELECT cohort_month, CAST(date_diff('month', cohort_month, month) AS INTEGER) AS months_since, count(*) AS customers,
+  any_value(cohort_size) AS cohort_size, count(*) / any_value(cohort_size) AS retention
+FROM active JOIN cohorts USING (customer_id) JOIN sizes USING (cohort_month) GROUP BY 1, 2
+"""

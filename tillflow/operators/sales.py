@@ -11,7 +11,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from tillflow.functions.money import cents, money_sum, sum_cents
+from tillflow.functions.money import add_up, as_double, money_sum, parts
 from tillflow.operators.decode import DECODED_MESSAGES_SQL, once_per_message
 from tillflow.operators.prefix import MICROS, running_sum
 
@@ -91,20 +91,20 @@ def cumulate_by_category(daily: DataFrame, date_col: str = "transaction_date") -
     categories, not with messages, so the per-category window stays small.
     """
     w = Window.partitionBy("category").orderBy(date_col).rowsBetween(Window.unboundedPreceding, Window.currentRow)
-    return daily.select(date_col, "category", F.sum(cents("total_sales")).over(w).cast("double").alias("total_sales"))
+    return daily.select(date_col, "category", money_sum("total_sales", over=w).alias("total_sales"))
 
 
 def sales_per_category(valid: DataFrame, clock: str = EVENT, cumulative: bool = True) -> DataFrame:
     """Per sale day and category, the category's sales up to the end of that
     day (``cumulative=True``, the stored form) or that day's own sales."""
     sales = once_per_message(project_category_sale(valid, clock))
-    daily = sales.groupBy("transaction_date", "category").agg(sum_cents("total_sales").alias("_day"))
+    daily = sales.groupBy("transaction_date", "category").agg(add_up(parts("total_sales")).alias("_day"))
     if not cumulative:
-        return daily.select("transaction_date", "category", F.col("_day").cast("double").alias("total_sales"))
+        return daily.select("transaction_date", "category", as_double("_day").alias("total_sales"))
     w = Window.partitionBy("category").orderBy("transaction_date").rowsBetween(
         Window.unboundedPreceding, Window.currentRow
     )
-    return daily.select("transaction_date", "category", F.sum("_day").over(w).cast("double").alias("total_sales"))
+    return daily.select("transaction_date", "category", as_double(add_up("_day", over=w)).alias("total_sales"))
 
 
 def day_totals_from_daily(daily: DataFrame) -> DataFrame:
@@ -153,14 +153,14 @@ def late_data_totals(valid: DataFrame) -> DataFrame:
     late = F.col("late")
     return rows.groupBy("transaction_date").agg(
         money_sum("total_amount").alias("total_sales"),
-        F.coalesce(F.sum(F.when(late, cents("total_amount"))), F.lit(0)).cast("double").alias("late_sales"),
+        F.coalesce(money_sum(F.when(late, F.col("total_amount"))), F.lit(0.0)).alias("late_sales"),
         F.count(F.when(late, 1)).alias("late_messages"),
     )
 
 
-def running_totals(valid: DataFrame, block: str = "hour") -> DataFrame:
-    """The changelog of the category sums: after each message in arrival
-    order (message time, partition, offset), its category's new total.
+def running_money(valid: DataFrame, block: str = "hour") -> DataFrame:
+    """After each message in arrival order (message time, partition, offset),
+    its category's new total as ``cents`` and ``huge``.
 
     Computed per time block and stitched with block prefix sums, so a
     dominant category does not end up in one task.
@@ -168,15 +168,19 @@ def running_totals(valid: DataFrame, block: str = "hour") -> DataFrame:
     rows = once_per_message(
         valid.select("partition", "offset", "message_time", F.col("product_category").alias("category"), "total_amount")
     )
-    out = running_sum(
+    return running_sum(
         rows,
         keys=["category"],
         order=["message_time", "partition", "offset"],
-        value=cents("total_amount"),
-        out="running",
+        sums={"cents": parts("total_amount")["cents"], "huge": parts("total_amount")["huge"]},
         block_micros=MICROS[block],
     )
-    return out.select("partition", "offset", "category", F.col("running").cast("double").alias("total_sales"))
+
+
+def running_totals(valid: DataFrame, block: str = "hour") -> DataFrame:
+    """The changelog of the category sums: after each message, its category's new total."""
+    total = as_double(F.struct("cents", "huge")).alias("total_sales")
+    return running_money(valid, block).select("partition", "offset", "category", total)
 
 
 def distinct_sales_per_day(latest: DataFrame) -> DataFrame:

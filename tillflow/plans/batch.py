@@ -6,7 +6,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tillflow.functions.money import cents
+from tillflow.functions.money import money_sum
 from tillflow.operators import exports
 from tillflow.operators import sales as ops
 from tillflow.operators import sales as sales_sql
@@ -43,7 +43,7 @@ def backfill_sales_tables(spark: SparkSession, folder: str) -> DataFrame:
         keyed_table.read(spark, paths[name]).select(
             F.lit(name).alias("table_name"),
             F.count("*").alias("rows"),
-            F.coalesce(F.sum(cents("total_sales")), F.lit(0)).cast("double").alias("total_sales"),
+            F.coalesce(money_sum("total_sales"), F.lit(0.0)).alias("total_sales"),
         )
         for name in SALES_TABLES
     ]

@@ -6,12 +6,13 @@ from pyspark.sql import DataFrame, SparkSession
 
 from tillflow.operators import decode as dec
 from tillflow.operators.latest import latest_versions
-from tillflow.sources import read_delivery_log, read_offset_commits, read_table, read_topic
+from tillflow.sources import read_delivery_log, read_exchange_rates, read_offset_commits, read_table, read_topic
 
 TOPIC_TABLE = "tx_messages.parquet"
 STORE_TABLE = "txn_store.parquet"
 COMMITS_TABLE = "offset_commits.parquet"
 DELIVERY_TABLE = "delivery_log.parquet"
+RATES_TABLE = "exchange_rates.parquet"
 
 
 def topic_path(folder: str) -> str:
@@ -46,3 +47,7 @@ def commits(spark: SparkSession, folder: str) -> DataFrame:
 
 def deliveries(spark: SparkSession, folder: str) -> DataFrame:
     return read_delivery_log(spark, f"{folder.rstrip('/')}/{DELIVERY_TABLE}")
+
+
+def rates(spark: SparkSession, folder: str) -> DataFrame:
+    return read_exchange_rates(spark, f"{folder.rstrip('/')}/{RATES_TABLE}")

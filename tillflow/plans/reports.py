@@ -5,6 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from tillflow.operators import currency
 from tillflow.operators import reports as ops
 from tillflow.operators import sales
 from tillflow.plans import inputs
@@ -90,3 +91,24 @@ def stale_pending_payments(spark: SparkSession, folder: str) -> DataFrame:
     messages = inputs.messages(spark, folder)
     as_of = messages.select(F.max("timestamp")).scalar()
     return ops.stale_pending_payments(inputs.latest(spark, folder), as_of)
+
+
+def category_share_by_month(spark: SparkSession, folder: str) -> DataFrame:
+    """Each category's share of every month's sales."""
+    return ops.category_share_by_month(inputs.valid(spark, folder))
+
+
+def cohort_retention(spark: SparkSession, folder: str) -> DataFrame:
+    """Of each month's new customers, how many buy again in later months."""
+    return ops.cohort_retention(inputs.latest(spark, folder))
+
+
+def transactions_in_usd(spark: SparkSession, folder: str) -> DataFrame:
+    """Each transaction's total in US dollars at the rate of its time."""
+    in_usd = currency.transactions_in_usd(inputs.latest(spark, folder), inputs.rates(spark, folder))
+    return in_usd.select("transaction_id", "sale_time", "currency", "total_amount", "usd_rate", "total_usd")
+
+
+def customer_currency_mix(spark: SparkSession, folder: str) -> DataFrame:
+    """Each customer's sales per currency and their share in US dollars."""
+    return currency.customer_currency_mix(currency.transactions_in_usd(inputs.latest(spark, folder), inputs.rates(spark, folder)))

@@ -1,13 +1,14 @@
 """Readers for the transaction topic and the tables around it."""
 
 from tillflow.sources.topic import read_topic, stream_kafka, stream_topic_files
-from tillflow.sources.tables import read_delivery_log, read_offset_commits, read_table
+from tillflow.sources.tables import read_delivery_log, read_exchange_rates, read_offset_commits, read_table
 
 __all__ = [
     "read_topic",
     "stream_kafka",
     "stream_topic_files",
     "read_delivery_log",
+    "read_exchange_rates",
     "read_offset_commits",
     "read_table",
 ]

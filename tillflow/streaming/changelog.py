@@ -1,76 +1,58 @@
 """The per-message changelog of the category sums on a live stream: after
 each message, its category's new running total.
 
-State is one exact total (in cents) per category. Within a micro-batch a
-category's messages are sorted by arrival (message time, partition, offset)
-and added to the stored total, so the changelog follows processing order;
-on a batch of the whole topic it equals the batch ``running_totals``. A
-category's messages of one micro-batch are sorted together, so cap the batch
-size (``maxFilesPerTrigger`` or ``maxOffsetsPerTrigger``) to bound them.
+A keyed table holds one exact total per category. Each micro-batch is summed up
+in arrival order like a batch job, split by time so that a dominant category is
+spread over many tasks, and starts from the stored totals. The changelog
+follows processing order; over a whole topic it equals the batch one.
 """
 
 from __future__ import annotations
 
-from collections.abc import Iterator
-
-import pandas as pd
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 from pyspark.sql.streaming import StreamingQuery
-from pyspark.sql.streaming.state import GroupState, GroupStateTimeout
 
-from tillflow.functions.money import cents
+from tillflow.functions.money import add_up, as_double, parts
+from tillflow.operators.sales import running_money
+from tillflow.sinks import keyed_table
+from tillflow.streaming.jobs import start_query
 
-OUTPUT = T.StructType(
+TOTALS = T.StructType(
     [
-        T.StructField("partition", T.IntegerType()),
-        T.StructField("offset", T.LongType()),
         T.StructField("category", T.StringType()),
-        T.StructField("total_sales", T.DoubleType()),
+        T.StructField("cents", T.DecimalType(38, 2)),
+        T.StructField("huge", T.DoubleType()),
     ]
 )
-STATE = T.StructType([T.StructField("cents", T.LongType())])
-
-
-def _advance(key: tuple, chunks: Iterator[pd.DataFrame], state: GroupState) -> Iterator[pd.DataFrame]:
-    rows = pd.concat(list(chunks), ignore_index=True)
-    rows = rows.sort_values(["message_time", "partition", "offset"], kind="mergesort")
-    start = state.get[0] if state.exists else 0
-    running = start + rows["amount_cents"].cumsum()
-    state.update((int(running.iloc[-1]),))
-    yield pd.DataFrame(
-        {
-            "partition": rows["partition"].astype("int32"),
-            "offset": rows["offset"].astype("int64"),
-            "category": key[0],
-            "total_sales": running.astype("float64") / 100.0,
-        }
-    )
-
-
-def running_totals_stream(rows: DataFrame) -> DataFrame:
-    """Changelog rows for a stream of decoded messages (landed rows)."""
-    narrow = rows.select(
-        "partition",
-        "offset",
-        "message_time",
-        F.col("product_category").alias("category"),
-        (cents("total_amount") * 100).cast("bigint").alias("amount_cents"),
-    )
-    return narrow.groupBy("category").applyInPandasWithState(
-        _advance, OUTPUT, STATE, "append", GroupStateTimeout.NoTimeout
-    )
 
 
-def emit_running_totals(rows: DataFrame, out: str, checkpoint: str, trigger: dict) -> StreamingQuery:
-    """Append the changelog to a Parquet folder, exactly once per message."""
-    return (
-        running_totals_stream(rows)
-        .writeStream.format("parquet")
-        .option("path", out)
-        .option("checkpointLocation", checkpoint)
-        .outputMode("append")
-        .trigger(**trigger)
-        .start()
-    )
+def emit_running_totals(rows: DataFrame, out: str, totals: str, checkpoint: str, trigger: dict) -> StreamingQuery:
+    """Write the changelog of decoded messages (landed rows) to the Parquet
+    folder ``out``, one subfolder a batch, and keep the table ``totals``.
+
+    A batch's changelog is written before its totals are committed. If the job
+    stops in between, the batch runs again from the old totals and replaces
+    what it wrote, so every message appears once.
+    """
+    keyed_table.ensure_table(rows.sparkSession, totals, TOTALS, ["category"])
+
+    def handle(batch: DataFrame, batch_id: int, query_id: str) -> None:
+        spark = batch.sparkSession
+        if keyed_table.already_applied(spark, totals, query_id, batch_id):
+            return
+        stored = keyed_table.read(spark, totals)
+        before = stored.select(F.col("category").alias("_category"), F.struct("cents", "huge").alias("_before"))
+        running = running_money(batch).join(before, F.col("category") == F.col("_category"), "left")
+        both = F.struct(*[
+            F.coalesce(F.col(p) + F.col(f"_before.{p}"), F.col(p), F.col(f"_before.{p}")).alias(p) for p in ("cents", "huge")
+        ])
+        changes = running.select("partition", "offset", "category", as_double(both).alias("total_sales"))
+        changes.write.mode("overwrite").parquet(f"{out}/batch={query_id}-{batch_id}")
+        sold = batch.select(F.col("product_category").alias("category"), parts("total_amount").cast("struct<cents:decimal(38,2),huge:double>").alias("money"))
+        new = sold.unionByName(stored.select("category", F.struct("cents", "huge").alias("money")))
+        new = new.groupBy("category").agg(add_up("money").alias("money"))
+        keyed_table.upsert(spark, totals, new.select("category", "money.cents", "money.huge"), query_id, batch_id)
+
+    return start_query(rows, "running_totals", checkpoint, trigger, handle)

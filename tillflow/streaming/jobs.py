@@ -17,7 +17,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 from pyspark.sql.streaming import StreamingQuery
 
-from tillflow.functions.money import sum_cents
+from tillflow.functions.money import add_up, as_double, parts
 from tillflow.operators import decode as dec
 from tillflow.operators.decode import DECODED_MESSAGES_SQL, TRANSACTION_COLUMNS_SQL
 from tillflow.operators import exports
@@ -67,7 +67,7 @@ def _query_name(name: str, checkpoint: str) -> str:
     return f"{name}_{zlib.crc32(checkpoint.encode()):08x}"
 
 
-def _start(df: DataFrame, name: str, checkpoint: str, trigger: dict, handler=None, mode: str = "append") -> StreamingQuery:
+def start_query(df: DataFrame, name: str, checkpoint: str, trigger: dict, handler=None, mode: str = "append") -> StreamingQuery:
     writer = (
         df.writeStream.queryName(_query_name(name, checkpoint))
         .option("checkpointLocation", checkpoint)
@@ -102,7 +102,7 @@ def land(messages: DataFrame, landed: str, quarantine: str, checkpoint: str, tri
         finally:
             decoded.unpersist()
 
-    return _start(messages, "land_transactions", checkpoint, trigger, handle)
+    return start_query(messages, "land_transactions", checkpoint, trigger, handle)
 
 
 def land_raw(messages: DataFrame, raw: str, checkpoint: str, trigger: dict) -> StreamingQuery:
@@ -111,7 +111,7 @@ def land_raw(messages: DataFrame, raw: str, checkpoint: str, trigger: dict) -> S
     def handle(batch: DataFrame, batch_id: int, query_id: str) -> None:
         batches.append_new(batch.sparkSession, raw, batch.select(*RAW_SCHEMA.fieldNames()), batch_id, query_id)
 
-    return _start(messages, "stream_source", checkpoint, trigger, handle)
+    return start_query(messages, "stream_source", checkpoint, trigger, handle)
 
 
 def landed_stream(spark: SparkSession, landed: str, max_files_per_trigger: int | None = None) -> DataFrame:
@@ -134,7 +134,7 @@ def maintain_transactions(rows: DataFrame, table: str, checkpoint: str, trigger:
     def handle(batch: DataFrame, batch_id: int, query_id: str) -> None:
         keyed_table.merge(batch.sparkSession, table, latest_versions(batch), query_id, batch_id)
 
-    return _start(rows, "transactions_table", checkpoint, trigger, handle)
+    return start_query(rows, "transactions_table", checkpoint, trigger, handle)
 
 
 def maintain_index(
@@ -155,7 +155,7 @@ def maintain_index(
         if bulk_folder:
             search.write_bulk(docs, f"{bulk_folder}/batch={batch_id}")
 
-    return _start(rows, "index_documents", checkpoint, trigger, handle)
+    return start_query(rows, "index_documents", checkpoint, trigger, handle)
 
 
 def _upsert_totals(table: str, to_row):
@@ -170,22 +170,22 @@ def maintain_sales_per_day(rows: DataFrame, table: str, checkpoint: str, trigger
     """Keep total sales per sale day; late messages revise their day. The
     state holds one row per day; each batch upserts the changed absolute
     totals."""
-    sums = rows.groupBy(F.to_date(sale_time()).alias("transaction_date")).agg(sum_cents("total_amount").alias("_cents"))
+    sums = rows.groupBy(F.to_date(sale_time()).alias("transaction_date")).agg(add_up(parts("total_amount")).alias("_sales"))
     handle = _upsert_totals(
         table,
-        lambda b: b.select("transaction_date", F.col("_cents").cast("double").alias("total_sales")),
+        lambda b: b.select("transaction_date", as_double("_sales").alias("total_sales")),
     )
-    return _start(sums, "sales_per_day", checkpoint, trigger, handle, mode="update")
+    return start_query(sums, "sales_per_day", checkpoint, trigger, handle, mode="update")
 
 
 def maintain_sales_per_month(rows: DataFrame, table: str, checkpoint: str, trigger: dict) -> StreamingQuery:
     t = sale_time()
-    sums = rows.groupBy(F.month(t).alias("month"), F.year(t).alias("year")).agg(sum_cents("total_amount").alias("_cents"))
+    sums = rows.groupBy(F.month(t).alias("month"), F.year(t).alias("year")).agg(add_up(parts("total_amount")).alias("_sales"))
     handle = _upsert_totals(
         table,
-        lambda b: b.select("month", "year", F.col("_cents").cast("double").alias("total_sales")),
+        lambda b: b.select("month", "year", as_double("_sales").alias("total_sales")),
     )
-    return _start(sums, "sales_per_month", checkpoint, trigger, handle, mode="update")
+    return start_query(sums, "sales_per_month", checkpoint, trigger, handle, mode="update")
 
 
 def maintain_sales_per_category(rows: DataFrame, daily_table: str, table: str, checkpoint: str, trigger: dict) -> StreamingQuery:
@@ -194,17 +194,17 @@ def maintain_sales_per_category(rows: DataFrame, daily_table: str, table: str, c
     and rebuilds the cumulative table from it (days times categories rows),
     so a late message also corrects every later day of its category."""
     sums = rows.groupBy(F.to_date(sale_time()).alias("transaction_date"), F.col("product_category").alias("category")).agg(
-        sum_cents("total_amount").alias("_cents")
+        add_up(parts("total_amount")).alias("_sales")
     )
     def handle(batch: DataFrame, batch_id: int, query_id: str) -> None:
         spark = batch.sparkSession
-        changed = batch.select("transaction_date", "category", F.col("_cents").cast("double").alias("total_sales"))
+        changed = batch.select("transaction_date", "category", as_double("_sales").alias("total_sales"))
         keyed_table.upsert(spark, daily_table, changed, query_id, batch_id)
         if not keyed_table.already_applied(spark, table, query_id, batch_id):
             cumulative = cumulate_by_category(keyed_table.read(spark, daily_table))
             keyed_table.replace(spark, table, cumulative, query_id, batch_id)
 
-    return _start(sums, "sales_per_category", checkpoint, trigger, handle, mode="update")
+    return start_query(sums, "sales_per_category", checkpoint, trigger, handle, mode="update")
 
 
 def maintain_sales_tables(
@@ -220,11 +220,11 @@ def maintain_sales_tables(
     revise their day, month and every later day of their category.
     """
     sums = rows.groupBy(F.to_date(sale_time()).alias("transaction_date"), F.col("product_category").alias("category")).agg(
-        sum_cents("total_amount").alias("_cents")
+        add_up(parts("total_amount")).alias("_sales")
     )
     def handle(batch: DataFrame, batch_id: int, query_id: str) -> None:
         spark = batch.sparkSession
-        changed = batch.select("transaction_date", "category", F.col("_cents").cast("double").alias("total_sales"))
+        changed = batch.select("transaction_date", "category", as_double("_sales").alias("total_sales"))
         keyed_table.upsert(spark, daily_table, changed, query_id, batch_id)
         daily = keyed_table.read(spark, daily_table)
         days = changed.select("transaction_date").distinct()
@@ -240,7 +240,7 @@ def maintain_sales_tables(
         if not keyed_table.already_applied(spark, tables["sales_per_category"], query_id, batch_id):
             keyed_table.replace(spark, tables["sales_per_category"], cumulate_by_category(daily), query_id, batch_id)
 
-    return _start(sums, "sales_tables", checkpoint, trigger, handle, mode="update")
+    return start_query(sums, "sales_tables", checkpoint, trigger, handle, mode="update")
 
 
 SLIDING_SCHEMA = T.StructType(
@@ -266,18 +266,18 @@ def maintain_sliding_volume(
     """Keep transactions and sales per sliding window of the sale time. The
     state holds one row per window; a late sale revises its windows."""
     sums = rows.groupBy(F.window(sale_time(), size, slide).alias("w")).agg(
-        F.count("*").alias("transactions"), sum_cents("total_amount").alias("_cents")
+        F.count("*").alias("transactions"), add_up(parts("total_amount")).alias("_sales")
     )
     def handle(batch: DataFrame, batch_id: int, query_id: str) -> None:
         changed = batch.select(
             F.col("w.start").alias("window_start"),
             F.col("w.end").alias("window_end"),
             "transactions",
-            F.col("_cents").cast("double").alias("total_sales"),
+            as_double("_sales").alias("total_sales"),
         )
         keyed_table.upsert(batch.sparkSession, table, changed, query_id, batch_id)
 
-    return _start(sums, "sliding_volume", checkpoint, trigger, handle, mode="update")
+    return start_query(sums, "sliding_volume", checkpoint, trigger, handle, mode="update")
 
 
 def maintain_distinct_customers(rows: DataFrame, table: str, checkpoint: str, trigger: dict) -> StreamingQuery:
@@ -294,7 +294,7 @@ def maintain_distinct_customers(rows: DataFrame, table: str, checkpoint: str, tr
         )
         keyed_table.upsert(batch.sparkSession, table, changed, query_id, batch_id)
 
-    return _start(sketches, "distinct_customers", checkpoint, trigger, handle, mode="update")
+    return start_query(sketches, "distinct_customers", checkpoint, trigger, handle, mode="update")
 
 
 def alert_failed(rows: DataFrame, out: str, checkpoint: str, trigger: dict) -> StreamingQuery:
@@ -318,7 +318,7 @@ def print_console(rows: DataFrame, checkpoint: str, trigger: dict) -> StreamingQ
     def handle(batch: DataFrame, batch_id: int, query_id: str) -> None:
         exports.print_lines(batch)
 
-    return _start(exports.console_lines(rows).select("line"), "console_sink", checkpoint, trigger, handle)
+    return start_query(exports.console_lines(rows).select("line"), "console_sink", checkpoint, trigger, handle)
 
 
 def create_tables(spark: SparkSession, root: str, store: DataFrame | None = None) -> dict[str, str]:
