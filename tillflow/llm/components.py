@@ -9,9 +9,11 @@ from tillflow.llm.tables import saved
 
 
 def _starred(pairs: DataFrame, keep: str) -> DataFrame:
-    """Point the neighbours of each ``a`` that ``keep`` selects at the least of them all."""
+    """Point the neighbours of each ``a`` that ``keep`` selects at the least of
+    them all. The least ones are written first: Spark splits a crowded ``a``
+    only where both sides of the join are plain tables."""
     least = pairs.groupBy("a").agg(F.min("b").alias("m")).select(F.col("a").alias("k"), F.least("a", "m").alias("m"))
-    return pairs.join(least, F.col("a") == F.col("k")).filter(keep)
+    return pairs.join(saved(least, "least-neighbours"), F.col("a") == F.col("k")).filter(keep)
 
 
 def connected_components(links: DataFrame) -> DataFrame:
@@ -20,8 +22,7 @@ def connected_components(links: DataFrame) -> DataFrame:
 
     Each round points every node's larger neighbours, then its smaller ones,
     at the smallest node next to it; rounds grow with the logarithm of a
-    component's width. Only counts reach the driver, and a node with very
-    many links is a plain join key, which Spark splits.
+    component's width. Only counts reach the driver.
     """
     edges = links.filter("a <> b").select(F.greatest("a", "b").alias("a"), F.least("a", "b").alias("b")).distinct()
     before = None

@@ -138,7 +138,8 @@ def near_duplicates(docs: DataFrame, shingle_words: int = 4, max_distance: int =
     rooted = classes.join(roots, F.col("fingerprint") == F.col("node"), "left").select(
         F.col("fingerprint").alias("of"), "first_doc", F.coalesce("root", "fingerprint").alias("root")
     )
-    least = rooted.groupBy("root").agg(F.min("first_doc").alias("component_id"))
+    # Written first, so that Spark can split the root of a very large component.
+    least = saved(rooted.groupBy("root").agg(F.min("first_doc").alias("component_id")), "fingerprint-roots")
     named = saved(rooted.join(least, "root").select("of", "component_id"), "fingerprint-components")
     return prints.join(named, F.col("fingerprint") == F.col("of")).select(
         "doc_id", F.lower(F.lpad(F.hex("fingerprint"), 16, "0")).alias("fingerprint"), "component_id"
