@@ -7,6 +7,8 @@ deployment calls :func:`tillflow.streaming.app.start` instead.
 
 from __future__ import annotations
 
+from functools import reduce
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -15,7 +17,7 @@ from tillflow.schema import COLUMNS
 from tillflow.session import run_folder
 from tillflow.sinks import batches, keyed_table
 from tillflow.sources import stream_topic_files
-from tillflow.streaming import app, jobs
+from tillflow.streaming import app, jobs, monitoring
 
 DRAIN = {"availableNow": True}
 
@@ -126,3 +128,18 @@ def transaction_stream_app(spark: SparkSession, folder: str) -> DataFrame:
     for p in parts[1:]:
         out = out.unionByName(p)
     return out
+
+
+def _monitored(spark: SparkSession, folder: str, name: str) -> dict[str, DataFrame]:
+    layout = _landed(spark, folder, name)
+    monitor = monitoring.Monitor(f"{layout.root}/monitoring")
+    for query in monitoring.start(spark, layout.landed, monitor, DRAIN):
+        query.awaitTermination()
+    return monitor.read(spark)
+
+
+def live_monitoring_app(spark: SparkSession, folder: str) -> DataFrame:
+    """Run the live monitoring over the topic; one row per output with its size."""
+    outputs = _monitored(spark, folder, "live_monitoring_app").items()
+    sizes = [rows.select(F.lit(name).alias("output"), F.count("*").alias("rows")) for name, rows in outputs]
+    return reduce(DataFrame.unionByName, sizes)

@@ -58,6 +58,7 @@ INDEX_SCHEMA = T.StructType(
     ]
     + ARRIVAL_FIELDS
 )
+FAILED_SCHEMA = T.StructType([*ARRIVAL_FIELDS[1:], *TRANSACTION_SCHEMA.fields])
 DAILY_CATEGORY_SCHEMA = TABLES["sales_per_category"][0]
 
 
