@@ -12,7 +12,7 @@ from plain_decoder import COLS, decode_body
 from tillflow.functions.money import money_sum
 from tillflow.operators import decode as dec
 from tillflow.operators.quality import expected_total
-from tillflow.plans import sales
+from tillflow.plans import batch, sales
 from tillflow.schema import MESSAGE_SCHEMA
 
 GOOD = (
@@ -129,7 +129,7 @@ def test_folder_matches_plain_decoder(spark, mid_folder):
     assert set(got) == set(expected_valid)
     for key, row in expected_valid.items():
         assert {c: got[key][c] for c in COLS} == row
-    got_bad = {(r["partition"], r["offset"]): r["reason"] for r in sales.decode_quarantine(spark, mid_folder).collect()}
+    got_bad = {(r["partition"], r["offset"]): r["reason"] for r in batch.decode_quarantine(spark, mid_folder).collect()}
     assert got_bad == expected_bad
 
 
@@ -163,3 +163,37 @@ def test_huge_amounts_are_summed_and_prices_rounded_once(spark):
     assert amounts.filter("x < 1").agg(money_sum("x")).first()[0] == 0.3
     prices = spark.createDataFrame([(1.0049999, 1), (1e19, 2), (2.5, 3)], "p double, q int")
     assert [r[0] for r in prices.select(expected_total(prices.p, prices.q)).collect()] == [1.0, 2e19, 7.5]
+
+
+def test_odd_bodies_never_stop_the_job(spark):
+    good = '{"transactionId": "a", "productCategory": "b"}'
+    bodies = {
+        '"' + "x" * 1_000_000 + '"': "not_object", '"' + "\\n" * 100_000 + '"': "not_object", good + "]": "not_json", good + "] junk": "not_json",
+        good + "," + good: "not_json", good + "," + good + "]": "not_json", good + "}": "not_json", good + " \n": None, "[" + good + "]": "not_object",
+    }
+    rows = [(None, bytearray(body.encode()), "t", 0, i, dt.datetime(2024, 1, 1), 0) for i, body in enumerate(bodies)]
+    got = dec.decode(spark.createDataFrame(rows, MESSAGE_SCHEMA)).orderBy("offset").select("reason").collect()
+    assert [r["reason"] for r in got] == list(bodies.values())
+
+
+def test_unknown_fields_can_be_ignored(spark):
+    body = bytearray(b'{"transactionId": "a", "productCategory": "b", "salesChannel": "web", "totalAmount": 2.5}')
+    rows = spark.createDataFrame([(None, body, "t", 0, 1, dt.datetime(2024, 1, 1), 0)], MESSAGE_SCHEMA)
+    assert dec.decode(rows).first()["reason"] == "unknown_field"
+    kept = dec.decode(rows, allow_unknown=True).first()
+    assert (kept["reason"], kept["transaction_id"], kept["total_amount"]) == (None, "a", 2.5)
+
+
+def test_huge_amounts_count_in_every_sum(spark):
+    from tillflow.operators import reports, sales as ops
+
+    valid = spark.createDataFrame(
+        [(f"t{i}", "c", "x", "a", dt.datetime(2024, 1, 1), amount, 0, i, dt.datetime(2024, 1, 2)) for i, amount in enumerate([1e27, 1.0])],
+        "transaction_id string, customer_id string, product_id string, product_category string, transaction_date timestamp, "
+        "total_amount double, partition int, offset long, message_time timestamp",
+    )
+    assert ops.sales_per_category(valid).first()["total_sales"] == 1e27
+    assert [r["total_sales"] for r in ops.running_totals(valid).orderBy("offset").collect()] == [1e27, 1e27]
+    assert ops.late_data_totals(valid).first()["late_sales"] == 1e27
+    assert reports.top_customers(valid).first()["total_sales"] == 1e27
+    assert reports.top_products_per_category(valid).first()["total_sales"] == 1e27

@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import glob
 import json
 
 from plain_decoder import decode_body
@@ -93,3 +94,47 @@ def test_bulk_export_round_trip(spark, mid_folder, scratch):
         assert action["_index"] == "transactions"
         pairs[action["_id"]] = lines[i + 1]
     assert pairs == {r["id"]: r["document"] for r in index.collect()}
+
+
+def test_delivery_report_names_every_message_place(spark, scratch):
+    from tillflow.sinks import topic
+
+    first = [(f"id{i}", f"body {i}") for i in range(50)] + [("large", "x" * 200), ("empty", None)]
+    report = topic.publish_files(spark.createDataFrame(first, "key string, value string"), f"{scratch}/topic", 3, max_message_bytes=100)
+    assert topic.delivery_counts(report) == {"delivered": 51, "failed": 1}
+    again = topic.publish_files(spark.createDataFrame([("id1", "newer")], "key string, value string"), f"{scratch}/topic", 3)
+    held = {(r["partition"], r["offset"]): bytes(r["key"]).decode() for r in topic.stored_topic(spark, f"{scratch}/topic").collect()}
+    assert len(held) == 52
+    landed = [r for r in report.collect() + again.collect() if r["delivered"]]
+    assert all(held[r["partition"], r["offset"]] == r["transaction_id"] and r["error"] is None for r in landed)
+    refused = [r for r in report.collect() if not r["delivered"]]
+    assert [(r["transaction_id"], r["partition"], r["offset"]) for r in refused] == [("large", None, None)]
+    assert refused[0]["error"] == "message is larger than 100 bytes"
+    partition = {r["transaction_id"]: r["partition"] for r in report.collect()}
+    assert partition["id1"] == again.first()["partition"]
+
+
+def test_bulk_requests_keep_offset_order(spark, small_folder):
+    from tillflow.plans import sales, streams
+
+    requests = streams.bulk_index_requests(spark, small_folder)
+    documents = {(r["partition"], r["offset"]): (r["id"], r["document"]) for r in exports.encode_documents(sales.decode_transactions(spark, small_folder)).collect()}
+    got = {(r["partition"], r["offset"]): (json.loads(r["action"])["index"]["_id"], r["document"]) for r in requests.collect()}
+    assert got == documents
+    # In a body, the requests of an id come in offset order; ids sent to several partitions have several bodies.
+    sent: dict[str, list[list[str]]] = {}
+    bodies = requests.inputFiles()[0].split("/requests/")[0].removeprefix("file://") + "/bodies"
+    for path in glob.glob(f"{bodies}/*/part-*"):
+        lines = open(path, encoding="utf-8").read().splitlines()
+        body: dict[str, list[str]] = {}
+        for action, document in zip(lines[::2], lines[1::2]):
+            body.setdefault(json.loads(action)["index"]["_id"], []).append(document)
+        for key, found in body.items():
+            sent.setdefault(key, []).append(found)
+    versions: dict[str, list[tuple]] = {}
+    for (partition, offset), (key, document) in sorted(documents.items()):
+        versions.setdefault(key, []).append((partition, document))
+    assert sent.keys() == versions.keys()
+    for key, found in versions.items():
+        if len({partition for partition, _ in found}) == 1:
+            assert sent[key] == [[document for _, document in found]]

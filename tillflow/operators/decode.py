@@ -6,14 +6,15 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tillflow.functions import codec
-from tillflow.schema import COLUMNS
+from tillflow.schema import COLUMNS, WIRE_NAMES
 
 DECODED_COLUMNS = COLUMNS + ["partition", "offset", "message_time"]
 QUARANTINE_COLUMNS = ["partition", "offset", "timestamp", "value", "reason"]
 
 
-def decode(messages: DataFrame) -> DataFrame:
-    """Parse every message body once and attach the outcome.
+def decode(messages: DataFrame, allow_unknown: bool = False) -> DataFrame:
+    """Parse every message body once and attach the outcome. With
+    ``allow_unknown``, fields outside the 13 are ignored instead of rejected.
 
     Adds ``_fields`` (the parsed body), ``reason`` (why it is rejected, null
     otherwise), ``skipped`` (the body is the JSON literal null), the 13 typed
@@ -28,6 +29,8 @@ def decode(messages: DataFrame) -> DataFrame:
     parsed = messages.select("*", F.explode(F.array(codec.parse_objects(text))).alias("_objects"))
     parsed = parsed.withColumn("_fields", codec.only_object(F.col("_objects"))).drop("_objects")
     value, fields = F.col("value"), F.col("_fields")
+    if allow_unknown:
+        parsed = parsed.withColumn("_fields", F.map_filter(fields, lambda name, _: name.isin(WIRE_NAMES)))
     with_raw = parsed.select("*", F.explode(F.array(F.struct(*codec.raw_parses(value, fields)))).alias("_raw"))
     checked = with_raw.select(
         "key", "value", "partition", "offset", "timestamp", "_fields",

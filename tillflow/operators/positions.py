@@ -2,13 +2,13 @@
 
 from __future__ import annotations
 
+import json
+
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from tillflow.operators.decode import TRANSACTION_COLUMNS_SQL, decode, decoded_messages_sql, valid_rows
-from tillflow.operators.latest import latest_versions
+from tillflow.operators.decode import TRANSACTION_COLUMNS_SQL, decoded_messages_sql
 from tillflow.operators.prefix import previous_value
-from tillflow.schema import COLUMNS
 
 def message_positions(messages: DataFrame) -> DataFrame:
     """Distinct (partition, offset) pairs of the topic."""
@@ -64,13 +64,10 @@ def messages_from_positions(messages: DataFrame, commits: DataFrame, group_id: s
     return joined.where(F.col("_from").isNull() | (F.col("offset") >= F.col("_from"))).drop("_from")
 
 
-def replay_after_restart(store: DataFrame, messages: DataFrame, commits: DataFrame, group_id: str = "sales-rollup") -> DataFrame:
-    """Restart the transactions upsert at the group's committed positions:
-    the stored table with the latest replayed version of each id merged in."""
-    replayed = valid_rows(decode(messages_from_positions(messages, commits, group_id)))
-    updates = latest_versions(replayed)
-    kept = store.join(updates.select("transaction_id"), "transaction_id", "left_anti")
-    return kept.select(*COLUMNS).unionByName(updates.select(*COLUMNS))
+def starting_offsets(commits: DataFrame, group_id: str, topic: str) -> str:
+    """The group's positions in the form in which a Kafka source takes its
+    starting offsets, one number per partition."""
+    return json.dumps({topic: {str(r["partition"]): r["committed_offset"] for r in committed_positions(commits, group_id).collect()}})
 
 
 def offset_resets(commits: DataFrame) -> DataFrame:

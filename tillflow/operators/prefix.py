@@ -121,3 +121,24 @@ def sessionize(
     joined = x.join(blocks, cond, "inner").drop(*renamed.values(), "_ob")
     start = F.coalesce("_inner_upto", "_open_start", "_carried")
     return joined.withColumn(out, start).drop("_b", "_us", "_inner", "_inner_upto", "_open_start", "_carried")
+
+
+def place_in_order(rows: DataFrame, key: str, order: list[str], folder: str) -> DataFrame:
+    """``rows`` with ``position``, their place from 0 on among the rows of equal
+    ``key`` by ``order``, and ``size``, how many these are. Nulls come first.
+
+    The rows are sorted across the cluster and written to the new ``folder``,
+    so a key that holds most of them is spread over many tasks; only the row
+    counts of the sorted parts are added up.
+    """
+    ranged = rows.repartitionByRange(key, *order).sortWithinPartitions(key, *order).withColumn("_at", F.monotonically_increasing_id())
+    ranged.write.parquet(folder)
+    placed = rows.sparkSession.read.schema(ranged.schema).parquet(folder).withColumn("_part", F.shiftright("_at", 33))
+    parts = placed.groupBy(key, "_part").agg(F.min("_at").alias("first"), F.count("*").alias("n"))
+    whole = Window.partitionBy(key)
+    before = F.coalesce(F.sum("n").over(whole.orderBy("_part").rowsBetween(Window.unboundedPreceding, -1)), F.lit(0))
+    parts = parts.select(
+        F.col(key).alias("_key"), F.col("_part").alias("_of"), (before - F.col("first")).alias("_shift"), F.sum("n").over(whole).alias("size")
+    )
+    same = F.col(key).eqNullSafe(F.col("_key")) & (F.col("_part") == F.col("_of"))
+    return placed.join(parts, same).withColumn("position", F.col("_at") + F.col("_shift")).drop("_at", "_part", "_key", "_of", "_shift")

@@ -3,6 +3,8 @@ stored transactions to the topic."""
 
 from __future__ import annotations
 
+import logging
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -10,8 +12,10 @@ from tillflow.functions.money import money_sum
 from tillflow.operators import exports
 from tillflow.operators import sales as ops
 from tillflow.operators import sales as sales_sql
-from tillflow.operators.decode import decode, valid_rows
+from tillflow.operators.decode import decode, once_per_message, quarantine_rows, valid_rows
+from tillflow.operators.latest import latest_versions
 from tillflow.plans import inputs
+from tillflow.schema import COLUMNS
 from tillflow.session import run_folder
 from tillflow.sinks import keyed_table, topic
 from tillflow.streaming import jobs
@@ -51,12 +55,38 @@ def backfill_sales_tables(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def publish_messages(spark: SparkSession, folder: str) -> DataFrame:
-    """Publish the stored transactions as keyed JSON messages to a topic
-    folder and return the messages written."""
-    out = run_folder(spark, "publish")
-    topic.publish_files(exports.encode_messages(inputs.store(spark, folder)), out)
-    written = spark.read.parquet(out)
-    return written.select(F.col("key").cast("string").alias("key"), F.col("value").cast("string").alias("value"))
+    """Publish the stored transactions as keyed JSON messages to a topic folder
+    and return the messages written. The counts are logged; a message that
+    could not be delivered fails the job."""
+    out = run_folder(spark, "topic")
+    counts = topic.delivery_counts(topic.publish_files(exports.encode_messages(inputs.store(spark, folder)), out))
+    logging.getLogger(__name__).info("delivered %(delivered)d messages, %(failed)d failed", counts)
+    if counts["failed"]:
+        raise RuntimeError(f"{counts['failed']} messages were not delivered")
+    return topic.stored_topic(spark, out).select(F.col("key").cast("string").alias("key"), F.col("value").cast("string").alias("value"))
+
+
+def publish_delivery_report(spark: SparkSession, folder: str) -> DataFrame:
+    """Publish the stored transactions and report for each where it landed or why it failed."""
+    report = topic.publish_files(exports.encode_messages(inputs.store(spark, folder)), run_folder(spark, "topic"))
+    logging.getLogger(__name__).info("delivered %(delivered)d messages, %(failed)d failed", topic.delivery_counts(report))
+    return report
+
+
+def upsert_transactions(spark: SparkSession, folder: str) -> DataFrame:
+    """Merge the latest version of every transaction into a new keyed table; its content."""
+    table = f"{run_folder(spark, 'upsert_transactions')}/transactions"
+    jobs.create_transactions(spark, table)
+    keyed_table.merge(spark, table, latest_versions(inputs.valid(spark, folder)))
+    return keyed_table.read(spark, table).select(*COLUMNS)
+
+
+def decode_quarantine(spark: SparkSession, folder: str) -> DataFrame:
+    """Write the rejected messages with their reason to a quarantine table; its content."""
+    table = run_folder(spark, "quarantine")
+    bad = once_per_message(quarantine_rows(inputs.decoded(spark, folder)))
+    bad.write.parquet(table)
+    return spark.read.schema(bad.schema).parquet(table)
 
 
 # Reference SQL (DuckDB) of the backfill's report: rows and total per table.

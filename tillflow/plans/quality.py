@@ -75,13 +75,6 @@ def resume_positions(spark: SparkSession, folder: str) -> DataFrame:
     return pos.resume_positions(inputs.commits(spark, folder), inputs.messages(spark, folder))
 
 
-def replay_after_restart(spark: SparkSession, folder: str) -> DataFrame:
-    """The stored transactions with the messages at or after the rollup group's positions merged in."""
-    return pos.replay_after_restart(
-        inputs.store(spark, folder), inputs.messages(spark, folder), inputs.commits(spark, folder)
-    )
-
-
 def offset_resets(spark: SparkSession, folder: str) -> DataFrame:
     """Commits that moved a consumer group back to an earlier offset."""
     return pos.offset_resets(inputs.commits(spark, folder))

@@ -6,7 +6,6 @@ from pyspark.sql import DataFrame, SparkSession
 
 from tillflow.operators import decode as dec
 from tillflow.operators import sales as ops
-from tillflow.operators.latest import upsert_transactions as latest_rows
 from tillflow.plans import inputs
 from tillflow.schema import COLUMNS
 
@@ -16,11 +15,6 @@ def decode_transactions(spark: SparkSession, folder: str) -> DataFrame:
     return dec.once_per_message(inputs.valid(spark, folder))
 
 
-def decode_quarantine(spark: SparkSession, folder: str) -> DataFrame:
-    """Rejected messages with their reason, one per (partition, offset)."""
-    return dec.once_per_message(dec.quarantine_rows(inputs.decoded(spark, folder)))
-
-
 def transaction_rows(spark: SparkSession, folder: str) -> DataFrame:
     """The 13 table columns in table order, one row per valid message."""
     return dec.once_per_message(inputs.valid(spark, folder)).select(*COLUMNS)
@@ -94,8 +88,3 @@ def late_data_totals(spark: SparkSession, folder: str) -> DataFrame:
 def distinct_sales_per_day(spark: SparkSession, folder: str) -> DataFrame:
     """Daily sales counting each transaction once, by its latest version."""
     return ops.distinct_sales_per_day(inputs.latest(spark, folder))
-
-
-def upsert_transactions(spark: SparkSession, folder: str) -> DataFrame:
-    """The keyed transactions table the upserts leave, one row per id."""
-    return latest_rows(inputs.valid(spark, folder))

@@ -12,12 +12,13 @@ from functools import reduce
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from tillflow.operators.positions import messages_from_positions
 from tillflow.plans import inputs
 from tillflow.schema import COLUMNS
 from tillflow.session import run_folder
 from tillflow.sinks import batches, keyed_table
 from tillflow.sources import stream_topic_files
-from tillflow.streaming import app, jobs, monitoring
+from tillflow.streaming import app, jobs, monitoring, repair
 
 DRAIN = {"availableNow": True}
 
@@ -130,16 +131,73 @@ def transaction_stream_app(spark: SparkSession, folder: str) -> DataFrame:
     return out
 
 
-def _monitored(spark: SparkSession, folder: str, name: str) -> dict[str, DataFrame]:
-    layout = _landed(spark, folder, name)
+def _monitored(spark: SparkSession, folder: str, *outputs: str) -> dict[str, DataFrame]:
+    layout = _landed(spark, folder, "monitoring")
     monitor = monitoring.Monitor(f"{layout.root}/monitoring")
-    for query in monitoring.start(spark, layout.landed, monitor, DRAIN):
+    for query in monitoring.start(spark, layout.landed, monitor, DRAIN, outputs):
         query.awaitTermination()
-    return monitor.read(spark)
+    return {output: monitor.read(spark, output) for output in outputs}
 
 
 def live_monitoring_app(spark: SparkSession, folder: str) -> DataFrame:
     """Run the live monitoring over the topic; one row per output with its size."""
-    outputs = _monitored(spark, folder, "live_monitoring_app").items()
+    outputs = _monitored(spark, folder, *monitoring.OUTPUTS).items()
     sizes = [rows.select(F.lit(name).alias("output"), F.count("*").alias("rows")) for name, rows in outputs]
     return reduce(DataFrame.unionByName, sizes)
+
+
+def customer_sessions(spark: SparkSession, folder: str) -> DataFrame:
+    """Stream purchases into customer sessions split by 30 idle minutes; the sessions."""
+    return _monitored(spark, folder, "customer_sessions")["customer_sessions"]
+
+
+def failed_payment_bursts(spark: SparkSession, folder: str) -> DataFrame:
+    """Stream failed payments into alerts on a customer's third failure within an hour; the alerts."""
+    return _monitored(spark, folder, "failed_payment_bursts")["failed_payment_bursts"]
+
+
+def sliding_volume(spark: SparkSession, folder: str) -> DataFrame:
+    """Stream sales into one-hour windows sliding every 15 minutes; the windows."""
+    return _monitored(spark, folder, "sliding_volume")["sliding_volume"]
+
+
+def bulk_index_requests(spark: SparkSession, folder: str) -> DataFrame:
+    """Stream the topic into bulk request bodies for a search server; every request."""
+    layout = _landed(spark, folder, "bulk_index_requests")
+    jobs.send_requests(
+        jobs.landed_stream(spark, layout.landed), layout.bulk, layout.checkpoint("bulk_index_requests"), DRAIN
+    ).awaitTermination()
+    return spark.read.parquet(f"{layout.bulk}/requests").drop("batch")
+
+
+def replay_quarantine(spark: SparkSession, folder: str) -> DataFrame:
+    """Run the job, repair the messages rejected only for unknown fields, and
+    bring all tables up to date; the transactions, and which ones the repair changed."""
+    layout = _landed(spark, folder, "replay_quarantine")
+    layout.tables = jobs.create_tables(spark, layout.root)
+
+    def update_tables() -> None:
+        t, rows = layout.tables, lambda: jobs.landed_stream(spark, layout.landed)
+        for query in (
+            jobs.maintain_transactions(rows(), t["transactions"], layout.checkpoint("transactions"), DRAIN),
+            jobs.maintain_sales_tables(rows(), t["sales_per_category_daily"], t, layout.checkpoint("sales_tables"), DRAIN),
+        ):
+            query.awaitTermination()
+
+    update_tables()
+    repair.replay_quarantine(spark, layout)
+    update_tables()
+    recovered = batches.read_all(spark, layout.recovered, repair.PLACE).withColumn("recovered", F.lit(True))
+    merged = keyed_table.read(spark, layout.tables["transactions"]).join(recovered, ["partition", "offset"], "left")
+    return merged.select(*COLUMNS, F.coalesce("recovered", F.lit(False)).alias("recovered"))
+
+
+def replay_after_restart(spark: SparkSession, folder: str) -> DataFrame:
+    """Resume the transactions upsert at the rollup group's positions, over the stored table; its content."""
+    root, group_id = run_folder(spark, "replay_after_restart"), "sales-rollup"
+    jobs.create_transactions(spark, f"{root}/transactions", inputs.store(spark, folder))
+    messages = messages_from_positions(topic_stream(spark, folder), inputs.commits(spark, folder), group_id)
+    jobs.replay_transactions(
+        messages, f"{root}/transactions", f"{root}/positions", group_id, f"{root}/_checkpoints/replay", DRAIN
+    ).awaitTermination()
+    return keyed_table.read(spark, f"{root}/transactions").select(*COLUMNS)

@@ -36,6 +36,14 @@ class Layout:
     def alerts(self) -> str:
         return f"{self.root}/failed_transactions"
 
+    @property
+    def bulk(self) -> str:
+        return f"{self.root}/bulk"
+
+    @property
+    def recovered(self) -> str:
+        return f"{self.root}/recovered"
+
     def checkpoint(self, name: str) -> str:
         return f"{self.root}/_checkpoints/{name}"
 
@@ -55,6 +63,7 @@ def start_outputs(spark: SparkSession, layout: Layout, trigger: dict, console: b
         jobs.maintain_transactions(rows(), t["transactions"], layout.checkpoint("transactions"), trigger),
         jobs.maintain_sales_tables(rows(), t["sales_per_category_daily"], t, layout.checkpoint("sales_tables"), trigger),
         jobs.maintain_index(rows(), t["search_index"], layout.checkpoint("search_index"), trigger),
+        jobs.send_requests(rows(), layout.bulk, layout.checkpoint("bulk_index_requests"), trigger),
         jobs.alert_failed(rows(), layout.alerts, layout.checkpoint("failed_transactions"), trigger),
     ]
     if console:

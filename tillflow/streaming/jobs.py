@@ -58,6 +58,13 @@ INDEX_SCHEMA = T.StructType(
     ]
     + ARRIVAL_FIELDS
 )
+POSITIONS_SCHEMA = T.StructType(
+    [
+        T.StructField("group_id", T.StringType()),
+        T.StructField("partition", T.IntegerType()),
+        T.StructField("committed_offset", T.LongType()),
+    ]
+)
 FAILED_SCHEMA = T.StructType([*ARRIVAL_FIELDS[1:], *TRANSACTION_SCHEMA.fields])
 DAILY_CATEGORY_SCHEMA = TABLES["sales_per_category"][0]
 
@@ -144,21 +151,52 @@ def maintain_index(
     checkpoint: str,
     trigger: dict,
     index: str = SEARCH_INDEX,
-    bulk_folder: str | None = None,
 ) -> StreamingQuery:
     """Index each transaction's latest version as a search document by id;
-    a document replaces the stored one only if it arrived later. With
-    ``bulk_folder``, each batch's documents are also flushed as a bulk
-    request body for a search server (``batch=<id>``, rewritten on replay)."""
+    a document replaces the stored one only if it arrived later."""
     def handle(batch: DataFrame, batch_id: int, query_id: str) -> None:
         docs = exports.index_content(latest_versions(batch), index, keep=tuple(ARRIVAL))
         keyed_table.merge(batch.sparkSession, index_table, docs, query_id, batch_id)
-        if bulk_folder:
-            search.write_bulk(docs, f"{bulk_folder}/batch={batch_id}")
 
     return start_query(rows, "index_documents", checkpoint, trigger, handle)
 
 
+def send_requests(rows: DataFrame, folder: str, checkpoint: str, trigger: dict, index: str = SEARCH_INDEX) -> StreamingQuery:
+    """Write one index request per message, resent copies and old versions
+    included, as bulk request bodies for a search server.
+
+    Each batch has a subfolder of ``bodies`` with the request bodies and one of
+    ``requests`` with what they hold, both replaced if the batch runs again.
+    Requests of one id and topic partition share a file, in offset order.
+    """
+
+    def handle(batch: DataFrame, batch_id: int, query_id: str) -> None:
+        sent = exports.index_requests(batch, index).repartition("partition", "action").sortWithinPartitions("partition", "offset").persist()
+        try:
+            sent.write.mode("overwrite").parquet(f"{folder}/requests/batch={query_id}-{batch_id}")
+            search.write_bodies(sent, f"{folder}/bodies/batch={query_id}-{batch_id}")
+        finally:
+            sent.unpersist()
+
+    return start_query(rows, "bulk_index_requests", checkpoint, trigger, handle)
+
+
+def replay_transactions(messages: DataFrame, table: str, positions: str, group_id: str, checkpoint: str, trigger: dict) -> StreamingQuery:
+    """Upsert the transactions of a topic stream that starts at a consumer
+    group's positions, and commit the group's new positions to the table
+    ``positions`` after each merge. If the job stops between the two, the
+    merge is found done and only the commit is made up for."""
+    keyed_table.ensure_table(messages.sparkSession, positions, POSITIONS_SCHEMA, ["group_id", "partition"], order=["committed_offset"])
+
+    def handle(batch: DataFrame, batch_id: int, query_id: str) -> None:
+        spark = batch.sparkSession
+        keyed_table.merge(spark, table, latest_versions(dec.valid_rows(dec.decode(batch))), query_id, batch_id)
+        read = batch.groupBy("partition").agg((F.max("offset") + 1).alias("committed_offset"))
+        keyed_table.upsert(spark, positions, read.withColumn("group_id", F.lit(group_id)), query_id, batch_id)
+
+    return start_query(messages, "replay_transactions", checkpoint, trigger, handle)
+
+
 def _upsert_totals(table: str, to_row):
     def handle(batch: DataFrame, batch_id: int, query_id: str) -> None:
         spark = batch.sparkSession
@@ -322,6 +360,15 @@ def print_console(rows: DataFrame, checkpoint: str, trigger: dict) -> StreamingQ
     return start_query(exports.console_lines(rows).select("line"), "console_sink", checkpoint, trigger, handle)
 
 
+def create_transactions(spark: SparkSession, path: str, store: DataFrame | None = None) -> None:
+    """Create the keyed transactions table if absent, with the rows that an
+    earlier run left in ``store``."""
+    seed = None
+    if store is not None:
+        seed = store.select(*COLUMNS, *[F.lit(None).cast(f.dataType).alias(f.name) for f in ARRIVAL_FIELDS])
+    keyed_table.ensure_table(spark, path, STORED_TRANSACTIONS_SCHEMA, ["transaction_id"], seed, ARRIVAL)
+
+
 def create_tables(spark: SparkSession, root: str, store: DataFrame | None = None) -> dict[str, str]:
     """Create every keyed table of the job if absent, before any data moves.
     ``store`` seeds the transactions table with the rows of an earlier run."""
@@ -335,10 +382,7 @@ def create_tables(spark: SparkSession, root: str, store: DataFrame | None = None
     }
     for name in ("landed", "quarantine"):
         files.make_folder(spark, f"{root}/{name}")
-    seed = None
-    if store is not None:
-        seed = store.select(*COLUMNS, *[F.lit(None).cast(f.dataType).alias(f.name) for f in ARRIVAL_FIELDS])
-    keyed_table.ensure_table(spark, paths["transactions"], STORED_TRANSACTIONS_SCHEMA, ["transaction_id"], seed, ARRIVAL)
+    create_transactions(spark, paths["transactions"], store)
     keyed_table.ensure_table(spark, paths["sales_per_category"], TABLES["sales_per_category"][0], TABLES["sales_per_category"][1])
     keyed_table.ensure_table(spark, paths["sales_per_category_daily"], DAILY_CATEGORY_SCHEMA, ["transaction_date", "category"])
     keyed_table.ensure_table(spark, paths["sales_per_day"], TABLES["sales_per_day"][0], TABLES["sales_per_day"][1])
