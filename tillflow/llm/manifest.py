@@ -12,10 +12,12 @@ above, and shares every other node with the original.
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tillflow.llm.tables import saved
+from tillflow.operators.prefix import place_in_order
+from tillflow.session import run_folder
 
 FANOUT = 16
 BLOCK = FANOUT * FANOUT
@@ -34,23 +36,8 @@ def leaf_digest(*fields: Column) -> Column:
 
 
 def numbered(nodes: DataFrame, order: list[str]) -> DataFrame:
-    """``nodes`` with ``position``, their place in their ``tree`` by ``order``,
-    and ``size``, the nodes of the tree. Nulls come first.
-
-    Nodes are sorted across the cluster, so a tree that holds most of them is
-    spread over many tasks; only the row counts of the parts are added up.
-    """
-    ranged = nodes.repartitionByRange("tree", *order).sortWithinPartitions("tree", *order)
-    placed = saved(ranged.withColumn("_at", F.monotonically_increasing_id()), "manifest-order")
-    placed = placed.withColumn("_part", F.shiftright("_at", 33))
-    parts = placed.groupBy("tree", "_part").agg(F.min("_at").alias("first"), F.count("*").alias("n"))
-    whole = Window.partitionBy("tree")
-    before = F.coalesce(F.sum("n").over(whole.orderBy("_part").rowsBetween(Window.unboundedPreceding, -1)), F.lit(0))
-    parts = parts.select(
-        F.col("tree").alias("_tree"), F.col("_part").alias("_of"), (before - F.col("first")).alias("_shift"), F.sum("n").over(whole).alias("size")
-    )
-    same = F.col("tree").eqNullSafe(F.col("_tree")) & (F.col("_part") == F.col("_of"))
-    return placed.join(parts, same).withColumn("position", F.col("_at") + F.col("_shift")).drop("_at", "_part", "_tree", "_of", "_shift")
+    """``nodes`` with their ``position`` in their ``tree`` and its ``size``."""
+    return place_in_order(nodes, "tree", order, run_folder(nodes.sparkSession, "manifest-order"))
 
 
 def _joined(digests: Column, start: Column | int, length: Column | int) -> Column:
