@@ -4,6 +4,7 @@ data folder: documents, labels, benchmark, conversations and pages."""
 from __future__ import annotations
 
 import os
+import secrets
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -18,16 +19,21 @@ from tillflow.llm.source_mix import mix_sources
 from tillflow.llm.token_ids import read_token_ids, write_token_ids
 from tillflow.llm.toxicity import score_toxicity
 from tillflow.llm.warc import archive_round_trip
-from tillflow.session import run_folder
+from tillflow.session import run_folder, state_root
+from tillflow.sinks import files
 
 #: Names the session setting that holds the secret of the pseudonyms.
 PSEUDONYM_KEY = "spark.tillflow.pseudonymKey"
 
 
 def pseudonym_key(spark: SparkSession) -> str:
-    """The secret from the session's settings. Without one, pseudonyms still
-    link equal values but anyone with this code can turn them back."""
-    return spark.conf.get(PSEUDONYM_KEY, "tillflow")
+    """The secret from the session's settings, or else one drawn at random and
+    kept in the shared state folder, so that later runs link the same values."""
+    if key := spark.conf.get(PSEUDONYM_KEY, None):
+        return key
+    kept = f"{state_root(spark)}/pseudonym-key"
+    files.write_new(spark, kept, secrets.token_hex(32))
+    return files.read_text(spark, kept)
 
 
 def table(spark: SparkSession, folder: str, name: str) -> DataFrame:
