@@ -30,29 +30,24 @@ def committed_positions(commits: DataFrame, group_id: str | None = None) -> Data
 def resume_positions(commits: DataFrame, messages: DataFrame) -> DataFrame:
     """Where each consumer group resumes: per group and partition present in
     the topic, the committed offset (null without a commit), the number of
-    messages at or beyond it and the first of them."""
-    positions = message_positions(messages)
-    groups = commits.select(F.collect_set("group_id")).scalar()
-    pairs = (
-        positions.groupBy("partition")
-        .agg(F.min("offset").alias("_first"))
-        .select("partition", F.explode(groups).alias("group_id"))
-    )
+    messages at or beyond it and the first of them.
+
+    The groups' positions cut a partition into stretches. Each message is
+    counted once, in its stretch; a group then adds up those from its own
+    position on.
+    """
     committed = committed_positions(commits)
-    starts = pairs.join(committed, ["group_id", "partition"], "left")
-    start = F.coalesce(F.col("committed_offset"), F.lit(-(2**63)))
-    todo = positions.join(
-        starts.select("group_id", "partition", start.alias("_from")), "partition"
-    ).where(F.col("offset") >= F.col("_from"))
-    pending = todo.groupBy("group_id", "partition").agg(
-        F.count("*").alias("pending"), F.min("offset").alias("next_offset")
+    cuts = committed.groupBy("partition").agg(F.sort_array(F.collect_set("committed_offset")).alias("cuts"))
+    placed = message_positions(messages).join(F.broadcast(cuts), "partition", "left")
+    passed = F.coalesce(F.size(F.filter("cuts", lambda cut: cut <= F.col("offset"))), F.lit(0))
+    stretches = placed.groupBy("partition", passed.alias("stretch"), F.element_at("cuts", F.nullif(passed, F.lit(0))).alias("cut")).agg(
+        F.count("*").alias("n"), F.min("offset").alias("first")
     )
-    return starts.join(pending, ["group_id", "partition"], "left").select(
-        "group_id",
-        "partition",
-        "committed_offset",
-        F.coalesce("pending", F.lit(0)).alias("pending"),
-        "next_offset",
+    groups = stretches.select("partition").distinct().withColumn("group_id", F.explode(commits.select(F.collect_set("group_id")).scalar()))
+    starts = groups.join(committed, ["group_id", "partition"], "left")
+    ahead = F.col("committed_offset").isNull() | (F.col("cut") >= F.col("committed_offset"))
+    return starts.join(stretches, "partition").groupBy("group_id", "partition", "committed_offset").agg(
+        F.coalesce(F.sum(F.when(ahead, F.col("n"))), F.lit(0)).alias("pending"), F.min(F.when(ahead, F.col("first"))).alias("next_offset")
     )
 
 

@@ -7,6 +7,7 @@ from pyspark.sql import DataFrame, SparkSession
 from tillflow.operators import decode as dec
 from tillflow.operators import exports as ops
 from tillflow.plans import inputs
+from tillflow.session import run_folder
 
 
 def encode_messages(spark: SparkSession, folder: str) -> DataFrame:
@@ -28,7 +29,11 @@ def console_sink(spark: SparkSession, folder: str) -> DataFrame:
 
 def search_documents(spark: SparkSession, folder: str) -> DataFrame:
     """A match-all search of the index: the first ten documents by id and the hit count."""
-    return ops.search_documents(ops.index_content(inputs.latest(spark, folder)))
+    content = ops.index_content(inputs.latest(spark, folder))
+    # Written once, since the search reads it twice: for the count and for the documents.
+    index = run_folder(spark, "search-index")
+    content.write.parquet(index)
+    return ops.search_documents(spark.read.schema(content.schema).parquet(index))
 
 
 def store_changelog(spark: SparkSession, folder: str) -> DataFrame:

@@ -23,9 +23,9 @@ from tillflow.streaming import app, jobs, monitoring, repair
 DRAIN = {"availableNow": True}
 
 
-def topic_stream(spark: SparkSession, folder: str, max_files_per_trigger: int | None = None) -> DataFrame:
+def topic_stream(spark: SparkSession, folder: str) -> DataFrame:
     """The folder's topic table read as a stream from the earliest message."""
-    return stream_topic_files(spark, folder, file_glob=inputs.TOPIC_TABLE, max_files_per_trigger=max_files_per_trigger)
+    return stream_topic_files(spark, folder, file_glob=inputs.TOPIC_TABLE)
 
 
 def _landed(spark: SparkSession, folder: str, name: str) -> app.Layout:

@@ -43,21 +43,20 @@ def stream_topic_files(
     spark: SparkSession,
     folder: str,
     file_glob: str | None = None,
-    max_files_per_trigger: int | None = None,
+    max_files_per_trigger: int = 1_000,
 ) -> DataFrame:
     """Landed topic files as an endless stream, oldest file first.
 
     New files dropped into ``folder`` are picked up as they arrive; the stream
-    runs until it is stopped. ``file_glob`` narrows the files read, for a
+    runs until it is stopped. A micro-batch takes up to ``max_files_per_trigger``
+    files, so a backlog is worked off in steps. ``file_glob`` narrows the files read, for a
     folder that also holds other tables.
     """
     use_utc(spark)
     reader = spark.readStream.schema(MESSAGE_SCHEMA).option("latestFirst", "false")
     if file_glob:
         reader = reader.option("pathGlobFilter", file_glob)
-    if max_files_per_trigger:
-        reader = reader.option("maxFilesPerTrigger", str(max_files_per_trigger))
-    return _normalise(reader.parquet(folder))
+    return _normalise(reader.option("maxFilesPerTrigger", max_files_per_trigger).parquet(folder))
 
 
 def stream_kafka(
@@ -66,12 +65,14 @@ def stream_kafka(
     topic: str = TOPIC,
     starting_offsets: str = "earliest",
     group_id_prefix: str = "tillflow",
+    max_offsets_per_trigger: int = 10_000_000,
     options: dict[str, str] | None = None,
 ) -> DataFrame:
     """Subscribe to the topic from its earliest offset, without end.
 
     ``starting_offsets`` also takes Kafka's per-partition JSON form, which is
-    how a replay resumes at committed positions. Needs the Spark Kafka
+    how a replay resumes at committed positions
+    (:func:`tillflow.operators.positions.starting_offsets`). Needs the Spark Kafka
     connector on the classpath.
     """
     use_utc(spark)
@@ -81,6 +82,7 @@ def stream_kafka(
         .option("subscribe", topic)
         .option("startingOffsets", starting_offsets)
         .option("groupIdPrefix", group_id_prefix)
+        .option("maxOffsetsPerTrigger", max_offsets_per_trigger)
         .option("failOnDataLoss", "true")
     )
     for name, value in (options or {}).items():
