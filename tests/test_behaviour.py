@@ -6,6 +6,7 @@ import datetime as dt
 import random
 
 import pytest
+from pyspark.sql import functions as F
 
 from tillflow.operators import behaviour
 from tillflow.operators.prefix import MICROS, running_sum
@@ -177,3 +178,27 @@ def test_status_transitions_across_small_blocks(spark):
         if a[0] == b[0] and a[4] != b[4]:
             want[(a[4], b[4])] = want.get((a[4], b[4]), 0) + 1
     assert got == want
+
+
+def test_cleansing_repairs_and_logs_every_value(spark):
+    from tillflow.operators.cleansing import cleansed_transactions, correction_log
+    from tillflow.streaming.jobs import STORED_TRANSACTIONS_SCHEMA
+
+    when = dt.datetime(2024, 5, 1, 10, 0, 0, 123456)
+    row = {
+        "transaction_id": " a ", "product_id": "　p ", "product_name": "n" * 254 + "  x", "product_category": " ToYs", "product_price": 2.5,
+        "product_quantity": 3, "product_brand": None, "currency": "\t", "customer_id": "ÀNN", "payment_method": "card", "payment_status": "failed",
+        "total_amount": 1.0, "message_time": when, "partition": 0, "offset": 1,
+    }
+    both = cleansed_transactions(spark.createDataFrame([row], STORED_TRANSACTIONS_SCHEMA))
+    new = both.select("new.*").first().asDict()
+    changed = {
+        "product_id": "p", "product_name": "n" * 254, "product_category": "toys", "currency": "", "customer_id": "ànn",
+        "transaction_date": when.replace(microsecond=123000), "total_amount": 7.5,
+    }
+    assert new == {k: row.get(k) for k in new} | changed
+    assert set(both.first()["corrections"]) == set(changed)
+    log = {r["column"]: (r["old_value"], r["new_value"]) for r in correction_log(both).collect()}
+    assert log.keys() == changed.keys() and log["total_amount"] == ("1.0", "7.5") and log["transaction_date"][0] is None
+    again = cleansed_transactions(both.select("new.*", F.lit(when).alias("message_time")))
+    assert again.first()["corrections"] == []

@@ -13,7 +13,7 @@ from tillflow.operators.prefix import MICROS, previous_value, running_sum
 SUMS = ("orders", "failures", "cents", "huge")
 
 
-def payment_failure_features(valid: DataFrame, days: int = 30) -> DataFrame:
+def payment_failure_features(valid: DataFrame, days: int = 30, keep: tuple[str, ...] = ()) -> DataFrame:
     """Per transaction of a known customer: the customer's other transactions
     that arrived before it in the last ``days`` days (count, failed, sales),
     the time since the newest of all earlier ones, and whether the payment
@@ -22,15 +22,16 @@ def payment_failure_features(valid: DataFrame, days: int = 30) -> DataFrame:
     A transaction arrives with its first message, and its history is made of
     first messages; later ones only change the outcome. The sums are
     differences of two running totals per customer, so no task holds a busy
-    customer's window. Transactions that arrive at the same moment don't see
+    customer's window. ``keep`` adds columns of the first message. Transactions that arrive at the same moment don't see
     each other.
     """
-    message = F.struct("message_time", "partition", "offset", "customer_id", "total_amount", "payment_status")
+    message = F.struct("message_time", "partition", "offset", "customer_id", "total_amount", "payment_status", *keep)
     ids = valid.groupBy("transaction_id").agg(F.min(message).alias("first"), F.max(message).alias("last"))
     arrived = ids.where(F.col("first.customer_id").isNotNull()).select(
         "transaction_id", "first.customer_id", F.col("first.message_time").alias("arrived_at"), "first.total_amount",
         F.coalesce(F.col("first.payment_status") == "failed", F.lit(False)).alias("_failed"),
         F.coalesce(F.col("last.payment_status") == "failed", F.lit(False)).alias("failed"),
+        *[F.col(f"first.{c}") for c in keep],
     )
     moments = arrived.groupBy("customer_id", "arrived_at").agg(
         F.count("*").alias("orders"), F.count(F.when(F.col("_failed"), 1)).alias("failures"), add_up(parts("total_amount")).alias("_sales")
@@ -57,6 +58,7 @@ def payment_failure_features(valid: DataFrame, days: int = 30) -> DataFrame:
         as_double(F.struct("cents", "huge")).alias(f"sales_{days}d"),
         seconds.alias("seconds_since_previous"),
         "failed",
+        *keep,
     )
 
 

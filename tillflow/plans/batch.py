@@ -9,7 +9,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tillflow.functions.money import money_sum
-from tillflow.operators import exports
+from tillflow.operators import cleansing, exports
 from tillflow.operators import sales as ops
 from tillflow.operators import sales as sales_sql
 from tillflow.operators.decode import decode, once_per_message, quarantine_rows, valid_rows
@@ -89,6 +89,16 @@ def decode_quarantine(spark: SparkSession, folder: str) -> DataFrame:
     return spark.read.schema(bad.schema).parquet(table)
 
 
+def cleansed_transactions(spark: SparkSession, folder: str) -> DataFrame:
+    """Write the repaired transactions and a log of every changed value; the repaired rows."""
+    root = run_folder(spark, "cleansed_transactions")
+    cleansing.cleansed_transactions(inputs.latest(spark, folder)).write.parquet(f"{root}/both")
+    both = spark.read.parquet(f"{root}/both")
+    cleansing.correction_log(both).write.parquet(f"{root}/corrections")
+    both.select("new.*", "corrections").write.parquet(f"{root}/transactions")
+    return spark.read.parquet(f"{root}/transactions")
+
+
 # Reference SQL (DuckDB) of the backfill's report: rows and total per table.
 BACKFILL_SALES_TABLES_SQL = (
     "WITH "

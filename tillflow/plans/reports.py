@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tillflow.operators import currency
+from tillflow.operators import cube, currency
 from tillflow.operators import reports as ops
 from tillflow.operators import sales
 from tillflow.plans import inputs
@@ -112,3 +112,8 @@ def transactions_in_usd(spark: SparkSession, folder: str) -> DataFrame:
 def customer_currency_mix(spark: SparkSession, folder: str) -> DataFrame:
     """Each customer's sales per currency and their share in US dollars."""
     return currency.customer_currency_mix(currency.transactions_in_usd(inputs.latest(spark, folder), inputs.rates(spark, folder)))
+
+
+def sales_cube(spark: SparkSession, folder: str) -> DataFrame:
+    """Transactions, customers and sales for every combination of the dashboards' dimensions."""
+    return cube.sales_cube(inputs.latest(spark, folder))
