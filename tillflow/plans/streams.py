@@ -18,7 +18,7 @@ from tillflow.schema import COLUMNS
 from tillflow.session import run_folder
 from tillflow.sinks import batches, keyed_table
 from tillflow.sources import stream_topic_files
-from tillflow.streaming import app, jobs, monitoring, repair
+from tillflow.streaming import app, history, jobs, monitoring, repair
 
 DRAIN = {"availableNow": True}
 
@@ -201,3 +201,13 @@ def replay_after_restart(spark: SparkSession, folder: str) -> DataFrame:
         messages, f"{root}/transactions", f"{root}/positions", group_id, f"{root}/_checkpoints/replay", DRAIN
     ).awaitTermination()
     return keyed_table.read(spark, f"{root}/transactions").select(*COLUMNS)
+
+
+def transaction_history(spark: SparkSession, folder: str) -> DataFrame:
+    """Stream the topic into the history of all transaction versions; its content."""
+    layout = _landed(spark, folder, "transaction_history")
+    table = f"{layout.root}/transaction_history"
+    history.maintain_history(
+        jobs.landed_stream(spark, layout.landed), table, layout.checkpoint("transaction_history"), DRAIN
+    ).awaitTermination()
+    return keyed_table.read(spark, table)
