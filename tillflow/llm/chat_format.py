@@ -34,7 +34,9 @@ def reply_paths(messages: DataFrame) -> DataFrame:
     leaf, a message nobody answers, to its root, ``up`` steps above the leaf.
 
     Each round joins the paths found so far with links twice as long as the
-    round before, so a chain of n replies takes log2(n) rounds.
+    round before, so a chain of n replies takes log2(n) rounds. Where replies
+    answer each other in a circle, a path from outside ends after one turn of
+    it; a circle that nobody else answers to has no leaf and no path.
     """
     links = messages.select("tree", "node", "parent")
     answered = links.filter("parent is not null").select("tree", F.col("parent").alias("node")).distinct()
@@ -42,7 +44,8 @@ def reply_paths(messages: DataFrame) -> DataFrame:
         "tree", F.col("node").alias("leaf"), "node", F.lit(0).cast("bigint").alias("up")
     )
     jumps, steps = links.filter("parent is not null"), 1
-    while True:
+    largest = links.groupBy("tree").count().agg(F.max("count")).first()[0] or 0
+    while steps <= 2 * largest:
         above = paths.join(jumps, ["tree", "node"]).select("tree", "leaf", F.col("parent").alias("node"), (F.col("up") + steps).alias("up"))
         above = saved(above, "reply-paths")
         if above.isEmpty():
@@ -51,6 +54,8 @@ def reply_paths(messages: DataFrame) -> DataFrame:
         further = jumps.select("tree", F.col("node").alias("parent"), F.col("parent").alias("next"))
         jumps = saved(jumps.join(further, ["tree", "parent"]).select("tree", "node", F.col("next").alias("parent")), "reply-jumps")
         steps *= 2
+    # Only circles lead further up than a tree has messages.
+    return paths.groupBy("tree", "leaf", "node").agg(F.min("up").alias("up"))
 
 
 def format_chats(messages: DataFrame, branches: int = 1, learn_from: str = "assistant") -> DataFrame:
