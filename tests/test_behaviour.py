@@ -78,7 +78,7 @@ def test_running_sum_matches_brute_force_with_hot_key(spark):
         key = "hot" if rng.random() < 0.6 else rng.choice(["a", "b", None])
         data.append((key, T0 + dt.timedelta(seconds=rng.randrange(0, 20000)), i, rng.randrange(-50, 100)))
     df = spark.createDataFrame(data, "k string, t timestamp, seq int, v int")
-    got = {r["seq"]: r["s"] for r in running_sum(df, ["k"], ["t", "seq"], df["v"].cast("bigint"), "s", MICROS["minute"]).collect()}
+    got = {r["seq"]: r["s"] for r in running_sum(df, ["k"], ["t", "seq"], {"s": df["v"].cast("bigint")}, MICROS["minute"]).collect()}
     for key, t, seq, _ in data:
         expected = sum(v for k2, t2, s2, v in data if k2 == key and (t2, s2) <= (t, seq))
         assert got[seq] == expected

@@ -138,3 +138,20 @@ def test_bulk_requests_keep_offset_order(spark, small_folder):
     for key, found in versions.items():
         if len({partition for partition, _ in found}) == 1:
             assert sent[key] == [[document for _, document in found]]
+
+
+def test_streaming_jobs_read_a_published_topic(spark, small_folder, scratch):
+    from tillflow.sinks import batches, topic
+    from tillflow.sources import stream_topic_files
+    from tillflow.streaming import jobs
+
+    store = inputs.store(spark, small_folder)
+    topic.publish_files(exports.encode_messages(store), f"{scratch}/topic")
+    messages = stream_topic_files(spark, f"{scratch}/topic")
+    jobs.land(messages, f"{scratch}/landed", f"{scratch}/quarantine", f"{scratch}/checkpoint", {"availableNow": True}).awaitTermination()
+    landed = batches.read_all(spark, f"{scratch}/landed", jobs.LANDED_SCHEMA)
+    rejected = batches.read_all(spark, f"{scratch}/quarantine", jobs.QUARANTINE_SCHEMA)
+    ids = lambda rows: sorted(r["transaction_id"] for r in rows.select("transaction_id").collect())
+    without_category = store.where("product_category IS NULL")
+    assert ids(landed) == ids(store.where("product_category IS NOT NULL"))
+    assert rejected.count() == without_category.count()

@@ -107,7 +107,7 @@ def failed_transactions(spark: SparkSession, folder: str) -> DataFrame:
     jobs.alert_failed(
         jobs.landed_stream(spark, layout.landed), layout.alerts, layout.checkpoint("failed_transactions"), DRAIN
     ).awaitTermination()
-    return spark.read.parquet(layout.alerts)
+    return spark.read.schema(jobs.FAILED_SCHEMA).parquet(layout.alerts)
 
 
 def transaction_stream_app(spark: SparkSession, folder: str) -> DataFrame:
@@ -167,7 +167,7 @@ def bulk_index_requests(spark: SparkSession, folder: str) -> DataFrame:
     jobs.send_requests(
         jobs.landed_stream(spark, layout.landed), layout.bulk, layout.checkpoint("bulk_index_requests"), DRAIN
     ).awaitTermination()
-    return spark.read.parquet(f"{layout.bulk}/requests").drop("batch")
+    return spark.read.schema("partition int, offset long, action string, document string").parquet(f"{layout.bulk}/requests").drop("batch")
 
 
 def replay_quarantine(spark: SparkSession, folder: str) -> DataFrame:

@@ -169,6 +169,7 @@ def send_requests(rows: DataFrame, folder: str, checkpoint: str, trigger: dict,
     ``requests`` with what they hold, both replaced if the batch runs again.
     Requests of one id and topic partition share a file, in offset order.
     """
+    files.make_folder(rows.sparkSession, f"{folder}/requests")
 
     def handle(batch: DataFrame, batch_id: int, query_id: str) -> None:
         sent = exports.index_requests(batch, index).repartition("partition", "action").sortWithinPartitions("partition", "offset").persist()
