@@ -15,50 +15,65 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from tillflow.llm.tables import saved, words
+from tillflow.operators.prefix import place_in_order
+from tillflow.session import run_folder
 
 
-def share_out(sizes: list[int], weights: list[float], max_rate: float) -> list[float]:
-    """Targets that share the whole by weight; a target stops at ``max_rate``
-    times its source's size, and the others share the excess by weight."""
-    targets, open_, left = [0.0] * len(sizes), {i for i, s in enumerate(sizes) if s > 0}, float(sum(sizes))
-    while open_:
-        unit = left / sum(weights[i] for i in open_)
-        full = {i for i in open_ if weights[i] * unit > max_rate * sizes[i]}
-        for i in full or open_:
-            targets[i] = float(max_rate * sizes[i]) if full else weights[i] * unit
-        left -= sum(targets[i] for i in full)
-        open_ = open_ - full if full else set()
-    return targets
+def share_out(sources: DataFrame, weights: tuple[float, ...], max_rate: float) -> DataFrame:
+    """``sources`` (source, source_size) with source_no, their place in
+    code-point order, null last, and target. Targets share the whole by
+    ``weights`` in turn; a target stops at ``max_rate`` times its source's
+    size, and the others share the excess by weight."""
+    listed = sources.select("*", F.lit(0).alias("mix"), F.col("source").isNull().alias("unnamed"))
+    placed = place_in_order(listed, "mix", ["unnamed", "source"], run_folder(sources.sparkSession, "source-order"))
+    turn = F.array(*[F.lit(float(w)) for w in weights])[F.pmod("position", F.lit(len(weights))).cast("int")]
+    weighted = saved(placed.select(*sources.columns, F.col("position").alias("source_no"), turn.alias("weight")), "source-weights")
+    limit = F.col("source_size") * max_rate
+    unit = 0.0
+    # The words a unit of weight gets only grow while sources reach their limit.
+    while True:
+        full = F.col("weight") * unit > limit
+        total, taken, open_ = weighted.agg(
+            F.sum("source_size"), F.sum(F.when(full, limit).otherwise(0)), F.sum(F.when(full, 0).otherwise(F.col("weight").cast("decimal(20,9)")))
+        ).first()
+        more = (total - taken) / float(open_) if open_ else unit
+        if more <= unit:
+            break
+        unit = more
+    return weighted.withColumn("target", F.least(limit.cast("double"), F.col("weight") * unit)).drop("weight")
 
 
-def _solve(groups: DataFrame, wanted: dict[int, tuple[float, float]], max_rate: float, tolerance: float) -> dict[int, float]:
-    """The lambda of each source. ``groups`` has source_no, x (the size in
-    mean sizes), size and n; ``wanted`` the source's target and total."""
-    spark = groups.sparkSession
-    at = {k: 0.0 for k in wanted}
-    bounds = {k: (-math.inf, math.inf) for k in wanted}
-    open_ = {k for k, (target, total) in wanted.items() if target < max_rate * total * (1 - tolerance)}
-    for k in wanted.keys() - open_:
-        at[k] = math.inf
-    while open_:
-        tried = spark.createDataFrame([(k, at[k]) for k in open_], "k int, tilt double")
-        rate = F.exp(F.least(F.col("tilt") * F.col("x"), F.lit(math.log(max_rate))))
-        words_ = F.col("n") * F.col("size")
-        free = F.col("tilt") * F.col("x") < math.log(max_rate)
-        sums = groups.join(tried, F.col("source_no") == F.col("k")).groupBy("k").agg(
-            F.sum(words_ * rate).alias("value"), F.sum(F.when(free, words_ * rate * F.col("x")).otherwise(0.0)).alias("slope")
+def _solve(groups: DataFrame, sources: DataFrame, max_rate: float, tolerance: float) -> DataFrame:
+    """source_no, target and tilt (the lambda) of each source. ``groups`` has
+    source_no, x (the size in mean sizes), size and n."""
+    reachable = F.col("target") < F.col("source_size") * max_rate * (1 - tolerance)
+    unknown = F.lit(None).cast("double")
+    state = sources.where("source_size > 0").select(
+        "source_no", "target", reachable.alias("open"), F.when(reachable, 0.0).otherwise(math.inf).alias("tilt"), unknown.alias("low"), unknown.alias("high")
+    )
+    state = saved(state, "tilts")
+    # Decimals add up to the same sum in any order of rows.
+    exact = lambda x: F.sum(x.cast("decimal(38,9)")).cast("double")
+    power = F.col("tilt") * F.col("x")
+    given = F.col("n") * F.col("size") * F.exp(F.least(power, F.lit(math.log(max_rate))))
+    gap, tilt = F.col("target") - F.col("value"), F.col("tilt")
+    while not state.where("open").isEmpty():
+        sums = groups.join(state.where("open").select("source_no", "tilt"), "source_no").groupBy("source_no").agg(
+            exact(given).alias("value"), exact(F.when(power < math.log(max_rate), given * F.col("x")).otherwise(0.0)).alias("slope")
+        )
+        tried = state.join(sums, "source_no", "left").withColumns(
+            {"low": F.when(gap > 0, tilt).otherwise(F.col("low")), "high": F.when(gap <= 0, tilt).otherwise(F.col("high"))}
         )
-        for k, value, slope in sums.collect():
-            gap = wanted[k][0] - value
-            low, high = bounds[k] = (at[k], bounds[k][1]) if gap > 0 else (bounds[k][0], at[k])
-            if abs(gap) <= tolerance * wanted[k][0] or high - low < 1e-12:
-                open_.discard(k)
-                continue
-            step = at[k] + gap / slope if slope > 0 else math.inf
-            if not low < step < high:
-                step = (low + high) / 2 if math.isfinite(low + high) else at[k] * 2 + math.copysign(1, gap)
-            at[k] = step
-    return {k: round(v, 9) if math.isfinite(v) else v for k, v in at.items()}
+        step = tilt + F.try_divide(gap, F.col("slope"))
+        inside = (step > F.coalesce("low", F.lit(-math.inf))) & (step < F.coalesce("high", F.lit(math.inf)))
+        halfway = F.coalesce((F.col("low") + F.col("high")) / 2, tilt * 2 + F.signum(gap))
+        found = (F.abs(gap) <= F.col("target") * tolerance) | F.coalesce(F.col("high") - F.col("low") < 1e-12, F.lit(False))
+        go_on = F.col("open") & ~found
+        state = saved(
+            tried.select("source_no", "target", go_on.alias("open"), F.when(go_on, F.when(inside, step).otherwise(halfway)).otherwise(tilt).alias("tilt"), "low", "high"),
+            "tilts",
+        )
+    return state.select("source_no", "target", F.round("tilt", 9).alias("tilt"))
 
 
 def mix_sources(docs: DataFrame, weights: tuple[float, ...] = (1, 2, 3), max_rate: int = 3, tolerance: float = 1e-6) -> DataFrame:
@@ -71,33 +86,24 @@ def mix_sources(docs: DataFrame, weights: tuple[float, ...] = (1, 2, 3), max_rat
     its size, and no document more copies than that. Documents without words
     take nothing. Equal inputs give equal mixes, in any order of rows.
     """
-    spark = docs.sparkSession
     sized = saved(docs.select("doc_id", "source", F.size(words(F.col("text"))).cast("bigint").alias("size")), "sizes")
-    per_source = sized.groupBy("source").agg(F.sum("size").alias("size"), F.count(F.when(F.col("size") > 0, 1)).alias("n")).collect()
-    # One row per source, as many as the list of weights a mix is stated with.
-    per_source.sort(key=lambda r: (r["source"] is None, (r["source"] or "").encode()))
-    totals = [r["size"] for r in per_source]
-    targets = share_out(totals, [weights[i % len(weights)] for i in range(len(totals))], max_rate)
-    numbers = spark.createDataFrame(
-        [(r["source"], i, r["size"], t, r["size"] / max(r["n"], 1)) for i, (r, t) in enumerate(zip(per_source, targets))],
-        "_source string, source_no int, source_size long, target double, mean double",
-    )
-    numbered = sized.join(numbers, F.col("source").eqNullSafe(F.col("_source")))
+    per_source = sized.groupBy("source").agg(F.sum("size").alias("source_size"), F.avg(F.when(F.col("size") > 0, F.col("size"))).alias("mean"))
+    sources = saved(share_out(per_source, weights, max_rate), "sources")
+    numbered = sized.join(sources.withColumnRenamed("source", "_source"), F.col("source").eqNullSafe(F.col("_source")))
     # A hot size of a hot source is counted and ranked in 256 parts.
     numbered = numbered.withColumn("part", F.pmod(F.xxhash64("doc_id"), F.lit(256)))
     parts = saved(numbered.filter("size > 0").groupBy("source_no", "size", "part").agg(F.count("*").alias("n"), F.first("mean").alias("mean")), "size-parts")
     groups = saved(parts.groupBy("source_no", "size").agg(F.sum("n").alias("n"), (F.col("size") / F.first("mean")).alias("x")), "size-groups")
-    tilts = _solve(groups, {i: (t, s) for i, (t, s) in enumerate(zip(targets, totals)) if s > 0}, max_rate, tolerance)
-    goals = spark.createDataFrame([(k, v, targets[k]) for k, v in tilts.items()], "k int, tilt double, goal double")
+    tilts = _solve(groups, sources, max_rate, tolerance)
 
     by_size = Window.partitionBy("source_no").orderBy("size")
     so_far = by_size.rowsBetween(Window.unboundedPreceding, Window.currentRow)
     rate = F.when(F.col("tilt") == math.inf, F.lit(float(max_rate))).otherwise(F.exp(F.least(F.col("tilt") * F.col("x"), F.lit(math.log(max_rate)))))
     due = F.round(F.sum(F.col("n") * rate).over(so_far))
-    x = groups.join(goals, F.col("source_no") == F.col("k")).withColumn("due", due.cast("bigint"))
+    x = groups.join(tilts, "source_no").withColumn("due", due.cast("bigint"))
     # Rounding the running count of copies keeps the words within one long document of the goal ...
     x = x.withColumn("copies", F.least(F.col("due") - F.coalesce(F.lag("due").over(by_size), F.lit(0)), F.col("n") * max_rate))
-    gap = F.col("goal") - F.sum(F.col("copies") * F.col("size")).over(Window.partitionBy("source_no"))
+    gap = F.col("target") - F.sum(F.col("copies") * F.col("size")).over(Window.partitionBy("source_no"))
     # ... and one copy more or less of short documents makes up for the rest.
     x = x.withColumn("gap", gap).withColumn("room", F.when(F.col("gap") > 0, F.col("n") * max_rate - F.col("copies")).otherwise(F.col("copies")))
     before = F.sum(F.col("room") * F.col("size")).over(so_far) - F.col("room") * F.col("size")
