@@ -247,3 +247,17 @@ def test_live_job_starts_on_an_empty_folder(spark, small_folder, scratch):
             query.stop()
     expected = rows(sales.sales_per_day(inputs.valid(spark, small_folder)), ["transaction_date", "total_sales"])
     assert rows(keyed_table.read(spark, f"{root}/sales_per_day"), ["transaction_date", "total_sales"]) == expected
+
+
+def test_message_bodies_land_once_across_restarts(spark, small_folder, scratch):
+    chunks = split_topic(spark, small_folder, f"{scratch}/chunks", 2)
+    source, raw, checkpoint = f"{scratch}/source", f"{scratch}/raw", f"{scratch}/checkpoint"
+    os.makedirs(source)
+    # Nothing yet, then the first half, then the second with the first again.
+    for arrived in ([], chunks[:1], chunks):
+        stage(spark, arrived, source)
+        jobs.land_raw(stream_topic_files(spark, source, max_files_per_trigger=1), raw, checkpoint, {"availableNow": True}).awaitTermination()
+        cols = ["partition", "offset", "value"]
+        expected = spark.read.parquet(*arrived).select(*cols).distinct().collect() if arrived else []
+        bag = lambda found: sorted((r["partition"], r["offset"], bytes(r["value"] or b"")) for r in found)
+        assert bag(jobs.read_raw(spark, raw).collect()) == bag(expected)

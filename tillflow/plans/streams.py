@@ -38,7 +38,7 @@ def stream_source(spark: SparkSession, folder: str) -> DataFrame:
     """Every message of the topic read as a stream, once per position."""
     root = run_folder(spark, "stream_source")
     jobs.land_raw(topic_stream(spark, folder), f"{root}/raw", f"{root}/_checkpoints/raw", DRAIN).awaitTermination()
-    return batches.read_all(spark, f"{root}/raw", jobs.RAW_SCHEMA)
+    return jobs.read_raw(spark, f"{root}/raw")
 
 
 def land_transactions(spark: SparkSession, folder: str) -> DataFrame:

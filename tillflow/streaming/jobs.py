@@ -114,12 +114,23 @@ def land(messages: DataFrame, landed: str, quarantine: str, checkpoint: str, tri
 
 
 def land_raw(messages: DataFrame, raw: str, checkpoint: str, trigger: dict) -> StreamingQuery:
-    """Append every message body, bad ones included, once per position."""
+    """Append every message body, bad ones included. A stretch that the topic
+    holds twice is landed twice; :func:`read_raw` gives each position once."""
+    return (
+        messages.select(*RAW_SCHEMA.fieldNames())
+        .writeStream.queryName(_query_name("stream_source", checkpoint))
+        .format("parquet")
+        .option("path", raw)
+        .option("checkpointLocation", checkpoint)
+        .outputMode("append")
+        .trigger(**trigger)
+        .start()
+    )
 
-    def handle(batch: DataFrame, batch_id: int, query_id: str) -> None:
-        batches.append_new(batch.sparkSession, raw, batch.select(*RAW_SCHEMA.fieldNames()), batch_id, query_id)
 
-    return start_query(messages, "stream_source", checkpoint, trigger, handle)
+def read_raw(spark: SparkSession, raw: str) -> DataFrame:
+    """The landed message bodies, one row per topic position."""
+    return dec.once_per_message(spark.read.schema(RAW_SCHEMA).parquet(raw))
 
 
 def landed_stream(spark: SparkSession, landed: str, max_files_per_trigger: int | None = None) -> DataFrame:
