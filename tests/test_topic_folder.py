@@ -26,6 +26,7 @@ def folder(spark, tmp_path_factory) -> str:
     "job, rows",
     [
         ("bulk_index_requests", 4),
+        ("failed_payment_bursts", 2),
     ],
 )
 def test_job_reads_all_files_of_the_topic(spark, folder, job, rows):
