@@ -29,6 +29,7 @@ def folder(spark, tmp_path_factory) -> str:
         ("failed_payment_bursts", 2),
         ("customer_sessions", 1),
         ("failed_transactions", 4),
+        ("sliding_volume", 6),
     ],
 )
 def test_job_reads_all_files_of_the_topic(spark, folder, job, rows):
