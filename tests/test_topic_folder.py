@@ -30,6 +30,7 @@ def folder(spark, tmp_path_factory) -> str:
         ("customer_sessions", 1),
         ("failed_transactions", 4),
         ("sliding_volume", 6),
+        ("transaction_history", 4),
     ],
 )
 def test_job_reads_all_files_of_the_topic(spark, folder, job, rows):
