@@ -28,6 +28,7 @@ def folder(spark, tmp_path_factory) -> str:
         ("bulk_index_requests", 4),
         ("failed_payment_bursts", 2),
         ("customer_sessions", 1),
+        ("live_monitoring_app", 4),
         ("failed_transactions", 4),
         ("sliding_volume", 6),
         ("transaction_history", 4),
