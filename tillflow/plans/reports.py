@@ -9,6 +9,7 @@ from tillflow.operators import cube, currency
 from tillflow.operators import reports as ops
 from tillflow.operators import sales
 from tillflow.plans import inputs
+from tillflow.session import run_folder
 
 
 def sales_by_category(spark: SparkSession, folder: str) -> DataFrame:
@@ -116,4 +117,7 @@ def customer_currency_mix(spark: SparkSession, folder: str) -> DataFrame:
 
 def sales_cube(spark: SparkSession, folder: str) -> DataFrame:
     """Transactions, customers and sales for every combination of the dashboards' dimensions."""
-    return cube.sales_cube(inputs.latest(spark, folder))
+    sold = cube.cube_columns(inputs.latest(spark, folder))
+    root = run_folder(spark, "sales_cube")
+    sold.write.parquet(f"{root}/sold")
+    return cube.sales_cube(spark.read.schema(sold.schema).parquet(f"{root}/sold"))
