@@ -8,7 +8,7 @@ import random
 import pytest
 from pyspark.sql import functions as F
 
-from tillflow.operators.failure_model import FIELDS, score_failures, share_reached, train_failure_model
+from tillflow.operators.failure_model import FIELDS, outcomes_until, score_failures, share_reached, train_failure_model
 from tillflow.operators.features import payment_failure_features
 from tillflow.plans import behaviour
 from tillflow.streaming.jobs import STORED_TRANSACTIONS_SCHEMA
@@ -48,3 +48,30 @@ def test_job_scores_the_newest_fifth(spark, mid_folder):
     total = behaviour.payment_failure_features(spark, mid_folder).count()
     assert 0 < scored.count() <= 0.2 * total
     assert scored.where("probability IS NULL OR probability NOT BETWEEN 0 AND 1").count() == 0
+
+
+def test_training_reads_the_messages_few_times_and_knows_only_earlier_outcomes(spark):
+    draw = random.Random(3)
+    rows = [
+        {"transaction_id": f"t{draw.randrange(200)}", "customer_id": f"c{draw.randrange(9)}", "payment_status": draw.choice(["failed", "success", None]),
+         "total_amount": 5.0, "message_time": START + dt.timedelta(hours=i), "partition": 0, "offset": i}
+        for i in range(400)
+    ]
+    read = spark.sparkContext.accumulator(0)
+
+    def count(value: str) -> str:
+        read.add(1)
+        return value
+
+    valid = spark.createDataFrame(rows, STORED_TRANSACTIONS_SCHEMA)
+    cut = START + dt.timedelta(hours=250)
+    early = payment_failure_features(valid.where(F.col("message_time") <= F.lit(cut)))
+    known = outcomes_until(valid, payment_failure_features(valid), cut).select(early.columns)
+    assert sorted(map(str, known.collect())) == sorted(map(str, early.collect()))
+
+    # The passes of the training don't each read the messages again.
+    counted = valid.withColumn("transaction_id", F.udf(count)("transaction_id"))
+    payment_failure_features(counted.where(F.col("message_time") <= F.lit(cut)), keep=FIELDS).collect()
+    once = read.value
+    train_failure_model(counted, cut)
+    assert read.value - once <= 3 * once

@@ -50,11 +50,27 @@ def model_inputs(features: DataFrame) -> DataFrame:
     )
 
 
-def train_failure_model(valid: DataFrame, until: datetime) -> PipelineModel:
-    """Learn from the messages up to ``until``, for features and outcomes alike."""
-    known = payment_failure_features(valid.where(F.col("message_time") <= F.lit(until)), keep=FIELDS)
+def outcomes_until(valid: DataFrame, features: DataFrame, until: datetime) -> DataFrame:
+    """The ``features`` of transactions that arrived up to ``until``, with the
+    outcome known then. Later messages change nothing else."""
+    message = F.struct("message_time", "partition", "offset", "payment_status")
+    seen = valid.where(F.col("message_time") <= F.lit(until)).groupBy("transaction_id").agg(F.max(message)["payment_status"].alias("_status"))
+    arrived = features.where(F.col("arrived_at") <= F.lit(until)).drop("failed")
+    return arrived.join(seen, "transaction_id").withColumn("failed", F.coalesce(F.col("_status") == "failed", F.lit(False))).drop("_status")
+
+
+def train_failure_model(valid: DataFrame, until: datetime, features: DataFrame | None = None) -> PipelineModel:
+    """Learn from the messages up to ``until``, for features and outcomes alike.
+    ``features`` are those of ``valid``, with the model's fields, if at hand."""
+    if features is None:
+        features = payment_failure_features(valid.where(F.col("message_time") <= F.lit(until)), keep=FIELDS)
     hashed = FeatureHasher(inputCols=[*FIELDS, *NUMBERS], outputCol="features", numFeatures=1 << 12)
-    return Pipeline(stages=[hashed, LogisticRegression(regParam=1e-4, maxIter=50)]).fit(model_inputs(known))
+    # Training reads its rows many times.
+    known = model_inputs(outcomes_until(valid, features, until)).select(*FIELDS, *NUMBERS, "label").persist()
+    try:
+        return Pipeline(stages=[hashed, LogisticRegression(regParam=1e-4, maxIter=50)]).fit(known)
+    finally:
+        known.unpersist()
 
 
 def score_failures(model: PipelineModel, features: DataFrame) -> DataFrame:
