@@ -3,9 +3,11 @@
 from __future__ import annotations
 
 import random
+import re
 
 import pytest
 
+from tillflow.operators import recommendations
 from tillflow.operators.recommendations import products_bought, recommend_products
 
 
@@ -34,6 +36,19 @@ def test_every_customer_counts_however_wide_its_basket(spark, seed, wide_basket)
     assert sorted(map(tuple, got)) == plain(bought, 5)
 
 
+def test_wide_baskets_are_compared_by_blocks_of_products(spark, monkeypatch):
+    monkeypatch.setattr(recommendations, "SHARES", 2)
+    monkeypatch.setattr(recommendations, "BLOCK", 7)
+    draw = random.Random(3)
+    bought = {(f"c{i}", f"p{p}") for i in range(30) for p in draw.sample(range(70), draw.choice([1, 2, 5, 40]))}
+    got = recommend_products(spark.createDataFrame(sorted(bought), "customer_id string, product_id string"), k=3)
+    assert sorted(map(tuple, got.collect())) == plain(bought, 3)
+
+    # No step gathers a row for each two products of a customer.
+    exchanges = re.findall(r"Exchange hashpartitioning.*", got._jdf.queryExecution().toString())
+    assert exchanges and not [x for x in exchanges if re.search(r"product_id#\d+, other_id#", x)]
+
+
 def test_no_purchases(spark):
     latest = spark.createDataFrame(
         [("c", "p", "failed"), (None, "p", "success"), ("c", None, "success"), ("c", "p", None)],

@@ -1,20 +1,26 @@
 """Products often bought by the same customers.
 
-Customers with ordinary baskets are counted pair by pair. A customer who buys
-a large part of the catalogue, such as a shared till account, would give every
-pair of it. Such customers are counted by kinds of products instead: products
-with as many buyers and the same wide-basket buyers look alike to them, so one
-comparison of two kinds serves all their products.
+Products are numbered in blocks, and the common buyers of two blocks are
+counted together, as a product of two matrices. A customer who buys a large
+part of the catalogue, such as a shared till account, then gives one row for
+each two blocks, not for each two products. Of each two blocks only the
+closest products are passed on.
 """
 
 from __future__ import annotations
 
+from collections.abc import Callable, Iterator
+
+import numpy as np
+import pyarrow as pa
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from tillflow.operators.decode import DECODED_MESSAGES_SQL
 
 PARTS = 32
+SHARES = 16
+BLOCK = 500
 
 
 def products_bought(latest: DataFrame) -> DataFrame:
@@ -23,71 +29,86 @@ def products_bought(latest: DataFrame) -> DataFrame:
     return paid.select("customer_id", "product_id").distinct()
 
 
-def _similarity() -> F.Column:
-    """Common buyers as a share of the buyers of either product."""
-    return F.col("common") / (F.col("buyers") + F.col("other_buyers") - F.col("common"))
-
-
-def _closest(df: DataFrame, of: str, tie: str, n: int, rank: str = "_rank") -> DataFrame:
-    order = Window.partitionBy(of).orderBy(_similarity().desc(), tie)
-    return df.withColumn(rank, F.row_number().over(order)).where(F.col(rank) <= n)
-
-
-def _offers_by_kind(products: DataFrame, n: int) -> tuple[DataFrame, DataFrame]:
-    """The wide-basket customers each two kinds have in common, and per kind
-    the ``n`` products closest to it by those customers alone."""
-    place = F.row_number().over(Window.partitionBy("kind").orderBy("product_id"))
-    members = products.where("kind IS NOT NULL").withColumn("place", place).where(F.col("place") <= n)
-    kinds = members.where("place = 1").select("kind", "buyers", "product_id", F.explode("wide_buyers").alias("customer_id"))
-    # One customer may have bought all kinds: its rows are met in parts.
-    left = kinds.select("customer_id", F.pmod(F.xxhash64("kind"), F.lit(PARTS)).cast("int").alias("part"), "kind", "buyers")
-    right = kinds.select(
-        "customer_id", F.explode(F.sequence(F.lit(0), F.lit(PARTS - 1))).alias("part"),
-        F.col("kind").alias("other_kind"), F.col("buyers").alias("other_buyers"), F.col("product_id").alias("leader"),
-    )
-    shared = left.join(right, ["customer_id", "part"]).groupBy("kind", "other_kind", "buyers", "other_buyers", "leader").agg(
-        F.count("*").alias("common")
+def _numbered(bought: DataFrame) -> DataFrame:
+    """Each product with its count of buyers and a number. Those with numbers
+    from one multiple of ``BLOCK`` to the next are a block, in order of their ids."""
+    share = F.pmod(F.xxhash64("product_id"), F.lit(SHARES))
+    place = F.row_number().over(Window.partitionBy("share").orderBy("product_id")) - 1
+    products = bought.groupBy("product_id").agg(F.count("*").alias("buyers")).withColumn("share", share).withColumn("place", place)
+    number = (F.floor(F.col("place") / BLOCK) * SHARES + F.col("share")) * BLOCK + F.col("place") % BLOCK
+    return products.select("product_id", "buyers", number.alias("number"))
+
+
+def _block_pairs(bought: DataFrame, products: DataFrame, wide_basket: int) -> DataFrame:
+    """Per customer and two blocks it bought from, what it bought of each: the
+    products' places in the block, with their counts of buyers."""
+    block, place = F.floor(F.col("number") / BLOCK), F.col("number") % BLOCK
+    placed = bought.join(products, "product_id").select("customer_id", block.alias("block"), (F.col("buyers") * BLOCK + place).alias("item"))
+    lists = placed.groupBy("customer_id", "block").agg(F.collect_list("item").alias("items"))
+    basket = F.sum(F.size("items")).over(Window.partitionBy("customer_id"))
+    lists = lists.withColumn("basket", basket).where("basket > 1")
+    # The blocks of a wide basket are met in parts.
+    parts = F.when(F.col("basket") > wide_basket, PARTS).otherwise(1)
+    left = lists.withColumn("part", (F.col("block") % parts).cast("int")).drop("basket")
+    right = lists.select(
+        "customer_id", F.explode(F.sequence(F.lit(0), parts - 1)).alias("part"), F.col("block").alias("other_block"), F.col("items").alias("other_items")
     )
-    # The first product of each of the n closest kinds is ahead of all products of other kinds.
-    near = _closest(shared, "kind", "leader", n).drop("_rank")
-    others = members.select(F.col("kind").alias("other_kind"), F.col("product_id").alias("other_id"))
-    offers = _closest(near.join(others, "other_kind"), "kind", "other_id", n)
-    return shared.select("kind", "other_kind", F.col("common").alias("shared")), offers.select("kind", "other_id", "other_buyers", "common")
+    return left.join(right, ["customer_id", "part"]).where("block <= other_block").drop("customer_id", "part")
+
+
+def _best(common: np.ndarray, buyers: np.ndarray, other_buyers: np.ndarray, k: int) -> tuple[np.ndarray, ...]:
+    """The ``k`` columns closest to each row, and their common buyers."""
+    row, column = np.nonzero(common)
+    n = common[row, column]
+    similarity = n / (buyers[row] + other_buyers[column] - n)
+    order = np.lexsort((column, -similarity, row))
+    rank = np.arange(len(row)) - np.searchsorted(row, row)
+    order = order[rank < k]
+    return row[order], column[order], n[order]
+
+
+def _compare_blocks(k: int, size: int) -> Callable:
+    def bought(lists: pa.ListArray, buyers: np.ndarray) -> np.ndarray:
+        """Customers by products, 1 where bought; notes the products' buyers."""
+        count, place = np.divmod(lists.flatten().to_numpy(), size)
+        buyers[place] = count
+        out = np.zeros((len(lists), size), "float32")
+        out[np.repeat(np.arange(len(lists)), lists.value_lengths().to_numpy()), place] = 1
+        return out
+
+    def compare(blocks: tuple[pa.Scalar, ...], batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        block, other = (b.as_py() for b in blocks)
+        common, buyers = np.zeros((size, size)), np.zeros((2, size))
+        for batch in batches:
+            common += bought(batch["items"], buyers[0]).T @ bought(batch["other_items"], buyers[1])
+        if block == other:
+            np.fill_diagonal(common, 0)
+        found = [(block, other, *_best(common, *buyers, k))]
+        if block != other:
+            found.append((other, block, *_best(common.T, *buyers[::-1], k)))
+        for a, b, row, column, n in found:
+            yield pa.RecordBatch.from_arrays([pa.array(a * size + row), pa.array(b * size + column), pa.array(n.astype("int64"))], ["number", "other", "common"])
+
+    return compare
 
 
 def recommend_products(bought: DataFrame, k: int = 10, wide_basket: int = 1_000) -> DataFrame:
     """For each product, the ``k`` others whose buyers overlap most with its own.
 
     ``bought`` holds each customer_id and product_id once. Every customer
-    counts; those with over ``wide_basket`` products are compared by kinds of
-    products, which changes the work and not the result. Ties go to the
-    smaller product id.
+    counts; those with over ``wide_basket`` products are spread over several
+    tasks, which changes the work and not the result. Ties go to the smaller
+    product id.
     """
-    wide = bought.groupBy("customer_id").agg(F.count("*").alias("n")).where(F.col("n") > wide_basket)
-    marked = bought.join(wide.select("customer_id", F.lit(True).alias("wide")), "customer_id", "left")
-    products = marked.groupBy("product_id").agg(
-        F.count("*").alias("buyers"), F.sort_array(F.collect_list(F.when(F.col("wide"), F.col("customer_id")))).alias("wide_buyers")
-    )
-    kind = F.sha2(F.to_json(F.struct("buyers", "wide_buyers")), 256)
-    products = products.withColumn("kind", F.when(F.size("wide_buyers") > 0, kind))
-    # One product more than asked for, as a product may be among its own.
-    shared, offers = _offers_by_kind(products, k + 1)
-
-    baskets = marked.where("wide IS NULL").groupBy("customer_id").agg(F.collect_list("product_id").alias("basket"))
-    pairs = baskets.select("basket", F.explode("basket").alias("product_id")).select("product_id", F.explode("basket").alias("other_id"))
-    met = pairs.where("product_id < other_id").groupBy("product_id", "other_id").agg(F.count("*").alias("met"))
-    other = products.select(F.col("product_id").alias("other_id"), F.col("buyers").alias("other_buyers"), F.col("kind").alias("other_kind"))
-    met = met.join(products.select("product_id", "buyers", "kind"), "product_id").join(other, "other_id")
-    met = met.join(shared, ["kind", "other_kind"], "left").withColumn("common", F.col("met") + F.coalesce("shared", F.lit(0)))
-    columns = ["product_id", "other_id", "buyers", "other_buyers", "common"]
-    turned = [F.col(c).alias(name) for c, name in zip(["other_id", "product_id", "other_buyers", "buyers", "common"], columns)]
-    both_ways = met.select(F.inline(F.array(F.struct(*columns), F.struct(*turned))))
-
-    offered = products.select("product_id", "buyers", "kind").join(offers, "kind").where("product_id <> other_id").select(*columns)
-    # A pair found both ways has its full count in the larger one.
-    found = both_ways.unionByName(offered).groupBy(*columns[:-1]).agg(F.max("common").alias("common"))
-    return _closest(found, "product_id", "other_id", k, "rank").select(
-        "product_id", "rank", F.col("other_id").alias("recommended_id"), F.col("common").alias("common_buyers"), _similarity().alias("similarity")
+    products = _numbered(bought)
+    pairs = _block_pairs(bought, products, wide_basket)
+    found = pairs.groupBy("block", "other_block").applyInArrow(_compare_blocks(k, BLOCK), "number long, other long, common long")
+    other = products.select(F.col("product_id").alias("other_id"), F.col("buyers").alias("other_buyers"), F.col("number").alias("other"))
+    similarity = F.col("common") / (F.col("buyers") + F.col("other_buyers") - F.col("common"))
+    rank = F.row_number().over(Window.partitionBy("product_id").orderBy(F.desc("similarity"), "other_id"))
+    closest = found.join(products, "number").join(other, "other").withColumn("similarity", similarity).withColumn("rank", rank)
+    return closest.where(F.col("rank") <= k).select(
+        "product_id", "rank", F.col("other_id").alias("recommended_id"), F.col("common").alias("common_buyers"), "similarity"
     )
 
 
